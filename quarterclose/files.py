@@ -1,8 +1,15 @@
 """Markers and listings on whatever file system Spark is configured for. No table data passes here."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A path as Spark's readers need it, which would take brackets or asterisks in it for a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", str(path))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
     file_system, location = _locate(spark, path)

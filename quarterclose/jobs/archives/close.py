@@ -5,14 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from quarterclose.functions.numbers import MONEY
+from quarterclose import files
 from quarterclose.jobs.archives.extract import block_snapshots
 from quarterclose.jobs.archives.landing import Intake
 from quarterclose.operators.frames import append_all
 from quarterclose.operators.ledger import FILING_KEY, block_movements
-from quarterclose.operators.measures import consolidate, measure_sums
+from quarterclose.operators.measures import consolidate, filing_schema, measure_sums
 from quarterclose.plans.calendar import DEFAULT_RUN_DATE
 from quarterclose.plans.chart import BLOCKS, STATEMENT_ACCOUNTS, UNDERWRITING, Block
 from quarterclose.sinks.output import Output, row_counts
@@ -51,7 +50,7 @@ def land_records(archives: DataFrame, output: Output, progress: Progress, run_da
     """The records of the statement's accounts, unzipped now or by an earlier attempt."""
     name = Snapshots(output, "landed").table_name(run_date)
     if progress.is_done(name):
-        return of_kind(output.spark.read.parquet(output.path(name)), RECORD)
+        return of_kind(output.spark.read.parquet(files.literal(output.path(name))), RECORD)
     intake = Intake.rolling(archives, run_date, STATEMENT_ACCOUNTS)
     landed = output.table(name, intake.decode())
     output.report("close_archives", intake.outcomes(landed))
@@ -73,10 +72,5 @@ def store_blocks(
 
 def consolidate_snapshots(output: Output, run_date: date) -> DataFrame:
     """The statement from the newest snapshot of each block that is not later than the run date."""
-    newest = [block_snapshots(output, block).newest(_schema_of(block), run_date) for block in BLOCKS]
+    newest = [block_snapshots(output, block).newest(filing_schema(block.measures), run_date) for block in BLOCKS]
     return consolidate(append_all(newest), FILING_KEY)
-
-
-def _schema_of(block: Block) -> StructType:
-    measures = ", ".join(f"{name} {MONEY}" for name in block.measures)
-    return StructType.fromDDL(f"entity_id bigint, period string, {measures}")

@@ -47,7 +47,8 @@ def operator_peer_groups(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def learn_groups(operators: DataFrame) -> Column:
     """The number of the learned centre that is nearest to a row's ``FEATURES``."""
-    if operators.isEmpty():
+    differs = [F.min(name) < F.max(name) for name in FEATURES]
+    if not any(operators.agg(*differs).first()):
         return F.lit(1)
     points = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(operators)
     model = KMeans(k=PEER_GROUPS, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(points)

@@ -11,17 +11,19 @@ from quarterclose.plans.headers import OPERATING_HEADERS
 from quarterclose.sinks.exports import export_by_period
 from quarterclose.sinks.output import Output
 from quarterclose.sources.tables import read_table
+from quarterclose.workspace import materialize
 
 
 def export_operating_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deliver each quarter of each operating report as a spreadsheet with a valid tab name."""
     rows = clean_rows(read_table(spark, data_dir, "movement_rows"))
     exported = export_by_period(
-        report_rows(rows, findings(stated_values(rows))),
+        materialize(report_rows(rows, findings(stated_values(rows)))),
         Output(spark, out_dir),
         "operating_workbooks",
         OPERATING_HEADERS,
-        owner=["workbook"],
+        group=["workbook", "period"],
+        order=[F.asc_nulls_last("entity_id")],
         totals=[money_sum("simple_operating_result").alias("total_result")],
     )
     return exported.drop("file_name")

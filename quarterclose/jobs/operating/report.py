@@ -7,17 +7,14 @@ from quarterclose.functions.periods import quarter_index, year_and_quarter
 from quarterclose.jobs.operating.audit import findings, require_consistent, stated_values
 from quarterclose.jobs.operating.rows import clean_rows
 from quarterclose.jobs.registry.current import current_operators, valid_entries
-from quarterclose.jobs.workbooks.intake import MOVEMENTS_INBOX, decode_inbox, workbook_verdicts
+from quarterclose.jobs.workbooks.intake import MOVEMENTS_INBOX, decode_inbox, movement_rows_of, workbook_verdicts
 from quarterclose.operators.ledger import in_periods, strict_lines
 from quarterclose.operators.measures import measure_sums
 from quarterclose.operators.ordering import with_stored_positions
 from quarterclose.plans.calendar import ENRICHED_YEARS, periods_of_years
 from quarterclose.plans.chart import SIMPLE_MEASURES, accounts_of
-from quarterclose.plans.headers import MOVEMENT_HEADERS
 from quarterclose.sinks.output import Output
-from quarterclose.sources.decoding import RECORD, of_kind
 from quarterclose.sources.tables import read_table
-from quarterclose.sources.workbooks import cell_under
 from quarterclose.workspace import materialize
 
 
@@ -72,19 +69,8 @@ def operating_result_from_workbooks(
     """Go from movement workbooks to their operating reports, after checking columns and auditing names."""
     output = Output(spark, out_dir)
     decoded = materialize(decode_inbox(read_table(spark, data_dir, "workbook_files"), MOVEMENTS_INBOX))
-    verdicts = workbook_verdicts(decoded)
-    accepted = verdicts.where(F.col("status") == "ok")
-    raw = (
-        of_kind(decoded, RECORD)
-        .join(accepted, "file_id", "left_semi")
-        .select(
-            F.col("file_id").alias("workbook"),
-            F.col("row_no").alias("row_id"),
-            *[cell_under(header)["text"].alias(header.lower()) for header in MOVEMENT_HEADERS],
-        )
-    )
-    summary = audit_and_publish(raw, output, "workbook_operating_result", strict)
-    output.report("refused_movement_workbooks", verdicts.where(F.col("status") != "ok"))
+    summary = audit_and_publish(movement_rows_of(decoded), output, "workbook_operating_result", strict)
+    output.report("refused_movement_workbooks", workbook_verdicts(decoded).where(F.col("status") != "ok"))
     return summary.withColumnRenamed("workbook", "file_id")
 
 

@@ -10,7 +10,7 @@ from quarterclose.operators.frames import require_columns
 from quarterclose.plans.headers import MOVEMENT_HEADERS
 from quarterclose.sources.tables import read_table
 
-RAW_COLUMNS = ["row_id", "workbook", *[header.lower() for header in MOVEMENT_HEADERS]]
+RAW_COLUMNS = ["row_id", "workbook", *[header.lower() for header in MOVEMENT_HEADERS.values()]]
 
 
 def clean_rows(raw: DataFrame) -> DataFrame:

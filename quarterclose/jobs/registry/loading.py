@@ -1,6 +1,6 @@
 """From Latin-1 registry files with varying headers to one registry."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterclose.functions.numbers import or_zero, whole_number
@@ -34,7 +34,7 @@ def load_registry(files: DataFrame, output: Output, max_other_columns: int = MAX
     figures = outcomes.agg(or_zero(F.sum("n_records")).alias("rows"), F.count("error").alias("rejected_files"))
     output.summary("registry", **figures.first().asDict())
 
-    registration, trade_name, modality = (F.col("cells")[header] for header in STANDARD_HEADERS)
+    registration, trade_name, modality = (F.col("cells")[header.lower()] for header in STANDARD_HEADERS)
     return of_kind(decoded, RECORD).select(
         "file_id",
         "record_no",
@@ -58,10 +58,6 @@ def _all_columns(decoded: DataFrame, max_other_columns: int) -> DataFrame:
     headers = STANDARD_HEADERS + [row.header for row in commonest[:max_other_columns]]
     columns = [F.col("cells")[header.lower()].alias(header) for header in headers]
     if len(commonest) > max_other_columns:
-
-        def has_no_column(header: Column, _: Column) -> Column:
-            return ~header.isin([name.lower() for name in headers])
-
-        columns.append(F.to_json(F.map_filter("cells", has_no_column)).alias(OVERFLOW_HEADER))
-    cells = F.transform_keys("cells", lambda header, _: F.lower(header))
-    return of_kind(decoded, RECORD).withColumn("cells", cells).select(*columns)
+        others = F.map_filter("cells", lambda key, _: ~key.isin([header.lower() for header in headers]))
+        columns.append(F.to_json(others).alias(OVERFLOW_HEADER))
+    return of_kind(decoded, RECORD).select(*columns)

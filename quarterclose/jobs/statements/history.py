@@ -42,3 +42,9 @@ def operating_result_reconciliation(spark: SparkSession, data_dir: str) -> DataF
     """Bridge from the simple operating result to the statement's, which reads other accounts."""
     lines = attributed_lines(read_table(spark, data_dir, "ledger_lines"), accounts_of(RECONCILIATION_MEASURES))
     return lines.groupBy(*FILING_KEY).agg(*measure_sums(RECONCILIATION_MEASURES))
+
+
+def account_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out every filing with one column per statement account, zero where it has no line."""
+    lines = attributed_lines(read_table(spark, data_dir, "ledger_lines"), STATEMENT_ACCOUNTS)
+    return lines.groupBy(*FILING_KEY).agg(*measure_sums([f"acct_{code}" for code in STATEMENT_ACCOUNTS]))

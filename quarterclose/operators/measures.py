@@ -8,12 +8,19 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarterclose.functions.numbers import MONEY, money_sum
 from quarterclose.plans.chart import BLOCK_MEASURES, RESULT_FORMULAS, STATEMENT_MEASURES, weights_of
 from quarterclose.plans.formulas import Weights, flatten
 
 
+def filing_schema(measures: Sequence[str]) -> StructType:
+    """The schema of a table with these measures per operator and quarter."""
+    columns = ["entity_id bigint", "period string", *[f"{name} {MONEY}" for name in measures]]
+    return StructType.fromDDL(", ".join(columns))
+
+
 def weighted_movement(weights: Weights) -> Column:
     """A line's contribution to a measure: its movement times its account's weight, else null."""
     accounts_by_weight = defaultdict(list)

@@ -1,5 +1,7 @@
 """The Portuguese headers under which columns arrive and are published."""
 
+from collections.abc import Iterable
+
 # Prefixes of the upper-cased headers of ledger files.
 LEDGER_PREFIXES = ("REG_ANS", "CD_CONTA_CONTABIL", "VL_SALDO_INICIAL", "VL_SALDO_FINAL")
 
@@ -11,9 +13,14 @@ REGISTRY_PREFIXES = {
 }
 
 # Headers of a movements workbook. In lower case they are the columns of ``movement_rows``.
-MOVEMENT_HEADERS = (
-    "REGISTRO_OPERADORA", "Nome_Fantasia", "Modalidade", "Trimestre", "CD_CONTA_CONTABIL", "Diferenca",
-)
+MOVEMENT_HEADERS = {
+    "entity_id": "REGISTRO_OPERADORA",
+    "trade_name": "Nome_Fantasia",
+    "modality": "Modalidade",
+    "period": "Trimestre",
+    "account": "CD_CONTA_CONTABIL",
+    "movement": "Diferenca",
+}
 
 # Headers of a members workbook.
 MEMBER_HEADERS = {
@@ -26,27 +33,24 @@ MEMBER_HEADERS = {
     "annual_cost": "Custo_Anual",
 }
 
-# Headers of the published income statement.
+# Headers of the blocks and the income statement. A single account is headed by its code.
 STATEMENT_HEADERS = {
     "entity_id": "REG_ANS",
+    "period": "Trimestre",
     "premiums": "Contraprestações efetivas",
     "claims": "Eventos Líquidos",
     "underwriting_result": "Resultado",
-    "acct_331": "331",
-    "acct_332": "332",
-    "acct_333": "333",
-    "acct_34": "34",
-    "acct_441": "441",
-    "acct_442": "442",
+    "other_operating": "AuxResBru",
     "gross_result": "Resultado Bruto",
+    "operating_adjustment": "X",
     "operating_result": "Resultado Operacional",
     "financial_result": "Resultado Financeiro Líquido",
     "equity_result": "Resultado Patrimonial",
+    "financial_equity_total": "Resultado Final",
     "pre_tax_result": "Resultado Antes impostos",
-    "acct_6111": "6111",
-    "acct_6112": "6112",
-    "acct_6119": "6119",
-    "acct_612": "612",
+    "taxes": "impostos e contribuições",
+    "profit_sharing": "Participações sobre o lucro",
+    "tax_total": "Resultado Final",
     "net_result": "Resultado Líquido",
 }
 
@@ -59,3 +63,8 @@ OPERATING_HEADERS = {
     "acct_41": "41",
     "simple_operating_result": "RES_OPERACIONAL",
 }
+
+
+def statement_headers(columns: Iterable[str]) -> dict[str, str]:
+    """The header of each of these columns of a block or the statement."""
+    return {name: STATEMENT_HEADERS.get(name) or name.removeprefix("acct_") for name in columns}

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarterclose import files
 from quarterclose.functions.text import path_segment
@@ -30,12 +31,19 @@ class Output:
         """Where the table of this name lies."""
         return f"{self.folder}/{name}"
 
+    def read(self, schema: StructType, *names: str, below: str | None = None) -> DataFrame:
+        """Read stored tables. If they are sub-folders of a table ``below``, their names supply columns too."""
+        reader = self.spark.read.schema(schema)
+        if below is not None:
+            reader = reader.option("basePath", self.path(below))
+        rows = reader.parquet(*[files.literal(self.path(name)) for name in names])
+        return rows if rows.columns == schema.names else rows.select(*map(column_named, schema.names))
+
     def table(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table, with one sub-folder per value of the ``split_by`` columns."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*split_by).parquet(self.path(name))
-        written = self.spark.read.schema(rows.schema).parquet(self.path(name))
-        return written.select(*map(column_named, rows.columns)) if split_by else written
+        return self.read(rows.schema, name)
 
     def by_period(self, name: str, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         """Write one sorted output per well-formed period, whose files omit the period column.

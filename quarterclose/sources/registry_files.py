@@ -16,8 +16,8 @@ _MISSING = frozenset(MISSING_MARKERS)
 def decode_registry_files(files: DataFrame) -> DataFrame:
     """One header row, the records and an outcome per file.
 
-    A record's ``cells`` map header to text and leave out missing cells; the three matched columns go by
-    their standard headers. A file fails unless each of them has exactly one matching header.
+    A record's ``cells`` map lower-cased header to text and leave out missing cells; the three matched columns
+    go by their standard headers. A file fails unless each of them has exactly one matching header.
     """
     columns = "headers array<string>, record_no bigint, cells map<string,string>"
     return decode_files(files.select("file_id", "file_name", "content"), _decode_registry, columns)
@@ -31,8 +31,9 @@ def _decode_registry(content: bytes) -> Iterator[Chunk]:
         raise ValueError(f"headers missing: {missing}, ambiguous: {ambiguous}")
     names = _distinct_names([REGISTRY_PREFIXES.get(header, header) for header in matched])
     yield HEADER, {"headers": [names]}
+    keys = [name.lower() for name in names]
     for numbers, records in chunks:
-        cells = [[pair for pair in zip(names, record) if pair[1] not in _MISSING] for record in records]
+        cells = [[pair for pair in zip(keys, record) if pair[1] not in _MISSING] for record in records]
         yield RECORD, {"record_no": numbers, "cells": cells}
 
 

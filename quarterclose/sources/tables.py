@@ -1,9 +1,9 @@
 """The landed input tables. Each is ``<name>.parquet`` in a data folder, as one file or a folder of files."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterclose import files
+
 # Schemas of the tables that can be followed as a stream.
 STREAM_SCHEMAS = {
     "ledger_lines": """
@@ -24,8 +24,8 @@ BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies in a data folder."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    """The path by which Spark reads a table of a data folder."""
+    return files.literal(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream of the files that are added to it."""
     # The file source insists on a folder unless it is given a pattern, which may match a single file too.
-    literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", table_path(data_dir, name))
-    pattern = f"{literal[:-1]}[{literal[-1]}]"
+    path = table_path(data_dir, name)
+    pattern = f"{path[:-1]}[{path[-1]}]"
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return spark.readStream.schema(STREAM_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
