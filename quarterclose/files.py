@@ -1,6 +1,7 @@
 """Markers and listings on whatever file system Spark is configured for. No table data passes here."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -13,11 +14,17 @@ def literal(path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(bytearray(text, "utf-8"))
-    finally:
-        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file; None if there is no such file."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode("utf-8")
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -3,6 +3,9 @@
 Two readings coexist on purpose. The *lenient* one repairs what it can and counts the rest as zero,
 so that no line is lost from a statement. The *strict* one accepts well-formed numbers only and gives
 null otherwise. Money is decimal throughout, so sums do not depend on partitioning.
+
+Nearly all cells are well formed, so a plain cast is tried first and regular expressions, which cost
+several times as much, see only the rest.
 """
 
 from pyspark.sql import Column
@@ -18,8 +21,8 @@ _MANTISSA = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 
 def operator_number(text: Column) -> Column:
     """Lenient registration number: the digits left once a spreadsheet's trailing ``.0`` is gone."""
-    repaired = F.regexp_replace(trimmed(text), r"\.0\z|[^0-9]", "")
-    return F.when(made_of(text, DIGITS), text).otherwise(repaired).try_cast("bigint")
+    as_written = F.when(_starts_between(text, "0", "9") & ~text.contains("."), text.try_cast("bigint"))
+    return F.coalesce(as_written, F.regexp_replace(trimmed(text), r"\.0\z|[^0-9]", "").try_cast("bigint"))
 
 
 def account_code(text: Column) -> Column:
@@ -29,8 +32,11 @@ def account_code(text: Column) -> Column:
 
 def lenient_amount_or_null(text: Column) -> Column:
     """A Brazilian amount such as ``R$ -1.234,56``, in cents; null if unreadable or too large."""
-    bare = keep_only(F.replace(text, F.lit(".")), DIGITS + ",-")
-    return F.replace(bare, F.lit(","), F.lit(".")).try_cast(AMOUNT)
+    # The cast would honour exponents and the digits of other scripts, which this reading drops.
+    is_simple = ~text.contains("e") & ~text.contains("E") & (F.length(text) == F.octet_length(text))
+    as_written = F.when(_starts_between(text, "-", "9") & is_simple, F.replace(text, F.lit(".")))
+    repaired = F.regexp_replace(text, "[^0-9,-]", "")
+    return F.coalesce(*[_with_decimal_point(number).try_cast(AMOUNT) for number in (as_written, repaired)])
 
 
 def lenient_amount(text: Column) -> Column:
@@ -45,7 +51,7 @@ def plain_amount(text: Column) -> Column:
 
 def strict_amount(text: Column) -> Column:
     """A plain amount that may use a decimal comma, but no thousands separator."""
-    return plain_amount(F.replace(text, F.lit(","), F.lit(".")))
+    return plain_amount(_with_decimal_point(text))
 
 
 def whole_number(text: Column) -> Column:
@@ -84,6 +90,14 @@ def clamp(number: Column, low: Column | float, high: Column | float) -> Column:
     return F.when(number < low, low).when(number > high, high).otherwise(number)
 
 
+def _starts_between(text: Column, first: str, last: str) -> Column:
+    return (text >= first) & (text < chr(ord(last) + 1))
+
+
+def _with_decimal_point(text: Column) -> Column:
+    return F.replace(text, F.lit(","), F.lit("."))
+
+
 def _plain_number(text: Column, decimal_type: str) -> Column:
     number = trimmed(text)
     exact = number.try_cast(decimal_type)

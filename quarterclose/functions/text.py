@@ -1,6 +1,7 @@
 """Trimming, filtering and naming of text."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +44,12 @@ def keep_only(text: Column, characters: str) -> Column:
     return F.when(made_of(text, characters), text).otherwise(F.regexp_replace(text, others, ""))
 
 
+def in_list(column_name: str, texts: Iterable[str]) -> str:
+    """SQL for "the column is one of these texts". ``Column.isin`` makes several calls to the JVM per text."""
+    literals = ["'" + re.sub(r"(['\\{])", r"\\\1", text) + "'" for text in texts]
+    return f"{column_name} IN ({', '.join(literals)})" if literals else "false"
+
+
 def sheet_name(label: Column) -> Column:
     """A name that spreadsheet programs accept for a tab."""
     legal = F.regexp_replace(label, r"[:\\/?*\[\]]", "_")

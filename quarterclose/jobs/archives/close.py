@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterclose import files
+from quarterclose.concurrency import run_together
 from quarterclose.jobs.archives.extract import block_snapshots
 from quarterclose.jobs.archives.landing import Intake
 from quarterclose.operators.frames import append_all
@@ -63,12 +65,15 @@ def store_blocks(
 ) -> None:
     """Write each block's snapshot. An empty one is written too, so that no older snapshot stands in for it."""
     typed = materialize(movements.select("block", *FILING_KEY, "account", "movement"))
-    for block in blocks:
+
+    def store(block: Block) -> None:
         snapshots = block_snapshots(output, block)
         own = typed.where(F.col("block") == block.name)
         snapshots.write(own.groupBy(*FILING_KEY).agg(*measure_sums(block.measures)), run_date)
         progress.mark_done(snapshots.table_name(run_date))
 
+    run_together(output.spark, *[partial(store, block) for block in blocks])
+
 
 def consolidate_snapshots(output: Output, run_date: date) -> DataFrame:
     """The statement from the newest snapshot of each block that is not later than the run date."""

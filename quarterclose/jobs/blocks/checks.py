@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quarterclose.functions.numbers import MONEY, or_zero
 from quarterclose.jobs.blocks.versions import VERSION_KEY, block_files, keyed_rows, newest_versions
 from quarterclose.operators.differences import changed_sums
+from quarterclose.operators.joins import lookup
 from quarterclose.operators.measures import combination
 from quarterclose.plans.chart import ACCOUNT_FORMULAS, BLOCKS, Block
 from quarterclose.sources.tables import read_table
@@ -17,9 +18,10 @@ def block_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         newest_versions(read_table(spark, data_dir, "folder_files"), 2)
         .withColumn("n_files", F.count("*").over(Window.partitionBy(*VERSION_KEY)))
         .where(F.col("n_files") == 2)
+        .select("file_id", *VERSION_KEY, "recency")
     )
     totals = [F.when(F.col("block") == block.name, F.col(block.stored_columns[block.total])) for block in BLOCKS]
-    rows = keyed_rows(read_table(spark, data_dir, "block_rows")).join(compared, "file_id")
+    rows = lookup(keyed_rows(read_table(spark, data_dir, "block_rows")), compared, ["file_id"])
     return changed_sums(
         rows.withColumn("total", or_zero(F.coalesce(*totals))),
         [*VERSION_KEY, "entity_id", "period"],
@@ -35,8 +37,7 @@ def stored_block_formula_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("block") == block.name, F.array(*stated)) for block in BLOCKS if (stated := _equations(block))
     ]
     return (
-        read_table(spark, data_dir, "block_rows")
-        .join(files, "file_id")
+        lookup(read_table(spark, data_dir, "block_rows"), files.select("file_id", "block"), ["file_id"])
         .select("row_id", "file_id", "block", F.inline(F.coalesce(*equations)))
         .where(F.col("stored_value") != F.col("expected_value"))
     )

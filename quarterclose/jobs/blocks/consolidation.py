@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterclose.jobs.blocks.versions import keyed_rows, newest_versions
 from quarterclose.operators.frames import append_all
+from quarterclose.operators.joins import lookup
 from quarterclose.operators.measures import consolidate
 from quarterclose.plans.calendar import DEFAULT_RUN_DATE
 from quarterclose.plans.chart import BLOCK_NAMES, BLOCKS, UNDERWRITING
@@ -37,8 +38,8 @@ def consolidate_stored_blocks(
         for measure, column in block.stored_columns.items()
     ]
     keys = ["folder", "entity_id", "period"]
-    rows = keyed_rows(block_rows).join(chosen.join(refused, "folder", "left_anti"), "file_id")
-    statement = consolidate(rows.select(*keys, *own_measures), keys)
+    sources = chosen.join(refused, "folder", "left_anti").select("file_id", "folder", "block")
+    statement = consolidate(lookup(keyed_rows(block_rows), sources, ["file_id"]).select(*keys, *own_measures), keys)
 
     name = Snapshots(output, "consolidated_statement").table_name(run_date)
     published = output.by_period_label(name, statement, ["folder", "entity_id"])

@@ -4,41 +4,41 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterclose.functions.numbers import MONEY
-from quarterclose.operators.joins import broadcast_if_small
+from quarterclose.operators.joins import lookup
 from quarterclose.operators.ledger import attributed_lines
 from quarterclose.operators.ordering import with_running_total
 from quarterclose.sources.tables import read_table
+from quarterclose.workspace import materialize
 
 SAMPLE_POINTS = 100
 
-# Line ids are unique, so a stretch of 2**16 ids holds at most that many lines.
-STRETCH_BITS = 16
+# Line ids are unique, so a stretch of 2**6 ids holds at most that many lines.
+STRETCH_BITS = 6
 
 
 def ledger_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of each quarter's lines for manual audit, favouring large movements."""
-    return monetary_unit_sample(attributed_lines(read_table(spark, data_dir, "ledger_lines")))
+    return monetary_unit_sample(read_table(spark, data_dir, "ledger_lines"))
 
 
-def monetary_unit_sample(
-    lines: DataFrame, points: int = SAMPLE_POINTS, stretch_bits: int = STRETCH_BITS
-) -> DataFrame:
+def monetary_unit_sample(raw: DataFrame, points: int = SAMPLE_POINTS, stretch_bits: int = STRETCH_BITS) -> DataFrame:
     """The lines hit by evenly spaced points on each period's running total of absolute movements.
 
     The ledger is neither sorted nor shuffled. Weights are summed per stretch of line ids, and only the
     stretches that hold a point, at most ``points`` per period, are looked at line by line.
     """
-    weighted = lines.withColumns({"weight": F.abs("movement"), "stretch": F.shiftright("line_id", stretch_bits)})
-    stretch_key = ["period", "stretch"]
-    stretches = weighted.groupBy(*stretch_key).agg(F.sum("weight").alias("weight"))
-    hit_stretches = (
-        with_running_total(stretches, ["period"], ["stretch"], "weight")
+    stretch_key = ["archive_path", "stretch"]
+    raw = raw.withColumn("stretch", F.shiftright("line_id", stretch_bits))
+    stretches = attributed_lines(raw).groupBy(*stretch_key).agg(F.sum(F.abs("movement")).alias("weight"))
+    hit_stretches = materialize(
+        with_running_total(stretches, ["archive_path"], ["stretch"], "weight")
         .where(_hits(points) > 0)
         .select(*stretch_key, "group_total", (F.col("running_total") - F.col("weight")).alias("before"))
     )
     so_far = Window.partitionBy(*stretch_key).orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        weighted.join(broadcast_if_small(hit_stretches), stretch_key)
+        attributed_lines(lookup(raw, hit_stretches, stretch_key))
+        .withColumn("weight", F.abs("movement"))
         .withColumn("running_total", (F.col("before") + F.sum("weight").over(so_far)).cast(MONEY))
         .withColumn("n_hits", _hits(points).cast("int"))
         .where(F.col("n_hits") > 0)

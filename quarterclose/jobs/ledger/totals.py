@@ -59,7 +59,7 @@ def approx_ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.groupBy("period", "account").agg(
         F.count("*").alias("n_lines"),
         F.hll_sketch_estimate(F.hll_sketch_agg("entity_id", PROFILE_SKETCH_BITS)).alias("approx_entities"),
-        # The sketch holds doubles, which can round a very large amount past the true extreme.
+        # The sketch holds doubles, which can push a very large amount past the true extreme.
         *[
             clamp(estimates[index], F.min("movement"), F.max("movement")).cast(MONEY).alias(name)
             for index, name in enumerate(MOVEMENT_QUANTILES)

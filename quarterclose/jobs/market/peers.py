@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterclose.functions.numbers import or_zero, ratio
 from quarterclose.jobs.market.segments import SEGMENT_KEY, market_results
+from quarterclose.operators.joins import lookup
 from quarterclose.operators.outliers import clip_repeatedly
 from quarterclose.operators.statistics import quantile, value_distribution
 from quarterclose.workspace import materialize
@@ -22,15 +23,16 @@ def stored_loss_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each loss ratio among those of the same modality and quarter: exact median and percentile."""
     ratios = stored_loss_ratios(spark, data_dir)
-    distribution = value_distribution(ratios.withColumnRenamed("loss_ratio", "value"), SEGMENT_KEY)
-    segments = distribution.groupBy(*SEGMENT_KEY).agg(F.sum("n").alias("n_peers"), quantile(0.5).alias("peer_median"))
-    percentile = or_zero(F.try_divide(F.col("running_total") - F.col("n"), F.col("group_total") - 1))
-    places = distribution.select(*SEGMENT_KEY, F.col("value").alias("loss_ratio"), percentile.alias("peer_percentile"))
-    return (
-        ratios.join(places, [*SEGMENT_KEY, "loss_ratio"])
-        .join(segments, SEGMENT_KEY)
-        .select(*ratios.columns, "n_peers", "peer_median", "peer_percentile")
+    distribution = materialize(value_distribution(ratios.withColumnRenamed("loss_ratio", "value"), SEGMENT_KEY))
+    medians = distribution.groupBy(*SEGMENT_KEY).agg(quantile(0.5).alias("peer_median"))
+    places = distribution.select(
+        *SEGMENT_KEY,
+        F.col("value").alias("loss_ratio"),
+        F.col("group_total").alias("n_peers"),
+        or_zero(F.try_divide(F.col("running_total") - F.col("n"), F.col("group_total") - 1)).alias("peer_percentile"),
     )
+    placed = lookup(lookup(ratios, medians, SEGMENT_KEY), places, [*SEGMENT_KEY, "loss_ratio"])
+    return placed.select(*ratios.columns, "n_peers", "peer_median", "peer_percentile")
 
 
 def loss_ratio_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quarterclose.functions.numbers import clamp, or_zero
 from quarterclose.functions.text import trimmed
 from quarterclose.jobs.members.sheet import clean_members
+from quarterclose.operators.joins import lookup
 from quarterclose.operators.regression import fit_linear
 from quarterclose.sinks.output import Output
 from quarterclose.workspace import materialize
@@ -43,10 +44,11 @@ def impute_member_cost(spark: SparkSession, data_dir: str, out_dir: str | None =
     mean_log, max_log, median = members.where(is_train).agg(*map(or_zero, overall)).first()
     plan_level = F.sum(log_cost - mean_log) / (F.count("*") + PLAN_PRIOR_ROWS)
     plans = materialize(members.where(is_train).groupBy("plan").agg(plan_level.alias("plan_level")))
-    members = members.join(plans, "plan", "left").fillna({"plan_level": 0.0})
+    members = lookup(members, plans, ["plan"], "left").fillna({"plan_level": 0.0})
 
     fitted = fit_linear(members.where(is_train), [*features, "plan_level"], log_cost)
-    predictions = members.select("row_id", "row_role", cost, F.expm1(clamp(fitted, 0.0, max_log)).alias("predicted_cost"))
+    predicted = F.expm1(clamp(fitted, 0.0, max_log))
+    predictions = members.select("row_id", "row_role", cost, predicted.alias("predicted_cost"))
     errors = predictions.where(F.col("row_role") == "test").agg(
         F.count("*").alias("test_rows"),
         F.avg(F.abs(cost - F.col("predicted_cost"))).alias("model_mean_error"),

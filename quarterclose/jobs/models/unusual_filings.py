@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterclose.functions.numbers import or_zero
 from quarterclose.jobs.registry.current import with_operator_details
+from quarterclose.operators.joins import lookup
 from quarterclose.operators.ledger import FILING_KEY, attributed_lines
 from quarterclose.operators.ordering import with_positions
 from quarterclose.plans.chart import STATEMENT_ACCOUNTS
@@ -85,7 +86,7 @@ def score_mixes(mixes: DataFrame, usual: DataFrame) -> DataFrame:
     )
     squares = F.aggregate("deviations.squared", F.lit(0.0), lambda total, square: total + square)
     return (
-        mixes.join(by_modality, "modality", "left")
+        lookup(mixes, by_modality, ["modality"], "left")
         .withColumn("usual", F.coalesce("usual", market))
         .withColumn("deviations", deviations)
         .withColumns({"score": F.round(F.sqrt(squares / len(STATEMENT_ACCOUNTS)), 6), "top": F.array_max("deviations")})

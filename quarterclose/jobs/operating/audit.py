@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterclose.jobs.operating.rows import clean_rows
-from quarterclose.operators.joins import broadcast_if_small
+from quarterclose.operators.joins import lookup
 from quarterclose.operators.ordering import top_per_group
 from quarterclose.sources.tables import read_table
 from quarterclose.workspace import materialize
@@ -29,9 +29,10 @@ def stated_values(rows: DataFrame) -> DataFrame:
 
     Works on cleaned rows of a table or a stream.
     """
+    fields = F.create_map(F.lit("trade_name"), "trade_name", F.lit("modality"), "modality")
     return (
-        rows.where(F.col("entity_id").isNotNull())
-        .unpivot(["workbook", "entity_id", "row_id"], ["trade_name", "modality"], "field", "value")
+        rows.where(F.col("workbook").isNotNull() & F.col("entity_id").isNotNull())
+        .select("workbook", "entity_id", "row_id", F.explode(fields).alias("field", "value"))
         .where(F.col("value").isNotNull())
         .groupBy(*FINDING_KEY, "value")
         .agg(F.min("row_id").alias("first_row_id"))
@@ -104,7 +105,7 @@ def audit_offender_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("name_conflict") | F.col("modality_conflict"))
     )
-    return rows.join(broadcast_if_small(materialize(offenders)), ["workbook", "entity_id"]).select(
+    return lookup(rows, materialize(offenders), ["workbook", "entity_id"]).select(
         "row_id", "workbook", "entity_id", "trimestre", "nome_fantasia", "modalidade", "name_conflict",
         "modality_conflict",
     )

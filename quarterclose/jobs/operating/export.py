@@ -17,8 +17,9 @@ from quarterclose.workspace import materialize
 def export_operating_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deliver each quarter of each operating report as a spreadsheet with a valid tab name."""
     rows = clean_rows(read_table(spark, data_dir, "movement_rows"))
+    found = materialize(findings(stated_values(rows)))
     exported = export_by_period(
-        materialize(report_rows(rows, findings(stated_values(rows)))),
+        materialize(report_rows(rows, found)),
         Output(spark, out_dir),
         "operating_workbooks",
         OPERATING_HEADERS,

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterclose.concurrency import run_together
 from quarterclose.functions.periods import quarter_index, year_and_quarter
 from quarterclose.jobs.operating.audit import findings, require_consistent, stated_values
 from quarterclose.jobs.operating.rows import clean_rows
 from quarterclose.jobs.registry.current import current_operators, valid_entries
 from quarterclose.jobs.workbooks.intake import MOVEMENTS_INBOX, decode_inbox, movement_rows_of, workbook_verdicts
+from quarterclose.operators.joins import lookup
 from quarterclose.operators.ledger import in_periods, strict_lines
 from quarterclose.operators.measures import measure_sums
 from quarterclose.operators.ordering import with_stored_positions
@@ -24,8 +26,9 @@ def report_rows(rows: DataFrame, found: DataFrame) -> DataFrame:
     def first_stated(name: str) -> Column:
         return F.min_by(name, F.when(F.col(name).isNotNull(), F.col("row_id")))
 
-    report = (
-        rows.withColumn("account", F.col("account").cast("string"))
+    return (
+        lookup(rows, found.select("workbook").distinct(), ["workbook"], "left_anti")
+        .withColumn("account", F.col("account").cast("string"))
         .groupBy("workbook", "period", "entity_id")
         .agg(
             first_stated("nome_fantasia").alias("trade_name"),
@@ -33,7 +36,6 @@ def report_rows(rows: DataFrame, found: DataFrame) -> DataFrame:
             *measure_sums(SIMPLE_MEASURES),
         )
     )
-    return report.join(found.select("workbook").distinct(), "workbook", "left_anti")
 
 
 def audit_and_publish(raw: DataFrame, output: Output, name: str, strict: bool) -> DataFrame:
@@ -69,7 +71,7 @@ def operating_result_from_workbooks(
     """Go from movement workbooks to their operating reports, after checking columns and auditing names."""
     output = Output(spark, out_dir)
     decoded = materialize(decode_inbox(read_table(spark, data_dir, "workbook_files"), MOVEMENTS_INBOX))
-    summary = audit_and_publish(movement_rows_of(decoded), output, "workbook_operating_result", strict)
+    summary = audit_and_publish(materialize(movement_rows_of(decoded)), output, "workbook_operating_result", strict)
     output.report("refused_movement_workbooks", workbook_verdicts(decoded).where(F.col("status") != "ok"))
     return summary.withColumnRenamed("workbook", "file_id")
 
@@ -88,6 +90,10 @@ def operating_result_from_ledger(spark: SparkSession, data_dir: str, out_dir: st
     if report.isEmpty():
         return report
     output = Output(spark, out_dir)
-    output.by_period("ledger_operating_result/by_period", report, ["entity_id"])
     chronological = report.orderBy(quarter_index(F.col("period")), "entity_id")
-    return output.table("ledger_operating_result/summary", chronological)
+    summary, _ = run_together(
+        spark,
+        lambda: output.table("ledger_operating_result/summary", chronological),
+        lambda: output.by_period("ledger_operating_result/by_period", report, ["entity_id"]),
+    )
+    return summary

@@ -14,6 +14,11 @@ def coded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributed_lines(read_table(spark, data_dir, "ledger_lines")).where(F.col("account") != "")
 
 
+def parent_of(account: Column) -> Column:
+    """The total that an account counts towards: its code without the last digit."""
+    return F.left(account, F.length(account) - 1)
+
+
 def balance_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accounts that open a quarter with another balance than they closed the one before with.
 
@@ -46,13 +51,15 @@ def balance_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def subaccount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find filed totals whose movement differs from the sum of their direct sub-accounts."""
     account, is_own = F.col("account"), F.col("account") == F.col("total")
-    sums = coded_lines(spark, data_dir).groupBy(*FILING_KEY, "account").agg(F.sum("movement").alias("movement"))
-    # Each account counts once as a total and once towards its parent, in place of a self-join.
-    roles = sums.withColumn("total", F.explode(F.array(account, F.left(account, F.length(account) - 1))))
+    # A total has at most ten children, so one bit for each last digit counts them without a second shuffle.
+    child_bit = F.when(~is_own, F.expr("shiftleft(1, int(right(account, 1)))"))
     return (
-        roles.groupBy(*FILING_KEY, "total")
+        coded_lines(spark, data_dir)
+        # Each line counts once for its own account and once towards the parent, in place of a self-join.
+        .withColumn("total", F.explode(F.array(account, parent_of(account))))
+        .groupBy(*FILING_KEY, "total")
         .agg(
-            F.count_if(~is_own).alias("n_children"),
+            F.bit_count(F.bit_or(child_bit)).cast("bigint").alias("n_children"),
             F.sum(F.when(is_own, F.col("movement"))).alias("movement"),
             F.sum(F.when(~is_own, F.col("movement"))).alias("children_movement"),
         )

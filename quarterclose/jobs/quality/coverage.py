@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterclose.functions.periods import period_at, quarter_index
 from quarterclose.operators.frames import append_all, labels
-from quarterclose.operators.ledger import attributed_lines, block_of, clean_lines, in_periods
+from quarterclose.operators.ledger import attributed_lines, clean_lines, in_periods, with_block
 from quarterclose.plans.calendar import DEFAULT_RUN_DATE, KEPT_PERIODS, candidate_periods
 from quarterclose.plans.chart import BLOCK_NAMES
 from quarterclose.sources.tables import read_table
@@ -18,8 +18,8 @@ def block_period_coverage(spark: SparkSession, data_dir: str, run_date: date = D
     """Show which quarters each block uses, and where the statement is zero only because a block lacks one."""
     candidates = candidate_periods(run_date)
     filings = (
-        clean_lines(read_table(spark, data_dir, "ledger_lines").where(in_periods(candidates)))
-        .groupBy(block_of(F.col("account")).alias("block"), "period", "entity_id")
+        with_block(clean_lines(read_table(spark, data_dir, "ledger_lines").where(in_periods(candidates))))
+        .groupBy("block", "period", "entity_id")
         .agg(F.count("*").alias("n_lines"))
         .where(F.col("block").isNotNull())
     )

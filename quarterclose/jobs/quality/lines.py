@@ -3,14 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterclose.functions.numbers import MONEY, lenient_amount_or_null, money_sum, strict_amount
-from quarterclose.operators.ledger import FILING_KEY, attributed_lines, clean_lines
+from quarterclose.functions.numbers import MONEY, lenient_amount_or_null, money_sum
+from quarterclose.operators.ledger import FILING_KEY, LINE_IDENTITY, attributed_lines, clean_lines, strict_movement
 from quarterclose.sinks.output import Output
 from quarterclose.sources.tables import read_table
 
-# Lines that agree in these columns are the same line, delivered again.
-LINE_IDENTITY = ["entity_id", "period", "account", "opening", "closing"]
-
 
 def faults() -> dict[str, Column]:
     """What cleaning can silently do to a line, by reason, in reporting order."""
@@ -51,10 +48,9 @@ def quarantine_ledger_lines(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def amount_reading_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the filings in which the lenient and the strict reading of amounts disagree."""
-    strict = strict_amount(F.col("vl_saldo_final")) - strict_amount(F.col("vl_saldo_inicial"))
     return (
         attributed_lines(read_table(spark, data_dir, "ledger_lines"))
-        .withColumn("strict", strict)
+        .withColumn("strict", strict_movement())
         .groupBy(*FILING_KEY)
         .agg(
             F.count("*").alias("n_lines"),

@@ -2,27 +2,28 @@
 
 A sound ledger passes two kinds of check: a total equals the sum of its direct sub-accounts, and within
 a year a quarter opens with the balance that the quarter before closed with. A balance takes part in up
-to three checks, and each failing one implies a value for it. That value is proposed if it mends at
-least two checks more than it breaks, or one more where the balance is the check's only suspect.
+to three checks. One that passes any of them is confirmed and stays as it is. For the others, each check
+implies a value, which is proposed if two checks agree on it or if the check has no other suspect.
 
-Balances that share a check are never changed in the same pass, so every pass leaves fewer failing checks
-and the passes come to an end. Checks whose blame cannot be placed are reported instead of guessed at.
+Balances that share a check are never changed in the same pass, and a mended check confirms all its
+balances, which narrows down the next pass. So every pass leaves fewer failing checks, and the passes
+come to an end. Checks whose blame cannot be placed are reported instead of guessed at.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterclose.functions.numbers import MONEY, lenient_amount_or_null, or_zero
-from quarterclose.functions.periods import quarter_of, year_of
-from quarterclose.jobs.quality.balances import coded_lines
-from quarterclose.jobs.quality.lines import LINE_IDENTITY
+from quarterclose.functions.numbers import MONEY, lenient_amount_or_null, money_sum, or_zero
+from quarterclose.functions.periods import period_at, quarter_index
+from quarterclose.jobs.quality.balances import coded_lines, parent_of
 from quarterclose.operators.frames import append_all
+from quarterclose.operators.joins import lookup
+from quarterclose.operators.ledger import BALANCE_TEXTS, LINE_IDENTITY
 from quarterclose.sinks.output import Output
 from quarterclose.workspace import materialize
 
-# No check reaches beyond one operator's year and top-level account, so these are repaired independently.
-_BOOK = ["entity_id", "year", "root"]
-_BALANCE = ["period", "account", "balance"]
+_BALANCE = ["entity_id", "year", "quarter", "account", "balance"]
+_CHECK = ["entity_id", "year", "check_quarter", "check_account", "check"]
 
 
 def propose_balance_repairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,143 +33,163 @@ def propose_balance_repairs(spark: SparkSession, data_dir: str, out_dir: str | N
     the ``proposed_amount``, the likely ``reason``, how many checks it mends and the pass that found it.
     Lines that were delivered again count once.
     """
-    repairs, unresolved = repair(check_terms(filed_balances(coded_lines(spark, data_dir))))
+    repairs, unresolved = repair(failing_terms(account_balances(coded_lines(spark, data_dir))))
     output = Output(spark, out_dir)
     output.report("unresolved_balance_checks", unresolved)
     return output.table("balance_repairs", repairs)
 
 
-def filed_balances(lines: DataFrame) -> DataFrame:
-    """One ``amount`` per operator, quarter, account and balance, with a ``state`` if it is in doubt.
-
-    An account in more than half of an operator's filings is expected in all of them, and ``missing`` where
-    it is absent. Any other is ``stray``. A balance with a cell that could not be read is ``unreadable``.
-    """
-    sides = {"opening": "vl_saldo_inicial", "closing": "vl_saldo_final"}
-    read = lines.withColumns({side: lenient_amount_or_null(F.col(text)) for side, text in sides.items()})
-    sums = [
-        F.struct(or_zero(F.sum(side)).alias("amount"), F.bool_or(F.isnull(side)).alias("is_unreadable")).alias(side)
-        for side in sides
-    ]
-    accounts = (
+def account_balances(lines: DataFrame) -> DataFrame:
+    """Both balances per operator, ``quarter`` and account, and whether a cell behind each was unreadable."""
+    read = lines.withColumns({side: lenient_amount_or_null(F.col(text)) for side, text in BALANCE_TEXTS.items()})
+    return materialize(
         read.select(*LINE_IDENTITY)
         .distinct()
-        .groupBy("entity_id", "account", "period")
-        .agg(F.struct(*sums).alias("sums"))
-        .repartition("entity_id")
-        .groupBy("entity_id", "account")
-        .agg(F.map_from_entries(F.collect_list(F.struct("period", "sums"))).alias("by_period"))
+        .groupBy("entity_id", quarter_index(F.col("period")).alias("quarter"), "account")
+        .agg(
+            *[money_sum(side).alias(side) for side in BALANCE_TEXTS],
+            *[F.bool_or(F.isnull(side)).alias(f"{side}_is_unreadable") for side in BALANCE_TEXTS],
+        )
     )
-    filings = F.array_distinct(F.flatten(F.collect_set(F.sort_array(F.map_keys("by_period"))).over(Window.partitionBy("entity_id"))))
-    is_expected = F.size("by_period") * 2 > F.size("filings")
-    cells = (
-        accounts.withColumn("filings", filings)
-        .withColumn("is_expected", is_expected)
-        .withColumn("period", F.explode(F.when(is_expected, F.col("filings")).otherwise(F.map_keys("by_period"))))
-        .withColumn("sums", F.try_element_at("by_period", "period"))
-        .select("entity_id", "period", "account", "is_expected", "sums.*")
-        .unpivot(["entity_id", "period", "account", "is_expected"], list(sides), "balance", "cell")
-    )
-    state = (
-        F.when(F.isnull("cell"), "missing")
-        .when(F.col("cell.is_unreadable"), "unreadable")
-        .when(~F.col("is_expected"), "stray")
-    )
-    return cells.select("entity_id", *_BALANCE, F.col("cell.amount").cast(MONEY).alias("amount"), state.alias("state"))
 
 
-def check_terms(balances: DataFrame) -> DataFrame:
-    """Each balance once per ``check`` that it is part of. A check holds if its signed amounts sum to zero."""
-    account, quarter, side = F.col("account"), quarter_of(F.col("period")), F.col("balance")
-    is_opening = side == "opening"
+def irregular_accounts(filed: DataFrame) -> DataFrame:
+    """The accounts that some of an operator's filings lack, with those ``absences``.
+
+    An account that is in at most half of the filings ``is_stray``; any other is expected in all of them.
+    """
+    filings = filed.groupBy("entity_id").agg(F.collect_set("quarter").alias("filings"))
+    return materialize(
+        filed.groupBy("entity_id", "account")
+        .agg(F.collect_list("quarter").alias("used"))
+        .join(filings, "entity_id")
+        .withColumn("absences", F.array_except("filings", "used"))
+        .where(F.size("absences") > 0)
+        .select("entity_id", "account", "absences", (F.size("absences") >= F.size("used")).alias("is_stray"))
+    )
 
-    def term(kind: Column, of_account: Column, of_quarter: Column, sign: Column) -> Column:
-        check = F.struct(kind.alias("kind"), of_account.alias("account"), of_quarter.alias("quarter"))
-        return F.struct(check.alias("check"), sign.alias("sign"))
 
-    total = F.concat(side, F.lit("_total"))
-    memberships = F.array(
-        term(total, account, quarter, F.lit(1)),
-        term(total, F.left(account, F.length(account) - 1), quarter, F.lit(-1)),
-        F.when(is_opening, term(F.lit("carry"), account, quarter, F.lit(1))).otherwise(
-            term(F.lit("carry"), account, quarter + 1, F.lit(-1))
-        ),
+def failing_terms(filed: DataFrame) -> DataFrame:
+    """Every balance of every failing check: a small part of the ledger, and all that the passes need."""
+    irregular = irregular_accounts(filed)
+    missing = irregular.where("NOT is_stray").select("entity_id", "account", F.explode("absences").alias("quarter"))
+    accounts = append_all([filed, missing]).withColumn("year", F.shiftright("quarter", 2))
+    has_both_sides = F.min("adds") < F.max("adds")
+    checks = materialize(
+        _terms(_balances(_by_year(accounts)))
+        .groupBy(*_CHECK)
+        .agg(F.when(has_both_sides, money_sum(_signed(F.col("amount")))).alias("difference"))
+        .dropna()
     )
-    has_both_sides = F.min("sign").over(_within("check")) < F.max("sign").over(_within("check"))
-    return (
-        balances.withColumns({"year": year_of(F.col("period")), "root": F.left(account, F.lit(1))})
-        .select("*", F.inline(memberships))
-        .withColumn("applies", has_both_sides)
-        .where("applies")
-        .drop("applies")
+    failing = checks.where(F.col("difference") != 0).select(*_CHECK)
+    state = F.when(F.isnull("amount"), "missing").when(F.col("is_unreadable"), "unreadable")
+    involved = (
+        lookup(_terms(_balances(accounts)), failing, _CHECK, "left_semi")
+        .join(irregular, ["entity_id", "account"], "left")
+        .select(*_BALANCE, "amount", state.when(F.col("is_stray"), "stray").alias("state"))
+        .distinct()
     )
+    return _still_failing(_by_year(_terms(involved).join(checks, _CHECK)).withColumn("is_confirmed", F.lit(False)))
 
 
 def repair(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The proposed repairs, and the checks that still fail after them."""
-    repairs, unresolved = [], []
+    repairs = []
     while True:
-        judged = materialize(_judge(terms))
-        accepted = judged.where(F.col("repair").isNotNull())
-        repairs.append(accepted.withColumn("pass_no", F.lit(len(repairs) + 1)))
-        unresolved.append(judged.where(~F.col("book_changes") & (F.col("difference") != 0)))
-        if accepted.isEmpty():
+        judged = materialize(_with_repair(terms))
+        repairs.append(judged.where(F.col("repair").isNotNull()).withColumn("pass_no", F.lit(len(repairs) + 1)))
+        if repairs[-1].isEmpty():
             break
-        mended = {
-            "amount": F.coalesce("repair.proposed_amount", "amount"),
-            "state": F.when(F.col("repair").isNotNull(), "repaired").otherwise(F.col("state")),
-        }
-        terms = judged.where("book_changes").withColumns(mended).select(*terms.columns).repartition(*_BOOK)
+        change = F.col("repair.proposed_amount") - or_zero(F.col("amount"))
+        shift = F.sum(_signed(change)).over(Window.partitionBy(*_CHECK))
+        mended = _by_year(judged).withColumn("difference", F.col("difference") + or_zero(shift))
+        terms = _still_failing(mended.drop("repair"))
     proposals = append_all(repairs).select(
         "entity_id",
-        *_BALANCE,
+        period_at(F.col("quarter")).alias("period"),
+        "account",
+        "balance",
         F.col("amount").alias("filed_amount"),
         "repair.proposed_amount",
         "repair.reason",
         "repair.n_checks",
         "pass_no",
     )
-    return proposals.distinct(), append_all(unresolved).select("entity_id", "year", "check.*", "difference").distinct()
+    unresolved = judged.select(
+        "entity_id",
+        period_at(F.col("check_quarter")).alias("period"),
+        F.col("check_account").alias("account"),
+        "check",
+        "difference",
+    )
+    return proposals.distinct(), unresolved.distinct()
+
+
+def _balances(accounts: DataFrame) -> DataFrame:
+    """One row for each account's opening ``balance`` and one for its closing balance."""
+    sides = [column for side in BALANCE_TEXTS for column in (F.lit(side), side, f"{side}_is_unreadable")]
+    return accounts.select(*_BALANCE[:-1], F.stack(F.lit(2), *sides).alias("balance", "amount", "is_unreadable"))
+
+
+def _terms(balances: DataFrame) -> DataFrame:
+    """Each balance once per check that it may be part of, saying whether it ``adds`` or subtracts there."""
+    account, quarter, is_opening = F.col("account"), F.col("quarter"), F.col("balance") == "opening"
+    total = F.when(is_opening, "opening_total").otherwise("closing_total")
+    memberships = [
+        (quarter, account, total, F.lit(True)),
+        (quarter, parent_of(account), total, F.lit(False)),
+        (F.when(is_opening, quarter).otherwise(quarter + 1), account, F.lit("carry"), is_opening),
+    ]
+    terms = balances.select("*", F.stack(F.lit(3), *sum(memberships, ())).alias(*_CHECK[2:], "adds"))
+    starts_a_year = (F.col("check") == "carry") & (F.col("check_quarter") % 4 == 0)
+    return terms.where(~starts_a_year)
 
 
-def _judge(terms: DataFrame) -> DataFrame:
-    """One pass over the books with a failing check: adds each balance's accepted ``repair``, if any."""
-    amount, implied, fails = or_zero(F.col("amount")), F.col("implied"), F.col("difference") != 0
-    state, is_suspect = F.col("state"), F.col("suspicion").isNotNull()
+def _still_failing(terms: DataFrame) -> DataFrame:
+    """Let each passing check confirm its balances, then drop it."""
+    passes = F.col("difference") == 0
+    is_confirmed = F.col("is_confirmed") | F.bool_or(passes).over(Window.partitionBy(*_BALANCE))
+    return terms.withColumn("is_confirmed", is_confirmed).where(~passes)
+
+
+def _with_repair(terms: DataFrame) -> DataFrame:
+    """One pass: add each balance's accepted ``repair``, if it has one."""
+    per_check, per_balance = Window.partitionBy(*_CHECK), Window.partitionBy(*_BALANCE)
+    amount, implied, state = or_zero(F.col("amount")), F.col("implied"), F.col("state")
+    is_open, is_suspect = ~F.col("is_confirmed"), F.col("suspicion").isNotNull()
     suspicion = (
-        F.when(state == "repaired", None)
-        .when(state.isin("missing", "unreadable") | ((state == "stray") & (implied == 0)), state)
-        .when(fails & (implied == -amount), "sign")
-        .when(fails & (implied * 100 == amount), "decimal_point")
+        F.when(state.isin("missing", "unreadable") | ((state == "stray") & (implied == 0)), state)
+        .when(implied == -amount, "sign")
+        .when(implied * 100 == amount, "decimal_point")
+    )
+    is_only_suspect = (F.count_if(is_open).over(per_check) == 1) | (
+        is_suspect & (F.count("suspicion").over(per_check) == 1)
     )
-    n_mended = F.count("*").over(_within(*_BALANCE, "implied"))
-    gain = n_mended - F.count_if(~fails).over(_within(*_BALANCE))
-    is_convincing = (gain >= 2) | ((gain == 1) & is_suspect & (F.col("n_suspects") == 1))
-    # Bids compare field by field: the greater gain wins, and the balance's own key settles ties.
+    # Bids compare field by field: mending more checks wins, and the balance's own key settles ties.
     bid = F.struct(
-        gain.alias("gain"),
+        "n_checks",
         is_suspect.alias("is_suspect"),
-        (F.col("check.kind") == "carry").alias("is_carried"),
+        (F.col("check") == "carry").alias("is_carried"),
         *_BALANCE,
         implied.alias("proposed_amount"),
         F.coalesce("suspicion", F.lit("outvoted")).alias("reason"),
-        n_mended.cast("int").alias("n_checks"),
     )
     return (
-        terms.withColumn("difference", F.sum(F.col("sign") * amount).over(_within("check")))
-        .withColumn("book_fails", F.bool_or(fails).over(_within()))
-        .where("book_fails")
-        .withColumn("implied", amount - F.col("sign") * F.col("difference"))
-        .withColumn("suspicion", suspicion)
-        .withColumn("n_suspects", F.count("suspicion").over(_within("check")))
-        .withColumn("bid", F.when(fails & is_convincing & ~state.eqNullSafe("repaired"), bid))
-        .withColumn("bid", F.max("bid").over(_within(*_BALANCE)))
-        .withColumn("wins_check", F.col("bid") == F.max("bid").over(_within("check")))
-        .withColumn("repair", F.when(F.bool_and("wins_check").over(_within(*_BALANCE)), F.col("bid")))
-        .select(*terms.columns, "difference", "repair", (F.count("repair").over(_within()) > 0).alias("book_changes"))
+        terms.withColumn("implied", (amount - _signed(F.col("difference"))).cast(MONEY))
+        .withColumn("suspicion", F.when(is_open, suspicion))
+        .withColumn("n_checks", F.count("*").over(Window.partitionBy(*_BALANCE, "implied")).cast("int"))
+        .withColumn("bid", F.when(is_open & ((F.col("n_checks") > 1) | is_only_suspect), bid))
+        .withColumn("bid", F.max("bid").over(per_balance))
+        .withColumn("wins_check", F.col("bid") == F.max("bid").over(per_check))
+        .withColumn("repair", F.when(F.bool_and("wins_check").over(per_balance), F.col("bid")))
+        .select(*terms.columns, "repair")
     )
 
 
-def _within(*columns: str) -> WindowSpec:
-    """Every window starts with the book, so all of a pass runs on a single shuffle of summed balances."""
-    return Window.partitionBy(*_BOOK, *columns)
+def _signed(amount: Column) -> Column:
+    return F.when(F.col("adds"), amount).otherwise(-amount)
+
+
+def _by_year(terms: DataFrame) -> DataFrame:
+    """No check reaches beyond an operator's year, so this one shuffle serves all that follows it."""
+    return terms.repartition("entity_id", "year")

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterclose.operators.frames import append_all
+from quarterclose.concurrency import run_together
+from quarterclose.operators.joins import lookup
 from quarterclose.operators.ledger import FILING_KEY, LINE_COLUMNS, attributed_lines, clean_lines, is_attributed
 from quarterclose.sinks.keyed_table import KeyedTable
 from quarterclose.sinks.output import Output
 from quarterclose.sinks.progress import Progress
 from quarterclose.sources.tables import read_table, table_path
+from quarterclose.workspace import materialize
 
 LEDGER, REFILING = "ledger", "refiling"
 
@@ -33,7 +35,7 @@ def newest_filings(lines: DataFrame) -> DataFrame:
 
 def in_force(lines: DataFrame) -> DataFrame:
     """The rows of each quarter's newest filing. A join does this, as a window could not split a large filer."""
-    return lines.join(newest_filings(lines), [*FILING_KEY, *FILING_ORDER], "left_semi")
+    return lookup(lines, newest_filings(lines), [*FILING_KEY, *FILING_ORDER], "left_semi")
 
 
 def merged_ledger(output: Output) -> KeyedTable:
@@ -54,10 +56,11 @@ def store_ledger(table: KeyedTable, raw: DataFrame) -> None:
 
 def apply_refilings(table: KeyedTable, refilings: DataFrame) -> None:
     """Merge a batch of raw refiling rows. Batches may repeat, split a filing or come out of order."""
-    incoming = refiled_lines(refilings).withColumnRenamed("entry_id", "source_id")
+    incoming = attributed_lines(refilings).withColumns({"origin": F.lit(REFILING), "source_id": F.col("entry_id")})
+    incoming = materialize(incoming.select(*table.schema.names))
     merged_before = table.read().where(F.col("origin") == REFILING)
-    rivals = merged_before.join(incoming.select(*FILING_KEY).distinct(), FILING_KEY, "left_semi")
-    table.replace(in_force(append_all([rivals, incoming.withColumn("origin", F.lit(REFILING))]).distinct()))
+    rivals = lookup(merged_before, incoming.select(*FILING_KEY).distinct(), FILING_KEY, "left_semi")
+    table.replace(in_force(incoming.unionByName(rivals)).distinct())
 
 
 def merge_refilings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,11 +71,10 @@ def merge_refilings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     output = Output(spark, out_dir)
     table, progress = merged_ledger(output), Progress(output, table_path(data_dir, "ledger_lines"))
-    if not progress.is_done(table.base_name()):
+    if not progress.is_done(table.name):
         store_ledger(table, read_table(spark, data_dir, "ledger_lines"))
-        progress.mark_done(table.base_name())
+        progress.mark_done(table.name)
     refilings = read_table(spark, data_dir, "ledger_refilings")
     rejected = clean_lines(refilings).where(~is_attributed()).select(*refilings.columns)
-    output.table("rejected_refilings", rejected)
-    apply_refilings(table, refilings)
+    run_together(spark, lambda: apply_refilings(table, refilings), lambda: output.table("rejected_refilings", rejected))
     return table.read().drop("filed_at")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterclose.jobs.refilings.merge import FILING_ORDER, refiled_lines
 from quarterclose.jobs.statements.history import headline_results, with_year_and_quarter, year_to_date
+from quarterclose.operators.joins import lookup
 from quarterclose.operators.ledger import FILING_KEY
 from quarterclose.operators.measures import measure_sums
 from quarterclose.operators.ordering import first_per_group
@@ -31,10 +32,10 @@ def refresh_statement_incrementally(spark: SparkSession, data_dir: str, out_dir:
     output = Output(spark, out_dir)
     table = KeyedTable(output, "statement_history", HISTORY_SCHEMA, FILING_KEY)
     progress = Progress(output, table_path(data_dir, "ledger_lines"))
-    if not progress.is_done(table.base_name()):
+    if not progress.is_done(table.name):
         first_filings = headline_results(read_table(spark, data_dir, "ledger_lines"))
         table.load(_with_year_to_date(first_filings.withColumn("filing_id", F.lit(None).cast("bigint"))))
-        progress.mark_done(table.base_name())
+        progress.mark_done(table.name)
     output.summary("statement_refresh", **refresh(table, read_table(spark, data_dir, "ledger_refilings")))
     return table.read()
 
@@ -47,7 +48,7 @@ def refresh(table: KeyedTable, refilings: DataFrame) -> dict[str, int]:
         .agg(*measure_sums(HEADLINE_MEASURES), F.bool_or(F.col("account").isin(STATEMENT_ACCOUNTS)).alias("has_row"))
     )
     refiled = materialize(first_per_group(filings, FILING_KEY, [F.desc(name) for name in FILING_ORDER]))
-    before = table.read().join(refiled, "entity_id", "left_semi")
+    before = lookup(table.read(), refiled.select("entity_id"), ["entity_id"], "left_semi")
     untouched = before.join(refiled, FILING_KEY, "left_anti")
     after = _with_year_to_date(untouched.unionByName(refiled.where("has_row"), allowMissingColumns=True))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quarterclose.jobs.refilings.merge import FILING_ORDER, newest_filings, refiled_lines
 from quarterclose.operators.differences import changed_sums
 from quarterclose.operators.frames import append_all
-from quarterclose.operators.joins import broadcast_if_small
+from quarterclose.operators.joins import lookup
 from quarterclose.operators.ledger import FILING_KEY, attributed_lines
 from quarterclose.operators.measures import measure_sums
 from quarterclose.sources.tables import read_table
@@ -15,12 +15,16 @@ from quarterclose.workspace import materialize
 
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, account by account, what each operator's newest refiling changed against its first filing."""
-    refilings = read_table(spark, data_dir, "ledger_refilings")
-    newest = broadcast_if_small(materialize(newest_filings(attributed_lines(refilings))))
-    old = attributed_lines(read_table(spark, data_dir, "ledger_lines")).join(newest, FILING_KEY)
-    new = refiled_lines(refilings).join(newest, [*FILING_KEY, *FILING_ORDER])
-    both = append_all([old, new]).where(F.col("account") != "")
-    return changed_sums(both, [*FILING_KEY, "account", "filing_id"], "movement", F.col("entry_id").isNotNull())
+    refiled = materialize(refiled_lines(read_table(spark, data_dir, "ledger_refilings")))
+    versions = append_all([attributed_lines(read_table(spark, data_dir, "ledger_lines")), refiled])
+    newest = newest_filings(refiled).select(*FILING_KEY, F.struct(*FILING_ORDER).alias("newest"))
+    is_refiled = F.col("entry_id").isNotNull()
+    compared = (
+        lookup(versions, newest, FILING_KEY)
+        .where((F.col("account") != "") & (~is_refiled | (F.struct(*FILING_ORDER) == F.col("newest"))))
+        .withColumn("filing_id", F.col("newest.filing_id"))
+    )
+    return changed_sums(compared, [*FILING_KEY, "account", "filing_id"], "movement", is_new=is_refiled)
 
 
 def filing_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterclose.concurrency import run_together
 from quarterclose.functions.numbers import or_zero, whole_number
 from quarterclose.plans.headers import REGISTRY_PREFIXES
 from quarterclose.sinks.output import Output
@@ -26,13 +27,15 @@ def load_registry_files(spark: SparkSession, data_dir: str, out_dir: str | None
 def load_registry(files: DataFrame, output: Output, max_other_columns: int = MAX_OTHER_COLUMNS) -> DataFrame:
     """Every record of the readable files. Also writes the CSV copy and reports the files rejected."""
     decoded = materialize(decode_registry_files(files))
-    output.csv("registry_csv", _all_columns(decoded, max_other_columns))
-
     outcomes = of_kind(decoded, OUTCOME)
-    rejected = outcomes.where(F.col("error").isNotNull())
-    output.report("rejected_registry_files", rejected.select("file_id", "file_name", "error"))
+    rejected = outcomes.where(F.col("error").isNotNull()).select("file_id", "file_name", "error")
     figures = outcomes.agg(or_zero(F.sum("n_records")).alias("rows"), F.count("error").alias("rejected_files"))
-    output.summary("registry", **figures.first().asDict())
+    run_together(
+        output.spark,
+        lambda: output.csv("registry_csv", _all_columns(decoded, max_other_columns)),
+        lambda: output.report("rejected_registry_files", rejected),
+        lambda: output.summary("registry", **figures.first().asDict()),
+    )
 
     registration, trade_name, modality = (F.col("cells")[header.lower()] for header in STANDARD_HEADERS)
     return of_kind(decoded, RECORD).select(

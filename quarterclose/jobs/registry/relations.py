@@ -7,6 +7,7 @@ from quarterclose.functions.numbers import or_zero
 from quarterclose.functions.text import DIGITS, keep_only, trimmed_or_null
 from quarterclose.jobs.registry.current import current_operators, valid_entries, with_entity_id
 from quarterclose.operators.components import component_roots, link_by_shared_key
+from quarterclose.operators.joins import lookup
 from quarterclose.operators.similarity import near_pairs
 from quarterclose.sources.tables import read_table
 from quarterclose.workspace import materialize
@@ -24,16 +25,12 @@ def linked_operator_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     company = F.when(F.length(digits) == COMPANY_NUMBER_DIGITS, F.concat(F.lit("company "), digits))
     name = F.concat(F.lit("name "), F.lower(trimmed_or_null(F.col("nome_fantasia"))))
     memberships = entries.select(F.col("entity_id").alias("node"), F.explode(F.array(company, name)).alias("key"))
-    roots = component_roots(link_by_shared_key(memberships.dropna().distinct())).toDF("entity_id", "group_id")
+    roots = component_roots(link_by_shared_key(memberships.dropna())).toDF("entity_id", "group_id")
     followers = roots.groupBy("group_id").agg(F.count("*").alias("n_followers"))
-    return (
-        entries.select("entity_id")
-        .distinct()
-        .join(roots, "entity_id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "entity_id"))
-        .join(followers, "group_id", "left")
-        .select("entity_id", "group_id", (or_zero(F.col("n_followers")) + 1).alias("group_size"))
-    )
+    operators = entries.select("entity_id").distinct().join(roots, "entity_id", "left")
+    operators = operators.withColumn("group_id", F.coalesce("group_id", "entity_id"))
+    grouped = lookup(operators, followers, ["group_id"], "left")
+    return grouped.select("entity_id", "group_id", (or_zero(F.col("n_followers")) + 1).alias("group_size"))
 
 
 def similar_trade_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterclose.functions.numbers import MONEY, money_sum
+from quarterclose.functions.numbers import MONEY
 from quarterclose.operators.ledger import FILING_KEY, attributed_lines
-from quarterclose.operators.measures import weighted_movement
+from quarterclose.operators.measures import weighted_sum
 from quarterclose.plans.formulas import Formulas, Measure, flatten
 from quarterclose.sinks.output import Output
 from quarterclose.sources.tables import read_table
@@ -46,7 +46,7 @@ def evaluate(lines: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         F.struct(
             F.lit(name).alias("measure_name"),
             F.lit(measure.depth).alias("depth"),
-            money_sum(weighted_movement(measure.weights)).alias("amount"),
+            weighted_sum(measure.weights).alias("amount"),
         )
         for name, measure in measures.items()
     ]

@@ -8,13 +8,14 @@ neighbours in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterclose.operators.joins import fits_broadcast, lookup
 from quarterclose.workspace import materialize
 
 
 def link_by_shared_key(memberships: DataFrame) -> DataFrame:
     """Edges that connect the ``node`` rows of each ``key``: a star around the smallest, not all pairs."""
     hubs = memberships.groupBy("key").agg(F.min("node").alias("parent"))
-    return memberships.join(hubs, "key").where(F.col("node") != F.col("parent")).select("node", "parent")
+    return lookup(memberships, hubs, ["key"]).where(F.col("node") != F.col("parent")).select("node", "parent")
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -23,8 +24,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Each edge must lead from a ``node`` to a smaller ``parent``.
     """
     edges = materialize(edges.distinct())
+    is_small = fits_broadcast(edges)
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges, is_small), is_small))
     return edges
 
 
@@ -32,16 +34,17 @@ def _smallest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("parent").alias("smallest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, is_small: bool) -> DataFrame:
     """Hand each node's children over to its smallest parent."""
     above = _smallest_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(above, "parent", "left").select("node", F.coalesce("smallest", "parent").alias("parent"))
+    handed_over = lookup(edges, above, ["parent"], "left", is_small)
+    return handed_over.select("node", F.coalesce("smallest", "parent").alias("parent"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, is_small: bool) -> DataFrame:
     """Leave each node its smallest parent only, and hang its other parents on that one."""
     moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    rehung = edges.join(_smallest_parents(edges), "node")
+    rehung = lookup(edges, _smallest_parents(edges), ["node"], "inner", is_small)
     return rehung.select(moved.alias("node"), F.col("smallest").alias("parent")).distinct()
 
 

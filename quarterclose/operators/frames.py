@@ -1,6 +1,6 @@
 """Small helpers on the shape of a DataFrame."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,15 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns that are about to be filtered on.
+
+    The optimizer copies an ordinary column's expression into every filter and join key that mentions it.
+    It cannot do so with the output of a generator, here one that yields exactly one row.
+    """
+    return rows.select("*", F.stack(F.lit(1), *columns.values()).alias(*columns))
+
+
 def append_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name. Repeats stay, and a column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -1,40 +1,50 @@
-"""Joining large tables to lists of keys that grow with the data."""
+"""Joining facts, of which one key may hold a third, to a table that grows with the data."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+from quarterclose.session import setting
+from quarterclose.workspace import materialize
 
 _BYTES_PER_FIELD = 16
 
+# Bounds the broadcast list of hot keys. Any further key has under one part in this many rows, and joins whole.
+_MAX_HOT_KEYS = 10_000
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a join side, and mark it for broadcast only if it fits.
-
-    The planner overestimates filtered and aggregated sides, and adaptive execution corrects that only
-    once the large side has been shuffled. A side that does not fit is joined by shuffle, where
-    adaptive execution splits the partitions of hot keys.
-    """
-    size = F.lit(_BYTES_PER_FIELD * len(rows.columns))
-    for name, data_type in rows.dtypes:
-        if data_type in ("string", "binary"):
-            size += F.coalesce(F.octet_length(name), F.lit(0))
-    measured = rows.agg(F.sum(size)).first()[0] or 0
-    return F.broadcast(rows) if measured <= max_bytes else rows
 
+def lookup(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", is_small: bool | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join that never sends a hot key of ``facts`` to one task.
 
-def with_keys_in(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key is among ``keys``. Null is a key like any other."""
-    return _match(rows, keys, on, "left_semi")
+    The table is measured, unless the caller already knows whether it ``is_small``. If it fits, it is
+    broadcast and the facts stay where they are. Otherwise both are shuffled, with each hot key cut into
+    as many slices as its count calls for.
+    """
+    if fits_broadcast(table) if is_small is None else is_small:
+        return facts.join(F.broadcast(table), list(on), how)
 
+    n_slices = F.ceil(F.count("*") / setting(facts.sparkSession, "rowsPerSlice")).cast("int")
+    counted = facts.groupBy(*on).agg(n_slices.alias("_slices")).where(F.col("_slices") > 1)
+    hot_keys = F.broadcast(materialize(counted.orderBy(F.desc("_slices")).limit(_MAX_HOT_KEYS)))
+    slices = F.coalesce("_slices", F.lit(1))
+    # The partition number also parts identical rows, and unlike a random salt it is the same in a retry.
+    salted = facts.join(hot_keys, list(on), "left").withColumn("_slice", F.spark_partition_id() % slices)
+    copied = table.join(hot_keys, list(on), "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.drop("_slices").join(copied.drop("_slices"), [*on, "_slice"], how).drop("_slice")
 
-def without_keys_in(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key is not among ``keys``. Null is a key like any other."""
-    return _match(rows, keys, on, "left_anti")
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether rows are within the broadcast limit.
 
-def _match(rows: DataFrame, keys: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    listed = keys.select(*[F.col(name).alias(f"_key_{name}") for name in on])
-    return rows.join(listed, [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in on], how)
+    The planner's own estimate of a filtered or aggregated table is far too high, and adaptive execution
+    corrects it only once the other side has been shuffled.
+    """
+    sizes = [str(_BYTES_PER_FIELD * len(rows.columns))]
+    for name, data_type in rows.dtypes:
+        if data_type in ("string", "binary") or "<" in data_type:
+            sizes.append(f"coalesce(octet_length(string(`{name}`)), 0)")
+    [measured] = rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()
+    return measured <= setting(rows.sparkSession, "maxBroadcastBytes")

@@ -4,7 +4,7 @@
 landed ledger, from refilings or from unpacked archives.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -19,27 +19,23 @@ from quarterclose.functions.numbers import (
     whole_number,
 )
 from quarterclose.functions.periods import period_of_path
-from quarterclose.functions.text import trimmed
+from quarterclose.functions.text import in_list, trimmed
+from quarterclose.operators.frames import computed_once
 from quarterclose.plans.calendar import KEPT_PERIODS, archive_path, candidate_periods
 from quarterclose.plans.chart import BLOCKS, Block
 
 # An operator's ledger for one quarter.
 FILING_KEY = ["entity_id", "period"]
-LINE_COLUMNS = ["entity_id", "period", "account", "opening", "closing", "movement"]
+# Lines that agree in these columns are the same line, delivered again.
+LINE_IDENTITY = [*FILING_KEY, "account", "opening", "closing"]
+LINE_COLUMNS = [*LINE_IDENTITY, "movement"]
+# The raw column behind each balance.
+BALANCE_TEXTS = {"opening": "vl_saldo_inicial", "closing": "vl_saldo_final"}
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
     """Add the leniently read ``LINE_COLUMNS`` to raw lines. No line is dropped."""
-    typed = raw.withColumns(
-        {
-            "entity_id": operator_number(F.col("reg_ans")),
-            "period": period_of_path(F.col("archive_path")),
-            "account": account_code(F.col("cd_conta_contabil")),
-            "opening": lenient_amount(F.col("vl_saldo_inicial")),
-            "closing": lenient_amount(F.col("vl_saldo_final")),
-        }
-    )
-    return typed.withColumn("movement", (F.col("closing") - F.col("opening")).cast(MONEY))
+    return _with_amounts(raw.withColumns({**_filing_key(), **_account()}))
 
 
 def is_attributed() -> Column:
@@ -48,65 +44,81 @@ def is_attributed() -> Column:
 
 
 def attributed_lines(raw: DataFrame, accounts: Sequence[str] | None = None) -> DataFrame:
-    """Cleaned lines that have an operator and a period, optionally of some accounts only."""
-    lines = clean_lines(raw)
-    if accounts is not None:
-        lines = lines.where(F.col("account").isin(*accounts))
-    return lines.where(is_attributed())
+    """The :func:`clean_lines` that have an operator and a period, optionally of some accounts only.
+
+    Each step reads only the lines that the one before has left, with the costly amounts last.
+    """
+    if accounts is None:
+        coded = raw.withColumns(_account())
+    else:
+        coded = computed_once(raw, _account()).where(in_list("account", accounts))
+    return _with_amounts(computed_once(coded, _filing_key()).where(is_attributed()))
 
 
 def strict_lines(raw: DataFrame, accounts: Sequence[str]) -> DataFrame:
     """Lines of exactly these accounts whose operator and both balances are well-formed numbers."""
-    movement = strict_amount(F.col("vl_saldo_final")) - strict_amount(F.col("vl_saldo_inicial"))
-    typed = raw.withColumns(
-        {
-            "entity_id": whole_number(F.col("reg_ans")),
-            "period": period_of_path(F.col("archive_path")),
-            "account": trimmed(F.col("cd_conta_contabil")),
-            "movement": movement.cast(MONEY),
-        }
-    )
-    return typed.where(F.col("account").isin(*accounts)).dropna(subset=["entity_id", "movement"])
+    wanted = raw.withColumn("account", trimmed(F.col("cd_conta_contabil"))).where(in_list("account", accounts))
+    numbers = {"entity_id": whole_number(F.col("reg_ans")), "movement": strict_movement()}
+    readable = computed_once(wanted, numbers).dropna(subset=list(numbers))
+    return readable.withColumn("period", period_of_path(F.col("archive_path")))
+
+
+def strict_movement() -> Column:
+    """A raw line's movement if both balances are well-formed numbers, else null."""
+    return (strict_amount(F.col("vl_saldo_final")) - strict_amount(F.col("vl_saldo_inicial"))).cast(MONEY)
 
 
 def in_periods(periods: Iterable[str]) -> Column:
     """Test the raw ``archive_path``, which Parquet can use to skip the other quarters unread."""
-    return F.col("archive_path").isin([archive_path(period) for period in periods])
+    return F.expr(in_list("archive_path", map(archive_path, sorted(periods))))
 
 
-def block_of(account: Column, blocks: Sequence[Block] = BLOCKS) -> Column:
-    """The name of the block that lists an account; null if none does."""
-    pairs = [F.lit(text) for block in blocks for code in block.accounts for text in (code, block.name)]
-    return F.try_element_at(F.create_map(*pairs), account)
+def with_block(lines: DataFrame, blocks: Sequence[Block] = BLOCKS) -> DataFrame:
+    """Add the name of the ``block`` that lists each line's account; null if none does."""
+    cases = " ".join(f"WHEN {in_list('account', block.accounts)} THEN '{block.name}'" for block in blocks)
+    return lines.withColumn("block", F.expr(f"CASE {cases} END"))
 
 
-def kept_periods(raw: DataFrame, run_date: date, blocks: Sequence[Block] = BLOCKS) -> dict[str, list[str]]:
+def kept_periods(raw: DataFrame, run_date: date, blocks: Sequence[Block] = BLOCKS) -> dict[Block, list[str]]:
     """For each block, the newest candidate quarters in which it has any line, newest first.
 
-    This reads two low-cardinality columns and returns at most one row per block and candidate.
+    A quarter takes up one of a block's places even if none of its lines has a usable operator. This reads
+    two low-cardinality columns and fetches at most one row per block and candidate.
     """
     candidates = candidate_periods(run_date)
     spellings = raw.where(in_periods(candidates)).select("archive_path", "cd_conta_contabil").distinct()
-    block_periods = spellings.select(
-        block_of(account_code(F.col("cd_conta_contabil")), blocks), period_of_path(F.col("archive_path"))
-    )
-    filed = {tuple(row) for row in block_periods.distinct().collect()}
+    accounts = with_block(spellings.withColumn("account", account_code(F.col("cd_conta_contabil"))), blocks)
+    filed = {tuple(row) for row in accounts.select("block", "archive_path").distinct().collect()}
     return {
-        block.name: [period for period in candidates if (block.name, period) in filed][:KEPT_PERIODS]
+        block: [period for period in candidates if (block.name, archive_path(period)) in filed][:KEPT_PERIODS]
         for block in blocks
     }
 
 
-def block_movements(raw: DataFrame, run_date: date, blocks: Sequence[Block] = BLOCKS) -> DataFrame:
-    """Cleaned lines, with their ``block``, of the quarters that their block keeps.
+def is_kept(kept: Mapping[Block, Sequence[str]]) -> Column:
+    """Whether a cleaned line lies in one of the :func:`kept_periods` of its account's block."""
+    choices = [
+        f"{in_list('account', block.accounts)} AND {in_list('period', periods)}" for block, periods in kept.items()
+    ]
+    return F.expr(" OR ".join(choices))
 
-    A quarter takes up one of a block's places even if none of its lines has a usable operator.
-    """
+
+def block_movements(raw: DataFrame, run_date: date, blocks: Sequence[Block] = BLOCKS) -> DataFrame:
+    """The cleaned lines that a statement of this run date is made from, with their ``block``."""
     kept = kept_periods(raw, run_date, blocks)
-    wanted = [f"{name} {period}" for name, periods in kept.items() for period in periods]
-    return (
-        clean_lines(raw.where(in_periods(sorted(set().union(*kept.values())))))
-        .withColumn("block", block_of(F.col("account"), blocks))
-        .where(F.concat_ws(" ", "block", "period").isin(wanted))
-        .where(F.col("entity_id").isNotNull())
-    )
+    kept_by_any = raw.where(in_periods(set().union(*kept.values())))
+    lines = attributed_lines(kept_by_any, [account for block in blocks for account in block.accounts])
+    return with_block(lines.where(is_kept(kept)), blocks)
+
+
+def _filing_key() -> dict[str, Column]:
+    return {"entity_id": operator_number(F.col("reg_ans")), "period": period_of_path(F.col("archive_path"))}
+
+
+def _account() -> dict[str, Column]:
+    return {"account": account_code(F.col("cd_conta_contabil"))}
+
+
+def _with_amounts(raw: DataFrame) -> DataFrame:
+    typed = raw.withColumns({name: lenient_amount(F.col(text)) for name, text in BALANCE_TEXTS.items()})
+    return typed.withColumn("movement", (F.col("closing") - F.col("opening")).cast(MONEY))

@@ -3,7 +3,6 @@
 import operator
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarterclose.functions.numbers import MONEY, money_sum
+from quarterclose.functions.text import in_list
 from quarterclose.plans.chart import BLOCK_MEASURES, RESULT_FORMULAS, STATEMENT_MEASURES, weights_of
 from quarterclose.plans.formulas import Weights, flatten
 
@@ -21,28 +21,30 @@ def filing_schema(measures: Sequence[str]) -> StructType:
     return StructType.fromDDL(", ".join(columns))
 
 
-def weighted_movement(weights: Weights) -> Column:
-    """A line's contribution to a measure: its movement times its account's weight, else null."""
+def weighted_sum(weights: Weights) -> Column:
+    """Aggregate: the sum of ``movement`` times the weight of its ``account``; zero without such lines."""
     accounts_by_weight = defaultdict(list)
     for account, weight in weights.items():
         accounts_by_weight[weight].append(account)
-    account, movement = F.col("account"), F.col("movement")
-    return F.coalesce(
-        *[F.when(account.isin(codes), _times(movement, weight)) for weight, codes in accounts_by_weight.items()]
+    products = {1: "movement", -1: "-movement"}
+    cases = " ".join(
+        f"WHEN {in_list('account', accounts)} THEN {products.get(weight, f'movement * {weight}BD')}"
+        for weight, accounts in accounts_by_weight.items()
     )
+    return F.expr(f"CAST(coalesce(sum(CASE {cases} END), 0) AS {MONEY})")
 
 
 def measure_sums(measures: Sequence[str]) -> list[Column]:
-    """Aggregates over ``account`` and ``movement`` that give the named measures of the chart.
+    """Aggregates that give the named measures of the chart.
 
     One conditional sum each needs a single shuffle of pre-aggregated rows; a pivot would need two.
     """
-    return [money_sum(weighted_movement(weights)).alias(name) for name, weights in weights_of(measures).items()]
+    return [weighted_sum(weights).alias(name) for name, weights in weights_of(measures).items()]
 
 
 def combination(weights: Weights, columns: Mapping[str, Column]) -> Column:
     """The weighted sum of columns of the same row."""
-    return reduce(operator.add, [_times(columns[name], weight) for name, weight in weights.items()]).cast(MONEY)
+    return reduce(operator.add, [columns[name] * weight for name, weight in weights.items()]).cast(MONEY)
 
 
 def consolidate(block_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,9 +57,3 @@ def consolidate(block_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     columns = {name: F.col(name) for name in BLOCK_MEASURES}
     results = {name: combination(result.weights, columns) for name, result in flatten(RESULT_FORMULAS).items()}
     return totals.withColumns(results).select(*keys, *STATEMENT_MEASURES)
-
-
-def _times(amount: Column, weight: int) -> Column:
-    if weight == 1:
-        return amount
-    return -amount if weight == -1 else amount * F.lit(Decimal(weight))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterclose.operators.frames import append_all
+from quarterclose.operators.joins import fits_broadcast, lookup
 from quarterclose.workspace import materialize
 
 
@@ -17,7 +18,7 @@ def clip_repeatedly(values: DataFrame, group: str, value: str, deviations: float
     x, low, high = F.col(value), F.col("low"), F.col("high")
     reach = deviations * F.stddev_samp(x)
     unflagged = values.withColumns({"low": F.lit(float("-inf")), "high": F.lit(float("inf"))})
-    passes = []
+    passes, is_small = [], False
     while True:
         limits = unflagged.groupBy(group).agg(
             F.lit(len(passes) + 1).alias("round_no"),
@@ -31,12 +32,13 @@ def clip_repeatedly(values: DataFrame, group: str, value: str, deviations: float
         passes.append(materialize(limits.where(flags_any)))
         if passes[-1].isEmpty():
             break
-        unflagged = values.join(passes[-1], group).where(x.between(low, high))
+        is_small = is_small or fits_broadcast(passes[-1])
+        unflagged = lookup(values, passes[-1], [group], "inner", is_small).where(x.between(low, high))
     schedules = append_all(passes).groupBy(group).agg(
         F.sort_array(F.collect_list(F.struct("round_no", low, high))).alias("schedule"),
         F.max(low).alias("low"),
         F.min(high).alias("high"),
     )
     broken = F.filter("schedule", lambda limit: ~x.between(limit["low"], limit["high"]))
-    flagged = values.join(schedules, group).where(~x.between(low, high))
+    flagged = lookup(values, schedules, [group]).where(~x.between(low, high))
     return flagged.select(*values.columns, F.get(broken, 0)["round_no"].alias("round_no"))

@@ -67,7 +67,7 @@ def accounts_of(measures: Iterable[str]) -> list[str]:
     return sorted({account for weights in weights_of(measures).values() for account in weights})
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Block:
     """A part of the income statement that is extracted and stored on its own."""
 

@@ -9,12 +9,25 @@ import quarterclose
 
 # Applied where the cluster and the caller say nothing. No result depends on them.
 DEFAULT_SETTINGS = {
-    # One operator, workbook or file may hold a third of all rows; always split such join partitions.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ledger text compresses so well that a megabyte of it is already worth a task of its own.
+    "spark.sql.files.openCostInBytes": str(1024 * 1024),
     # Sketches per period and account number in the thousands and should not fall back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
+# The library's own limits, which a session can override as ``spark.quarterclose.<name>``.
+LIMITS = {
+    # A table up to this size is broadcast in a lookup.
+    "maxBroadcastBytes": 64 * 1024 * 1024,
+    # Beyond it, a key with more rows than this is cut into slices.
+    "rowsPerSlice": 2_000_000,
+}
+
+
+def setting(spark: SparkSession, name: str) -> int:
+    """The value of one of the ``LIMITS`` in a session."""
+    return int(spark.conf.get(f"spark.quarterclose.{name}", str(LIMITS[name])))
+
 
 def build_session(app_name: str = "quarterclose", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""

@@ -15,6 +15,9 @@ from quarterclose.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
+# Whatever the cluster's defaults, a table is replaced as a whole and marked with _SUCCESS once complete.
+_WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Output:
     """Writes named tables below one folder and hands back what a reader would find there.
@@ -41,8 +44,7 @@ class Output:
 
     def table(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table, with one sub-folder per value of the ``split_by`` columns."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*split_by).parquet(self.path(name))
+        rows.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*split_by).parquet(self.path(name))
         return self.read(rows.schema, name)
 
     def by_period(self, name: str, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

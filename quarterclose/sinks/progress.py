@@ -9,20 +9,23 @@ from quarterclose.sinks.output import Output
 class Progress:
     """Marks tables of an output folder as complete for the present state of an input.
 
-    A mark lies inside its table's folder, so rewriting the table clears it. It names a digest of the
+    A mark lies inside its table's folder, so rewriting the table clears it. It holds a digest of the
     input's file listing, so it stops counting once the input changes.
     """
 
     def __init__(self, output: Output, input_path: str):
         self.output = output
         listing = output.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(input_path)
-        digest = listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
-        self._mark = f"_MADE_FROM_{digest}"
+        [digest] = listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
+        self._source = f"{input_path} {digest}\n"
 
     def is_done(self, table_name: str) -> bool:
         """Whether the table was completed from the input as it is now."""
-        return files.exists(self.output.spark, self.output.path(f"{table_name}/{self._mark}"))
+        return files.read_text(self.output.spark, self._mark(table_name)) == self._source
 
     def mark_done(self, table_name: str) -> None:
         """Record that the table is complete."""
-        files.write_text(self.output.spark, self.output.path(f"{table_name}/{self._mark}"), "")
+        files.write_text(self.output.spark, self._mark(table_name), self._source)
+
+    def _mark(self, table_name: str) -> str:
+        return self.output.path(f"{table_name}/_MADE_FROM")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterclose.functions.periods import period_of_path
 from quarterclose.operators.frames import append_all
-from quarterclose.operators.joins import broadcast_if_small
+from quarterclose.operators.joins import lookup
 from quarterclose.operators.ledger import clean_lines
 from quarterclose.sinks.keyed_table import KeyedTable
 from quarterclose.sinks.output import Output
@@ -34,7 +34,7 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str, out_dir: str | Non
     def ingest(arrived: DataFrame, batch_id: int) -> None:
         stored = fetches.read(before=batch_id)
         winners = newest_fetches(append_all([arrived, stored])).join(stored, "archive_id", "left_anti")
-        current = spread(arrived).join(broadcast_if_small(winners.select("archive_id")), "archive_id", "left_semi")
+        current = lookup(spread(arrived), materialize(winners.select("archive_id")), ["archive_id"], "left_semi")
         # Outcomes pass through the same aggregation as the records, so each archive is unzipped once.
         sums = materialize(
             clean_lines(decode_archives(current))

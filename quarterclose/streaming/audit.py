@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterclose.jobs.operating.audit import FINDING_KEY, findings, stated_values
 from quarterclose.jobs.operating.rows import clean_rows
+from quarterclose.operators.joins import lookup
 from quarterclose.operators.ordering import top_per_group
 from quarterclose.sinks.keyed_table import KeyedTable
 from quarterclose.sinks.output import Output
@@ -25,7 +26,7 @@ def stream_consistency_audit(spark: SparkSession, data_dir: str, out_dir: str |
 
     def audit(changed_values: DataFrame, batch_id: int) -> None:
         changed = seen.replace(changed_values, version=batch_id)
-        known = seen.read().join(changed.select(*FINDING_KEY).distinct(), FINDING_KEY, "left_semi")
+        known = lookup(seen.read(), changed.select(*FINDING_KEY).distinct(), FINDING_KEY, "left_semi")
         second_values = top_per_group(known, FINDING_KEY, ["first_row_id"], 2, "rank").where(F.col("rank") == 2)
         conflicts = second_values.select(*FINDING_KEY, F.col("first_row_id").alias("conflict_row_id"))
         found.replace(findings(known).join(conflicts, FINDING_KEY), version=batch_id)

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterclose.functions.periods import last_day_of
-from quarterclose.jobs.quality.lines import LINE_IDENTITY
 from quarterclose.jobs.registry.current import with_operator_details
 from quarterclose.operators.frames import append_all
-from quarterclose.operators.ledger import FILING_KEY, attributed_lines, clean_lines
+from quarterclose.operators.ledger import FILING_KEY, LINE_IDENTITY, attributed_lines, clean_lines
 from quarterclose.operators.measures import measure_sums
 from quarterclose.plans.chart import HEADLINE_MEASURES, STATEMENT_ACCOUNTS, UNDERWRITING
 from quarterclose.sinks.keyed_table import KeyedTable

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterclose.jobs.refilings.merge import FILING_ORDER, in_force
+from quarterclose.operators.joins import lookup
 from quarterclose.operators.ledger import FILING_KEY, attributed_lines
 from quarterclose.sinks.keyed_table import KeyedTable
 from quarterclose.sinks.output import Output
@@ -31,7 +32,7 @@ def stream_refiling_upsert(spark: SparkSession, data_dir: str, out_dir: str | No
 
     def upsert(new_entries: DataFrame, batch_id: int) -> None:
         arrived = materialize(summed(new_entries.withColumn("n_lines", F.lit(1))))
-        stored = table.read(before=batch_id).join(arrived, FILING_KEY, "left_semi")
+        stored = lookup(table.read(before=batch_id), arrived.select(*FILING_KEY).distinct(), FILING_KEY, "left_semi")
         table.replace(summed(in_force(arrived.unionByName(stored))), version=batch_id)
 
     entries = attributed_lines(stream_table(spark, data_dir, "ledger_refilings"))

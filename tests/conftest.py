@@ -12,7 +12,9 @@ from tests.support.odd_tables import odd_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
+        # Thousands of tiny queries finish before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn256m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
@@ -46,7 +48,14 @@ def configure(spark):
 @pytest.fixture
 def like_a_cluster(configure):
     """Keep small data spread over many partitions and join it by shuffle, as large data would be."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.quarterclose.maxBroadcastBytes": "0",
+            "spark.quarterclose.rowsPerSlice": "10",
+        }
+    )
 
 
 @pytest.fixture(scope="session")

@@ -66,7 +66,8 @@ def opened_archives(data_dir, first_only=False):
                     {"member": name, "record_no": no, **{p.lower(): cells[found[0]] for p, found in columns.items()}}
                     for no, cells in enumerate(data, 1)
                 ]
-        archives.append({**newest, "period": path[5:11], "n_fetches": len(fetches), "members": members, "records": records})
+        found = {"period": path[5:11], "n_fetches": len(fetches), "members": members, "records": records}
+        archives.append({**newest, **found})
     return archives
 
 
@@ -142,7 +143,8 @@ class Sheet:
 
     def __init__(self, file):
         self.file_id, self.inbox = file["file_id"], file["inbox"]
-        rows = {no: {c: v for c, v in row.items() if v not in MISSING} for no, row in parse_workbook(file["content"])[1].items()}
+        _, cells = parse_workbook(file["content"])
+        rows = {no: {column: v for column, v in row.items() if v not in MISSING} for no, row in cells.items()}
         self.headers = {column: as_text(value) for column, value in rows.pop(1, {}).items()}
         self.rows = {no: row for no, row in sorted(rows.items()) if row}
 

@@ -21,7 +21,7 @@ def tuples_of(frame, *columns):
 
 def run_sql(data_dir, name):
     """The rows that the library's SQL of this name gives in DuckDB."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             connection.sql(f"CREATE VIEW {table.stem} AS FROM '{files}'")

@@ -8,7 +8,7 @@ from tests.support.builders import BLOCK_AMOUNTS, LEDGER_HEADER, MOVEMENT_HEADER
 
 WIDE_SPACE, SMILE, PRIVATE = chr(0x3000), chr(0x1F600), chr(0xE000)
 
-PERIODS = [f"{quarter}T{year}" for year in range(2021, 2028) for quarter in (1, 2, 3, 4) if (quarter, year) != (2, 2025)]
+PERIODS = [f"{q}T{year}" for year in range(2021, 2028) for q in (1, 2, 3, 4) if (q, year) != (2, 2025)]
 ACCOUNTS = """311 312 313 32 411 414 331 332 333 34 441 442 314 315 443 43 46 415 416 35 36 45 47
     6111 6112 6119 612 3 31 3117 3119 41 4 61 611 311 311 411 41""".split()
 ODD_PATHS = ["2024/1T2023.zip", "2024/5T2024.zip", "2024/1T2024.zip\n", "x/2024/1T2024.zip", "", "2024/1t2024.zip"]
@@ -97,7 +97,8 @@ def _refilings(rng):
 
 def _csv(rng, headers, records):
     def quoted(cell):
-        cell = rng.choice(["", "NA", "#N/A N/A"]) if cell is None else cell.encode("latin-1", "replace").decode("latin-1")
+        cell = rng.choice(["", "NA", "#N/A N/A"]) if cell is None else cell
+        cell = cell.encode("latin-1", "replace").decode("latin-1")
         return '"' + cell.replace('"', '""') + '"' if set(cell) & set(';"\r\n') or rng.random() < 0.2 else cell
 
     lines = [";".join(map(quoted, _mostly(rng, record, [record[:2], []], 0.08))) for record in records]
@@ -105,11 +106,11 @@ def _csv(rng, headers, records):
 
 
 def _archives(rng):
-    def member(headers=None, extra=()):
+    def member(headers=None, extra=""):
         order = rng.sample(range(5), 5)
         headers = headers or ["Reg_Ans_x", "cd_conta_contabil", "VL_SALDO_INICIAL ", "VL_SALDO_FINAL", "Descrição"]
         records = [[*_cells(rng).values(), 'a;"b"\nc'] for _ in range(rng.choice([0, 25, 25]))]
-        return _csv(rng, [headers[i] for i in order], [[record[i] for i in order] for record in records]) + "".join(extra)
+        return _csv(rng, [headers[i] for i in order], [[record[i] for i in order] for record in records]) + extra
 
     def content():
         lacking = member([" REG_ANS", *LEDGER_HEADER.split(";")[1:], "vl_saldo_final_2"])
@@ -194,7 +195,8 @@ def _folder_files(rng):
     ]
     files = [("no blocks", "notes.txt"), ("no blocks", f"~${BLOCK_PREFIXES[0]}_01_02_2025.xlsx")]
     for folder in ["a/1", "a/2", "", "b", "c", "d", "e", "f"]:
-        files += [(folder, prefix + end) for prefix in BLOCK_PREFIXES for end in rng.choices(endings, k=rng.randint(1, 4))]
+        for prefix in BLOCK_PREFIXES:
+            files += [(folder, prefix + ending) for ending in rng.choices(endings, k=rng.randint(1, 4))]
     return [{"folder": folder, "file_name": name, "modified_at": datetime(2026, 1, 1)} for folder, name in files]
 
 
@@ -250,7 +252,8 @@ def _workbooks(rng):
         header = _mostly(rng, MOVEMENT_HEADER, [MOVEMENT_HEADER[:4] + ["Diferença"]])
         return [[*header, "Trimestre"], *[[*row, None, None, None, None][:6] + ["ignored"] for row in rows]]
 
-    files = [("members", workbook(members())) for _ in range(30)] + [("movements", workbook(movements())) for _ in range(16)]
+    files = [("members", workbook(members())) for _ in range(30)]
+    files += [("movements", workbook(movements())) for _ in range(16)]
     broken = [None, b"", files[0][1][:-40], zipped({"notes.txt": "x"})]
     files += [(inbox, content) for inbox in ("members", "movements") for content in broken]
     files += [("other", workbook([])), ("other", workbook([[], [None] * 27 + ["far right"]])), files[0]]

@@ -154,7 +154,8 @@ def test_failures_and_skipped_members_are_listed_and_a_rerun_doubles_nothing(spa
     records = unpack_ledger_archives(spark, data_dir, out_dir)
     assert tuples_of(records, "vl_saldo_inicial", "vl_saldo_final") == [('a;"ç"\r\n', None)]
     assert folders_in(f"{out_dir}/unpacked/kind=record") == ["period=1T2024"]
-    problems = {(row["problem"], row["archive_id"], row["member"]) for row in stored_rows(f"{out_dir}/reports/unpack_problems")}
+    report = stored_rows(f"{out_dir}/reports/unpack_problems")
+    problems = {(row["problem"], row["archive_id"], row["member"]) for row in report}
     assert problems == {("skipped_member", 1, "b.csv"), ("failed_archive", 2, None)}
 
 

@@ -6,7 +6,6 @@ from quarterclose.jobs.ledger.sampling import monetary_unit_sample
 from quarterclose.jobs.ledger.totals import approx_active_operators, approx_ledger_profile
 from quarterclose.jobs.market.peers import loss_ratio_outliers
 from quarterclose.jobs.members.sheet import approx_member_quartiles
-from quarterclose.operators.ledger import attributed_lines
 from quarterclose.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.builders import line, write_tables
@@ -80,13 +79,14 @@ def test_member_quartiles(spark, data_dir):
 
 
 def test_the_audit_sample_does_not_depend_on_the_length_of_stretches(spark, data_dir):
-    sample = monetary_unit_sample(attributed_lines(read_table(spark, data_dir, "ledger_lines")), stretch_bits=3)
+    sample = monetary_unit_sample(read_table(spark, data_dir, "ledger_lines"), stretch_bits=3)
     assert_same_rows(sample, run_sql(data_dir, "ledger_audit_sample"))
 
 
 def test_loss_ratio_outliers(spark, data_dir):
     columns = ["entity_id", "period", "modality", "loss_ratio"]
-    ratios = [{name: row[name] for name in columns} for row in run_sql(data_dir, "market_results") if row["premiums"] > 0]
+    results = run_sql(data_dir, "market_results")
+    ratios = [{name: row[name] for name in columns} for row in results if row["premiums"] > 0]
     expected = [
         {**peers[index], "round_no": number}
         for peers in brute_force.grouped(ratios, "modality").values()

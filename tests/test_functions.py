@@ -36,7 +36,7 @@ CASES = {
         "-9223372036854775808": -(2**63), "9223372036854775808": None, "7,0": None,
     },
     text.trimmed_or_null: {" Alfa\t": "Alfa", "\xa0a b" + chr(0x2003): "a b", "  ": None, None: None},
-    text.sheet_name: {"1T/2024:[a]": "1T_2024__a_", "a\\?*": "a___", "0123456789" * 4: "0123456789" * 3 + "0", "": "NAN"},
+    text.sheet_name: {"1T/2024:[a]": "1T_2024__a_", "a\\?*": "a___", "x" * 40: "x" * 31, "": "NAN", None: "NAN"},
     periods.period_of_path: {
         "2024/1T2024.zip": "1T2024", "2024/1T2023.zip": None, "2024/5T2024.zip": None, "2024/1T2024.zip\n": None,
     },

@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from collections import defaultdict
 from pathlib import Path
 from statistics import fmean, median
 
@@ -20,10 +21,12 @@ from tests.support.compare import rows_of, run_sql, stored_rows, tuples_of
 
 def split_history(data_dir):
     """The rows before the newest quarter, and each row of it paired with the operator's row just before."""
-    history = {(row["entity_id"], row["year"] * 4 + row["quarter"]): row for row in run_sql(data_dir, "statement_history")}
-    newest = max(index for _, index in history)
-    pairs = [(history[key[0], newest - 1], row) for key, row in history.items() if key[1] == newest and (key[0], newest - 1) in history]
-    return [row for (_, index), row in history.items() if index < newest], sorted(pairs, key=lambda p: p[0]["entity_id"])
+    quarters = defaultdict(dict)
+    for row in run_sql(data_dir, "statement_history"):
+        quarters[row["year"] * 4 + row["quarter"]][row["entity_id"]] = row
+    before, newest = quarters[max(quarters) - 1], quarters.pop(max(quarters))
+    earlier = [row for rows in quarters.values() for row in rows.values()]
+    return earlier, [(before[operator], newest[operator]) for operator in sorted(before.keys() & newest.keys())]
 
 
 def summary(out_dir, name):
@@ -40,7 +43,7 @@ def test_claims_forecast(spark, data_dir, out_dir):
     ]
     assert all(0 <= row[4] < math.inf for row in forecasts)
     if len(forecasts) >= 50:
-        model, baseline = (median(abs(float(row[column]) / float(row[3]) - 1) for row in forecasts) for column in (4, 2))
+        model, baseline = (median(abs(float(row[at]) / float(row[3]) - 1) for row in forecasts) for at in (4, 2))
         assert model <= 0.9 * baseline
         assert summary(out_dir, "forecast_claims")["model_median_error"] == pytest.approx(model, rel=0.1)
 
@@ -54,7 +57,8 @@ def test_loss_warning(spark, data_dir, out_dir):
     assert all(0 <= row[4] <= 1 for row in warnings)
     if len(warnings) >= 50:
         base_rate = fmean(row["net_result"] < 0 for row in earlier)
-        model, baseline = fmean((row[4] - row[3]) ** 2 for row in warnings), fmean((base_rate - row[3]) ** 2 for row in warnings)
+        model = fmean((probability - loss) ** 2 for *_, loss, probability in warnings)
+        baseline = fmean((base_rate - loss) ** 2 for *_, loss, _ in warnings)
         assert model <= 0.85 * baseline
         assert summary(out_dir, "predict_net_loss")["baseline_brier_score"] == pytest.approx(baseline)
 
@@ -96,8 +100,9 @@ def test_member_cost_beats_the_median_on_held_out_rows(spark, sample_dir):
 def test_peer_groups(spark, data_dir, out_dir):
     rows = tuples_of(operator_peer_groups(spark, data_dir, out_dir), "*")
     expected = {}
-    for (operator,), history in sorted(brute_force.grouped(run_sql(data_dir, "statement_history"), "entity_id").items()):
-        premiums, claims, result = (sum(row[name] for row in history) for name in ("premiums", "claims", "operating_result"))
+    history, measures = run_sql(data_dir, "statement_history"), ("premiums", "claims", "operating_result")
+    for (operator,), own in sorted(brute_force.grouped(history, "entity_id").items()):
+        premiums, claims, result = (sum(row[name] for row in own) for name in measures)
         if premiums > 0:
             expected[operator] = np.clip([float(claims / premiums), float(result / premiums)], [0, -1], [2, 1])
     points, groups = np.array([row[1:3] for row in rows]), np.array([row[3] for row in rows])
@@ -136,7 +141,8 @@ def test_planted_oddities_rank_first_whatever_the_size(spark, tmp_path):
         modality = "Dental" if operator % 2 else "Médica"
         mix = {1: usual["Médica"], 2: {**usual["Médica"], "47": 60}}.get(operator, usual[modality])
         size = 10 ** rng.randint(1, 7)
-        lines += [line(str(operator), "1T2024", code, str(int(size * part * rng.uniform(0.9, 1.1)))) for code, part in mix.items()]
+        for account, part in mix.items():
+            lines.append(line(str(operator), "1T2024", account, str(int(size * part * rng.uniform(0.9, 1.1)))))
         registry.append({"registro_operadora": str(operator), "modalidade": modality})
     scores = unusual_filing_scores(spark, write_tables(tmp_path, ledger_lines=lines, operator_registry=registry))
     first = dict(tuples_of(scores.where("review_rank <= 2"), "entity_id", "top_account"))

@@ -20,7 +20,8 @@ CELLS = {"opening": "vl_saldo_inicial", "closing": "vl_saldo_final"}
 def test_every_line_is_quarantined_or_accepted(spark, odd_dir, out_dir):
     faulty = rows_of(quarantine_ledger_lines(spark, odd_dir, out_dir))
     accepted = stored_rows(f"{out_dir}/screened_lines/verdict=accepted")
-    assert sorted(row["line_id"] for row in faulty + accepted) == [r["line_id"] for r in table_rows(odd_dir, "ledger_lines")]
+    landed = table_rows(odd_dir, "ledger_lines")
+    assert sorted(row["line_id"] for row in faulty + accepted) == [row["line_id"] for row in landed]
     reasons = Counter(reason for row in faulty for reason in row["reasons"])
     assert json.loads(Path(out_dir, "reports/quarantine.json").read_text()) == {"lines": len(faulty), **reasons}
 
@@ -59,7 +60,8 @@ def test_planted_damage_is_undone_and_nothing_else_is_touched(spark, like_a_clus
     lines = [*sound_ledger.values(), sound_ledger[7, 1, "411"]]
 
     repairs = propose_balance_repairs(spark, write_tables(tmp_path, ledger_lines=lines), out_dir)
-    assert tuples_of(repairs, "entity_id", "period", "account", "balance", "proposed_amount", "reason") == sorted(expected)
+    proposed = tuples_of(repairs, "entity_id", "period", "account", "balance", "proposed_amount", "reason")
+    assert proposed == sorted(expected)
     assert stored_rows(f"{out_dir}/reports/unresolved_balance_checks") == []
 
 
@@ -67,7 +69,7 @@ def test_blame_that_cannot_be_placed_is_reported(spark, sound_ledger, tmp_path,
     sound_ledger[1, 4, "411"]["vl_saldo_final"] += "7"
     assert propose_balance_repairs(spark, write_tables(tmp_path, ledger_lines=sound_ledger.values()), out_dir).isEmpty()
     [check] = stored_rows(f"{out_dir}/reports/unresolved_balance_checks")
-    assert (check["entity_id"], check["quarter"], check["account"], check["kind"]) == (1, 4, "41", "closing_total")
+    assert list(check.values())[:4] == [1, "4T2024", "41", "closing_total"]
 
 
 def test_each_balance_gets_at_most_one_real_change(spark, data_dir):

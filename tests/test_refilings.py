@@ -38,7 +38,7 @@ def test_a_stopped_update_can_be_run_again_and_again(spark, odd_dir, out_dir, jo
 
 
 def test_unattributed_refilings_are_set_aside(spark, tmp_path, out_dir):
-    refilings = [refiled("1", "1T2024", "311", "1"), refiled("?", "1T2024", "311", "1"), refiled("1", "5T2024", "311", "1")]
+    refilings = [refiled(*key, "311", "1") for key in [("1", "1T2024"), ("?", "1T2024"), ("1", "5T2024")]]
     merge_refilings(spark, write_tables(tmp_path, ledger_lines=[], ledger_refilings=refilings), out_dir)
     assert sorted(row["entry_id"] for row in stored_rows(f"{out_dir}/rejected_refilings")) == [2, 3]
 

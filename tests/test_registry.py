@@ -6,7 +6,11 @@ from itertools import combinations
 from pathlib import Path
 
 from quarterclose.jobs.registry.current import upsert_registry
-from quarterclose.jobs.registry.enrichment import enrich_archive_movements, enriched_movements, export_movement_workbooks
+from quarterclose.jobs.registry.enrichment import (
+    enrich_archive_movements,
+    enriched_movements,
+    export_movement_workbooks,
+)
 from quarterclose.jobs.registry.loading import OVERFLOW_HEADER, load_registry, load_registry_files
 from quarterclose.jobs.registry.relations import similar_trade_names
 from quarterclose.sinks.output import Output
@@ -95,18 +99,18 @@ def test_no_snapshot_is_written_when_nobody_is_listed(spark, tmp_path, out_dir):
 
 
 def test_movement_workbooks_hold_the_enriched_movements(spark, data_dir):
-    movements = sorted(run_sql(data_dir, "enriched_movements"), key=lambda row: (row["line_id"], row["registry_row_id"]))
-    expected = {
-        period: [MOVEMENT_HEADER, *[[float(r["entity_id"]), *list(r.values())[3:7], float(r["movement"])] for r in rows]]
-        for (period,), rows in brute_force.grouped(movements, "period").items()
-    }
+    expected = {}
+    for row in sorted(tuple(row.values()) for row in run_sql(data_dir, "enriched_movements")):
+        _, _, operator, name, modality, period, account, amount = row
+        sheet = expected.setdefault(period, [MOVEMENT_HEADER])
+        sheet.append([float(operator), name, modality, period, account, float(amount)])
     exported = rows_of(export_movement_workbooks(spark, data_dir))
     assert dict(brute_force.sheet_as_lists(row["content"]) for row in exported) == expected
 
 
 def test_all_similar_names_are_found(spark, data_dir):
-    operators = run_sql(data_dir, "current_registry")
-    names = sorted((row["entity_id"], row["trade_name"].lower()) for row in operators if len(row["trade_name"] or "") > 7)
+    operators = [row for row in run_sql(data_dir, "current_registry") if len(row["trade_name"] or "") >= 8]
+    names = sorted((row["entity_id"], row["trade_name"].lower()) for row in operators)
     expected = [
         (a, b, name_a, name_b, distance)
         for (a, name_a), (b, name_b) in combinations(names, 2)

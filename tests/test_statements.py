@@ -51,7 +51,7 @@ def test_a_statement_worked_out_by_hand(spark, tmp_path, out_dir):
 
 
 def test_each_block_keeps_its_own_twelve_quarters(spark, tmp_path):
-    quarters = [f"{quarter}T{year}" for year in range(2021, 2026) for quarter in (1, 2, 3, 4) if (quarter, year) != (2, 2024)]
+    quarters = [f"{q}T{year}" for year in range(2021, 2026) for q in (1, 2, 3, 4) if (q, year) != (2, 2024)]
     lines = [line("1", period, "311", "1") for period in quarters]
     lines += [line("no id", "1T2026", "311", "1"), line("1", "1T2022", "612", "1"), line("1", "4T2021", "612", "1")]
     kept = tuples_of(ledger_movements(spark, write_tables(tmp_path, ledger_lines=lines)), "block", "period")
@@ -65,7 +65,8 @@ def test_an_empty_statement_writes_nothing(spark, tmp_path, out_dir):
 
 
 def test_published_outputs_are_sorted_and_headed(spark, like_a_cluster, sample_dir, out_dir):
-    positions = tuples_of(publish_statement_by_period(spark, sample_dir, out_dir), "period", "row_position", "entity_id")
+    published = publish_statement_by_period(spark, sample_dir, out_dir)
+    positions = tuples_of(published, "period", "row_position", "entity_id")
     found = []
     for folder in folders_in(f"{out_dir}/published_statement"):
         rows = stored_rows(f"{out_dir}/published_statement/{folder}")
@@ -80,7 +81,8 @@ def test_a_rerun_leaves_no_output_of_a_period_that_is_gone(spark, configure, tmp
         data_dir = write_tables(tmp_path / period, ledger_lines=[line("1", period, "311", "1")])
         assert publish_statement_by_period(spark, data_dir, out_dir).count() == 1
         assert clean_ledger_lines(spark, data_dir, out_dir).count() == 1
-    assert folders_in(f"{out_dir}/published_statement") == folders_in(f"{out_dir}/clean_ledger_lines") == ["period=2T2024"]
+    assert folders_in(f"{out_dir}/published_statement") == ["period=2T2024"]
+    assert folders_in(f"{out_dir}/clean_ledger_lines") == ["period=2T2024"]
 
 
 def test_the_newest_snapshot_is_chosen_by_date_not_by_order_of_writing(spark, tmp_path, out_dir):

@@ -139,7 +139,8 @@ def test_operating_result(spark, data_dir, tmp_path):
     ]
     landed = write_tables(tmp_path, movement_rows=rows, ledger_lines=[], operator_registry=[], block_rows=[])
     expected = [
-        {"file_id": int(row["workbook"]), **dict(list(row.items())[1:-1])} for row in run_sql(landed, "operating_result")
+        {"file_id": int(row["workbook"]), **dict(list(row.items())[1:-1])}
+        for row in run_sql(landed, "operating_result")
     ]
     assert expected
     assert_same_rows(operating_result_from_workbooks(spark, data_dir), expected)
