@@ -53,10 +53,10 @@ from quarterclose.jobs.registry.enrichment import (
 from quarterclose.jobs.registry.loading import load_registry_files
 from quarterclose.jobs.registry.relations import linked_operator_groups, similar_trade_names
 from quarterclose.jobs.statements.custom import evaluate_statement_formulas
+from quarterclose.jobs.statements.export import export_block_workbooks, export_statement_workbooks
 from quarterclose.jobs.statements.history import account_matrix, operating_result_reconciliation, statement_history
 from quarterclose.jobs.statements.income import (
     backfill_statement_snapshots,
-    export_statement_workbooks,
     income_statement,
     publish_statement_by_period,
 )
@@ -141,12 +141,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         linked_operator_groups,
         similar_trade_names,
         evaluate_statement_formulas,
+        export_statement_workbooks,
+        export_block_workbooks,
         statement_history,
         operating_result_reconciliation,
         account_matrix,
         income_statement,
         publish_statement_by_period,
-        export_statement_workbooks,
         backfill_statement_snapshots,
         read_workbook_cells,
         check_workbook_columns,

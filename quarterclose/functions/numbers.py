@@ -85,6 +85,11 @@ def ratio(amount: Column, base: Column) -> Column:
     return F.when(base > 0, (amount * 100).cast("double") / (base * 100).cast("double"))
 
 
+def quotient(dividend: Column, divisor: Column) -> Column:
+    """Exact integer division, of whole numbers or of decimals."""
+    return F.call_function("div", dividend, divisor)
+
+
 def clamp(number: Column, low: Column | float, high: Column | float) -> Column:
     """Limit a number to a range; null stays null."""
     return F.when(number < low, low).when(number > high, high).otherwise(number)

@@ -13,7 +13,7 @@ from quarterclose.jobs.archives.extract import block_snapshots
 from quarterclose.jobs.archives.landing import Intake
 from quarterclose.operators.frames import append_all
 from quarterclose.operators.ledger import FILING_KEY, block_movements
-from quarterclose.operators.measures import consolidate, filing_schema, measure_sums
+from quarterclose.operators.measures import block_sums, consolidate, filing_schema, rows_of_block
 from quarterclose.plans.calendar import DEFAULT_RUN_DATE
 from quarterclose.plans.chart import BLOCKS, STATEMENT_ACCOUNTS, UNDERWRITING, Block
 from quarterclose.sinks.output import Output, row_counts
@@ -64,12 +64,11 @@ def store_blocks(
     movements: DataFrame, blocks: Sequence[Block], output: Output, progress: Progress, run_date: date
 ) -> None:
     """Write each block's snapshot. An empty one is written too, so that no older snapshot stands in for it."""
-    typed = materialize(movements.select("block", *FILING_KEY, "account", "movement"))
+    sums = materialize(block_sums(movements, blocks))
 
     def store(block: Block) -> None:
         snapshots = block_snapshots(output, block)
-        own = typed.where(F.col("block") == block.name)
-        snapshots.write(own.groupBy(*FILING_KEY).agg(*measure_sums(block.measures)), run_date)
+        snapshots.write(rows_of_block(sums, block), run_date)
         progress.mark_done(snapshots.table_name(run_date))
 
     run_together(output.spark, *[partial(store, block) for block in blocks])

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterclose.functions.numbers import MONEY
+from quarterclose.functions.numbers import MONEY, quotient
 from quarterclose.operators.joins import lookup
 from quarterclose.operators.ledger import attributed_lines
 from quarterclose.operators.ordering import with_running_total
@@ -51,7 +51,7 @@ def _hits(points: int) -> Column:
     total = F.col("group_total")
 
     def points_up_to(amount: Column) -> Column:
-        return F.call_function("div", amount * (2 * points) + total, total * 2)
+        return quotient(amount * (2 * points) + total, total * 2)
 
     end = F.col("running_total")
     return F.when(total > 0, points_up_to(end) - points_up_to(end - F.col("weight")))

@@ -1,13 +1,17 @@
 """Peer groups by cost structure."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterclose.functions.numbers import clamp, ratio
+from quarterclose.concurrency import run_together
+from quarterclose.functions.numbers import clamp, quotient, ratio
 from quarterclose.operators.ledger import attributed_lines
 from quarterclose.operators.measures import measure_sums
+from quarterclose.operators.ordering import with_positions
 from quarterclose.plans.chart import accounts_of
 from quarterclose.sinks.output import Output
 from quarterclose.sources.tables import read_table
@@ -18,7 +22,9 @@ FEATURES = ["loss_ratio", "operating_margin"]
 
 _SEED = 1
 _MAX_ITERATIONS = 100
-_TOLERANCE = 5e-4
+_TOLERANCE = 1e-6
+
+Centres = list[Sequence[float]]
 
 
 def operator_peer_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,12 +52,47 @@ def operator_peer_groups(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def learn_groups(operators: DataFrame) -> Column:
-    """The number of the learned centre that is nearest to a row's ``FEATURES``."""
-    differs = [F.min(name) < F.max(name) for name in FEATURES]
-    if not any(operators.agg(*differs).first()):
+    """The number of the learned centre that is nearest to a row's ``FEATURES``.
+
+    From its random start, k-means can end up worse than equally sized bands of loss ratio. In that case
+    it starts again from those bands, which every further step can only improve on.
+    """
+    n_operators, *varies = operators.agg(F.count("*"), *[F.min(name) < F.max(name) for name in FEATURES]).first()
+    if not any(varies):
         return F.lit(1)
+    (centres, scatter), (band_centres, band_scatter) = run_together(
+        operators.sparkSession, lambda: _k_means(operators), lambda: _equal_bands(operators, n_operators)
+    )
+    return _nearest(centres if scatter <= band_scatter else _settle(operators, band_centres))
+
+
+def _k_means(operators: DataFrame) -> tuple[Centres, float]:
     points = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(operators)
     model = KMeans(k=PEER_GROUPS, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(points)
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    return sorted(centre.tolist() for centre in model.clusterCenters()), model.summary.trainingCost
+
+
+def _equal_bands(operators: DataFrame, n_operators: int) -> tuple[Centres, float]:
+    ranked = with_positions(operators, [], ["loss_ratio", "entity_id"], "position")
+    return _fit_of(ranked, quotient((F.col("position") - 1) * PEER_GROUPS, F.lit(n_operators)))
+
+
+def _settle(operators: DataFrame, centres: Centres) -> Centres:
+    """Move each centre to the mean of the rows nearest to it, until none moves. MLlib takes no given start."""
+    for _ in range(_MAX_ITERATIONS):
+        previous, (centres, _) = centres, _fit_of(operators, _nearest(centres))
+        if centres == previous:
+            break
+    return centres
+
+
+def _fit_of(operators: DataFrame, group: Column) -> tuple[Centres, float]:
+    """The means of up to five groups, and the summed squared distance of all rows to their own group's."""
+    scatter = F.count("*") * sum(map(F.var_pop, FEATURES))
+    groups = operators.groupBy(group).agg(F.array(*map(F.avg, FEATURES)), scatter).collect()
+    return sorted(mean for _, mean, _ in groups), sum(scatter for *_, scatter in groups)
+
+
+def _nearest(centres: Centres) -> Column:
     distances = F.array(*[F.hypot(*[F.col(name) - at for name, at in zip(FEATURES, centre)]) for centre in centres])
     return F.array_position(distances, F.array_min(distances)).cast("int")

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from quarterclose.functions.numbers import MONEY, money_sum
 from quarterclose.functions.text import in_list
-from quarterclose.plans.chart import BLOCK_MEASURES, RESULT_FORMULAS, STATEMENT_MEASURES, weights_of
+from quarterclose.operators.ledger import FILING_KEY
+from quarterclose.plans.chart import BLOCK_MEASURES, RESULT_FORMULAS, STATEMENT_MEASURES, Block, weights_of
 from quarterclose.plans.formulas import Weights, flatten
 
 
@@ -42,6 +43,18 @@ def measure_sums(measures: Sequence[str]) -> list[Column]:
     return [weighted_sum(weights).alias(name) for name, weights in weights_of(measures).items()]
 
 
+def block_sums(movements: DataFrame, blocks: Sequence[Block]) -> DataFrame:
+    """Several blocks from one aggregation, side by side; :func:`rows_of_block` takes them apart."""
+    has_lines = [F.bool_or(F.col("block") == block.name).alias(f"has_{block.name}") for block in blocks]
+    measures = [measure for block in blocks for measure in block.measures]
+    return movements.groupBy(*FILING_KEY).agg(*has_lines, *measure_sums(measures))
+
+
+def rows_of_block(sums: DataFrame, block: Block) -> DataFrame:
+    """One block's measures, for the filings that have a line in it."""
+    return sums.where(f"has_{block.name}").select(*FILING_KEY, *block.measures)
+
+
 def combination(weights: Weights, columns: Mapping[str, Column]) -> Column:
     """The weighted sum of columns of the same row."""
     return reduce(operator.add, [columns[name] * weight for name, weight in weights.items()]).cast(MONEY)

@@ -32,7 +32,7 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Colum
 def with_positions(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Number each group's rows from 1 in the given order, which should have no ties."""
+    """Number each group's rows from 1 in an order without ties. With no ``group`` columns, all rows are one."""
     return with_stored_positions(materialize(rows.orderBy(*group, *order)), group, name)
 
 
@@ -84,7 +84,7 @@ def _locate(table: DataFrame, group: Sequence[str]) -> DataFrame:
     # Structs are equal even where their fields are null, so a null group joins like any other.
     return table.select(
         "*",
-        F.struct(*group).alias("_group"),
+        (F.struct(*group) if group else F.lit(0)).alias("_group"),
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )

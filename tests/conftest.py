@@ -6,6 +6,7 @@ import pytest
 from quarterclose.session import build_session
 from tests.support.builders import SCHEMAS, write_tables
 from tests.support.odd_tables import odd_tables
+from tests.support.settings import CLUSTER_LIKE
 
 
 @pytest.fixture(scope="session")
@@ -13,8 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "2g",
-        # Thousands of tiny queries finish before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn256m",
+        # Many tests run the same job, and need not compile it again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
@@ -47,15 +48,8 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Keep small data spread over many partitions and join it by shuffle, as large data would be."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.quarterclose.maxBroadcastBytes": "0",
-            "spark.quarterclose.rowsPerSlice": "10",
-        }
-    )
+    """Run one test with the ``CLUSTER_LIKE`` settings."""
+    configure(CLUSTER_LIKE)
 
 
 @pytest.fixture(scope="session")

@@ -97,7 +97,16 @@ def test_member_cost_beats_the_median_on_held_out_rows(spark, sample_dir):
     assert model <= 0.85 * fmean(abs(row["custo_anual"] - usual) for row in roles[("test",)])
 
 
-def test_peer_groups(spark, data_dir, out_dir):
+@pytest.fixture
+def evenly_spaced_dir(tmp_path):
+    """Operators for which no grouping beats equal bands of loss ratio, and a random start rarely finds those."""
+    lines = [line(str(n), "1T2024", *cell) for n in range(150) for cell in (("311", "200"), ("411", str(n)))]
+    return write_tables(tmp_path, ledger_lines=lines, ledger_refilings=[])
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "evenly_spaced"])
+def test_peer_groups(spark, request, tables, out_dir):
+    data_dir = request.getfixturevalue(f"{tables}_dir")
     rows = tuples_of(operator_peer_groups(spark, data_dir, out_dir), "*")
     expected = {}
     history, measures = run_sql(data_dir, "statement_history"), ("premiums", "claims", "operating_result")
@@ -118,7 +127,7 @@ def test_peer_groups(spark, data_dir, out_dir):
     nearest = numbers[np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1)]
     assert (nearest == groups).mean() >= 0.97
     bands = np.array_split(points[points[:, 0].argsort()], 5)
-    assert scatter(points[groups == number] for number in numbers) <= scatter(bands)
+    assert scatter(points[groups == number] for number in numbers) <= scatter(bands) * (1 + 1e-12)
     assert sum(row["n_operators"] for row in stored_rows(f"{out_dir}/reports/peer_groups")) == len(rows)
 
 

@@ -78,6 +78,6 @@ def test_a_lookup_gives_what_a_plain_join_gives(like_a_cluster, skewed_join, how
 
 def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(like_a_cluster, skewed_join, final_plan):
     joined = lookup(*skewed_join, ["key"], "left_semi")
-    assert "Broadcast" not in final_plan(joined)
+    assert re.search("SortMergeJoin.*LeftSemi", final_plan(joined))
     per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
     assert max(count for _, count in tuples_of(per_task, "*")) < 12000 / 4

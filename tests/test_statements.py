@@ -4,18 +4,20 @@ import json
 from datetime import date, datetime
 from pathlib import Path
 
+from quarterclose.jobs.blocks.consolidation import consolidate_stored_blocks
+from quarterclose.jobs.imports import import_block_folders
 from quarterclose.jobs.ledger.lines import clean_ledger_lines, ledger_movements
 from quarterclose.jobs.statements.custom import evaluate_statement_formulas
+from quarterclose.jobs.statements.export import export_block_workbooks, export_statement_workbooks
 from quarterclose.jobs.statements.income import (
     backfill_statement_snapshots,
-    export_statement_workbooks,
     income_statement,
     newest_statement,
     publish_statement_by_period,
 )
 from tests.support import brute_force
 from tests.support.builders import line, write_tables
-from tests.support.compare import folders_in, rows_of, run_sql, stored_rows, tuples_of
+from tests.support.compare import assert_same_rows, folders_in, rows_of, run_sql, stored_rows, tuples_of
 
 HEADERS = [
     "REG_ANS", "Contraprestações efetivas", "Eventos Líquidos", "Resultado", "331", "332", "333", "34", "441", "442",
@@ -109,3 +111,11 @@ def test_statement_workbooks_hold_the_statement(spark, data_dir):
     }
     exported = rows_of(export_statement_workbooks(spark, data_dir))
     assert dict(brute_force.sheet_as_lists(row["content"]) for row in exported) == expected
+
+
+def test_exported_block_workbooks_consolidate_to_the_statement(spark, sample_dir, tmp_path, out_dir):
+    export_block_workbooks(spark, sample_dir, out_dir, operators_per_folder=4)
+    assert Path(out_dir, "block_workbooks/part_00002/base_calculo_dinamico_X_30_06_2026.xlsx").exists()
+    import_block_folders(spark, f"{out_dir}/block_workbooks", f"{tmp_path}/data")
+    consolidated = consolidate_stored_blocks(spark, f"{tmp_path}/data")
+    assert_same_rows(consolidated.drop("folder"), run_sql(sample_dir, "income_statement"))
