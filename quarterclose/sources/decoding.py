@@ -1,7 +1,9 @@
 """Decoding a table of files on the executors, each file wholly or not at all."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import chain, groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +15,18 @@ from quarterclose.session import ship_code_with_tasks
 # Kinds of decoded row: a data record, the header of a file or member, and the outcome of a file.
 RECORD, HEADER, OUTCOME = "record", "header", "outcome"
 
-# Rows per chunk and per Arrow batch.
+# Chunks of small files are packed into Arrow batches of about this many rows.
 CHUNK_ROWS = 10_000
 
 # A file with more rows is not held in memory: it is checked to its end first, then decoded again.
 MAX_HELD_ROWS = 250_000
 
 # Some rows of one kind, by column. Columns that are left out are null.
-Chunk = tuple[str, Mapping[str, Sequence]]
+Chunk = tuple[str, Mapping[str, Sequence | pa.Array]]
 Decoder = Callable[[bytes], Iterator[Chunk]]
 
 
-def decode_files(files: DataFrame, decode: Decoder, columns: str, max_held_rows: int = MAX_HELD_ROWS) -> DataFrame:
+def decode_files(files: DataFrame, decode: Decoder, columns: str) -> DataFrame:
     """Run ``decode`` on the ``content`` of every row.
 
     The result has the files' other columns, ``kind``, and the decoder's ``columns`` (given as DDL). Each
@@ -39,7 +41,7 @@ def decode_files(files: DataFrame, decode: Decoder, columns: str, max_held_rows:
             chunks = (
                 (index, chunk)
                 for index, content in enumerate(batch.column("content"))
-                for chunk in _whole_or_nothing(decode, content.as_py(), max_held_rows)
+                for chunk in _whole_or_nothing(decode, content.as_py())
             )
             yield from _to_batches(chunks, batch.select(carried_names), arrow_schema)
 
@@ -58,14 +60,14 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(cores) if files.rdd.getNumPartitions() * 2 <= cores else files
 
 
-def _whole_or_nothing(decode: Decoder, content: bytes | None, max_held_rows: int) -> Iterator[Chunk]:
+def _whole_or_nothing(decode: Decoder, content: bytes | None) -> Iterator[Chunk]:
     held, n_records = [], 0
     try:
         if content is None:
             raise ValueError("there is no content")
         for kind, columns in decode(content):
             n_records += _length(columns) if kind == RECORD else 0
-            if n_records <= max_held_rows:
+            if n_records <= MAX_HELD_ROWS:
                 held.append((kind, columns))
     except MemoryError:
         # The task is at fault rather than the file, so Spark should try again.
@@ -73,35 +75,42 @@ def _whole_or_nothing(decode: Decoder, content: bytes | None, max_held_rows: int
     except Exception as error:
         yield OUTCOME, {"n_records": [0], "error": [f"{type(error).__name__}: {error}"]}
         return
-    yield from held if n_records <= max_held_rows else decode(content)
+    yield from held if n_records <= MAX_HELD_ROWS else decode(content)
     yield OUTCOME, {"n_records": [n_records]}
 
 
 def _to_batches(
     chunks: Iterable[tuple[int, Chunk]], files: pa.RecordBatch, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Pack the chunks of many small files into batches, each row beside the columns of its file."""
-    owners: list[int] = []
-    values: dict[str, list] = {name: [] for name in schema.names}
+    """Pack chunks into batches, each row beside the columns of the file with its chunk's index."""
+    pending: list[tuple[int, int, Mapping]] = []
 
     def flush() -> pa.RecordBatch:
-        batch = files.take(owners)
+        indexes, sizes, _ = zip(*pending)
+        batch = files.take(np.repeat(indexes, sizes))
         for field in schema:
-            batch = batch.append_column(field, pa.array(values[field.name], field.type))
-            values[field.name].clear()
-        owners.clear()
+            parts = [columns.get(field.name) or [None] * size for _, size, columns in pending]
+            batch = batch.append_column(field, _concatenate(parts, field.type))
+        pending.clear()
         return batch
 
+    n_pending = 0
     for index, (kind, columns) in chunks:
         size = _length(columns)
-        owners.extend([index] * size)
-        for name, column in values.items():
-            column.extend(columns.get(name) or [kind if name == "kind" else None] * size)
-        if len(owners) >= CHUNK_ROWS:
+        pending.append((index, size, {"kind": [kind] * size, **columns}))
+        if (n_pending := n_pending + size) >= CHUNK_ROWS:
+            n_pending = 0
             yield flush()
-    if owners:
+    if pending:
         yield flush()
 
 
+def _concatenate(parts: Iterable[Sequence | pa.Array], data_type: pa.DataType) -> pa.Array:
+    arrays = []
+    for is_arrow, run in groupby(parts, lambda part: isinstance(part, pa.Array)):
+        arrays += run if is_arrow else [pa.array(list(chain.from_iterable(run)), data_type)]
+    return pa.concat_arrays(arrays)
+
+
 def _length(columns: Mapping[str, Sequence]) -> int:
     return len(next(iter(columns.values())))

@@ -24,7 +24,7 @@ def decode_registry_files(files: DataFrame) -> DataFrame:
 
 
 def _decode_registry(content: bytes) -> Iterator[Chunk]:
-    headers, chunks = read_delimited(io.BytesIO(content))
+    headers, blocks = read_delimited(io.BytesIO(content))
     matched = match_headers(headers, REGISTRY_PREFIXES)
     missing, ambiguous = header_faults(matched, REGISTRY_PREFIXES)
     if missing or ambiguous:
@@ -32,8 +32,9 @@ def _decode_registry(content: bytes) -> Iterator[Chunk]:
     names = _distinct_names([REGISTRY_PREFIXES.get(header, header) for header in matched])
     yield HEADER, {"headers": [names]}
     keys = [name.lower() for name in names]
-    for numbers, records in chunks:
-        cells = [[pair for pair in zip(keys, record) if pair[1] not in _MISSING] for record in records]
+    for numbers, columns in blocks:
+        records = (zip(keys, map(str, record)) for record in zip(*columns))
+        cells = [[(key, text) for key, text in record if text not in _MISSING] for record in records]
         yield RECORD, {"record_no": numbers, "cells": cells}
 
 
