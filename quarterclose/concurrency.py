@@ -1,17 +1,24 @@
-"""Running the independent steps of a job side by side."""
+"""Running the independent steps of a job side by side, so that a small one does not keep the cluster waiting."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Start all steps, wait for all of them, and return their results or raise the first failure.
-
-    A small report then no longer keeps the cluster waiting between two large writes.
-    """
+@contextmanager
+def alongside(spark: SparkSession, *steps: Callable[[], object]) -> Iterator[list[Future]]:
+    """Run steps while the ``with`` block runs. Leaving the block waits for them and raises any failure."""
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [future.result() for future in futures]
+        yield futures
+    for future in futures:
+        future.result()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run all steps at once and return their results."""
+    with alongside(spark, *steps) as futures:
+        return [future.result() for future in futures]

@@ -1,6 +1,6 @@
 """The jobs, grouped by what they work on.
 
-A job is a function ``job(spark, data_dir)`` that returns its result as a DataFrame. Jobs that write also
-take ``out_dir``, and jobs that depend on the calendar take ``run_date``. A ``.sql`` file beside a job
-states the same result in DuckDB's dialect; the tests hold the job to it.
+A job is a function ``job(spark, data_dir)`` that returns its result as a DataFrame. Jobs that store their
+result also take ``out_dir``, and jobs that depend on the calendar take ``run_date``. A ``.sql`` file beside
+a job states the same result in DuckDB's dialect; the tests hold the job to it.
 """

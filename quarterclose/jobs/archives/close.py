@@ -5,17 +5,15 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quarterclose import files
-from quarterclose.concurrency import run_together
+from quarterclose.concurrency import alongside, run_together
 from quarterclose.jobs.archives.extract import block_snapshots
 from quarterclose.jobs.archives.landing import Intake
-from quarterclose.operators.frames import append_all
+from quarterclose.operators.frames import append_all, empty_frame
 from quarterclose.operators.ledger import FILING_KEY, block_movements
 from quarterclose.operators.measures import block_sums, consolidate, filing_schema, rows_of_block
 from quarterclose.plans.calendar import DEFAULT_RUN_DATE
-from quarterclose.plans.chart import BLOCKS, STATEMENT_ACCOUNTS, UNDERWRITING, Block
+from quarterclose.plans.chart import BLOCKS, STATEMENT_ACCOUNTS, STATEMENT_MEASURES, UNDERWRITING, Block
 from quarterclose.sinks.output import Output, row_counts
 from quarterclose.sinks.progress import Progress
 from quarterclose.sinks.snapshots import Snapshots
@@ -37,41 +35,34 @@ def income_statement_from_archives(
     progress = Progress(output, table_path(data_dir, "ledger_archives"))
     pending = [b for b in BLOCKS if not progress.is_done(block_snapshots(output, b).table_name(run_date))]
     if pending:
-        records = land_records(read_table(spark, data_dir, "ledger_archives"), output, progress, run_date)
-        movements = block_movements(records, run_date, pending)
-        if UNDERWRITING in pending and movements.where(F.col("block") == UNDERWRITING.name).isEmpty():
-            return consolidate_snapshots(output, run_date).limit(0)
-        store_blocks(movements, pending, output, progress, run_date)
+        archives = read_table(spark, data_dir, "ledger_archives")
+        if not store_blocks(archives, pending, progress, run_date):
+            return empty_frame(spark, filing_schema(STATEMENT_MEASURES))
     name = Snapshots(output, "closed_statement").table_name(run_date)
     published = output.by_period(name, consolidate_snapshots(output, run_date), ["entity_id"])
     output.summary("closed_statement", run_date=run_date, **row_counts(published))
     return published
 
 
-def land_records(archives: DataFrame, output: Output, progress: Progress, run_date: date) -> DataFrame:
-    """The records of the statement's accounts, unzipped now or by an earlier attempt."""
-    name = Snapshots(output, "landed").table_name(run_date)
-    if progress.is_done(name):
-        return of_kind(output.spark.read.parquet(files.literal(output.path(name))), RECORD)
-    intake = Intake.rolling(archives, run_date, STATEMENT_ACCOUNTS)
-    landed = output.table(name, intake.decode())
-    output.report("close_archives", intake.outcomes(landed))
-    progress.mark_done(name)
-    return of_kind(landed, RECORD)
-
+def store_blocks(archives: DataFrame, blocks: Sequence[Block], progress: Progress, run_date: date) -> bool:
+    """Land the archives and write each block's snapshot; False if an empty underwriting block prevents that.
 
-def store_blocks(
-    movements: DataFrame, blocks: Sequence[Block], output: Output, progress: Progress, run_date: date
-) -> None:
-    """Write each block's snapshot. An empty one is written too, so that no older snapshot stands in for it."""
-    sums = materialize(block_sums(movements, blocks))
+    Any other block is written even if empty, so that no older snapshot stands in for it.
+    """
+    output = progress.output
+    intake = Intake.rolling(archives, run_date, STATEMENT_ACCOUNTS)
+    landed = progress.table(Snapshots(output, "landed").table_name(run_date), intake.decode)
+    report_name = Snapshots(output, "reports/close_archives").table_name(run_date)
+    with alongside(output.spark, lambda: progress.table(report_name, partial(intake.outcomes, landed))):
+        sums = materialize(block_sums(block_movements(of_kind(landed, RECORD), run_date, blocks), blocks))
+        if UNDERWRITING in blocks and rows_of_block(sums, UNDERWRITING).isEmpty():
+            return False
 
-    def store(block: Block) -> None:
-        snapshots = block_snapshots(output, block)
-        snapshots.write(rows_of_block(sums, block), run_date)
-        progress.mark_done(snapshots.table_name(run_date))
+        def store(block: Block) -> None:
+            progress.table(block_snapshots(output, block).table_name(run_date), partial(rows_of_block, sums, block))
 
-    run_together(output.spark, *[partial(store, block) for block in blocks])
+        run_together(output.spark, *[partial(store, block) for block in blocks])
+        return True
 
 
 def consolidate_snapshots(output: Output, run_date: date) -> DataFrame:

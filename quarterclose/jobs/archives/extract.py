@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterclose.concurrency import run_together
+from quarterclose.concurrency import alongside
 from quarterclose.jobs.archives.landing import Intake
 from quarterclose.operators.ledger import FILING_KEY, block_movements
 from quarterclose.operators.measures import measure_sums
@@ -32,8 +32,7 @@ def extract_block(
     output = Output(spark, out_dir)
     intake = Intake.rolling(read_table(spark, data_dir, "ledger_archives"), run_date, block.accounts)
     decoded = materialize(intake.decode())
-
-    def store_block() -> DataFrame:
+    with alongside(spark, lambda: output.report(f"{block.name}_archives", intake.outcomes(decoded))):
         movements = block_movements(of_kind(decoded, RECORD), run_date, [block])
         rows = movements.groupBy(*FILING_KEY).agg(*measure_sums(block.measures))
         if movements.isEmpty():
@@ -42,12 +41,6 @@ def extract_block(
         output.summary(block.name, run_date=run_date, **row_counts(written))
         return written
 
-    def report_outcomes() -> None:
-        output.report(f"{block.name}_archives", intake.outcomes(decoded))
-
-    rows, _ = run_together(spark, store_block, report_outcomes)
-    return rows
-
 
 def extract_underwriting_block(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE

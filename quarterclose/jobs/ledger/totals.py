@@ -74,7 +74,8 @@ def approx_active_operators(spark: SparkSession, data_dir: str, out_dir: str | N
         .groupBy("period")
         .agg(F.count("*").alias("n_lines"), F.hll_sketch_agg("entity_id", ACTIVITY_SKETCH_BITS).alias("sketch"))
     )
-    return operators_per_span(Output(spark, out_dir).table("operator_sketches", sketches))
+    output = Output(spark, out_dir)
+    return output.table("active_operators", operators_per_span(output.table("operator_sketches", sketches)))
 
 
 def operators_per_span(sketches: DataFrame) -> DataFrame:

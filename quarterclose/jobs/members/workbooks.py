@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterclose.concurrency import alongside
 from quarterclose.functions.bands import AGE_BAND_LABELS, age_band
 from quarterclose.functions.numbers import or_zero
 from quarterclose.jobs.workbooks.intake import MEMBERS_INBOX, decode_inbox, workbook_verdicts
@@ -65,9 +66,9 @@ class MemberWorkbooks:
         values = cells.dropna(subset=["value"]).join(columns, ["file_id", "column_no"], "left_semi")
         return describe(append_all([values, columns]), columns.columns)
 
-    def group_sums(self, numeric_columns: DataFrame) -> DataFrame:
+    def group_sums(self) -> DataFrame:
         """The leftmost numeric column summed by plan, or by age band in a workbook without plans."""
-        measures = first_per_group(numeric_columns, ["file_id"], ["column_no"]).select(
+        measures = first_per_group(self.numeric_columns(), ["file_id"], ["column_no"]).select(
             "file_id", F.col("column_no").alias("measure_no"), F.col("header").alias("measure_name")
         )
         has_plan = F.col("has_plan")
@@ -100,17 +101,18 @@ def profile_member_workbooks(spark: SparkSession, data_dir: str, out_dir: str |
     """
     output = Output(spark, out_dir)
     workbooks = MemberWorkbooks.read(read_table(spark, data_dir, "workbook_files"))
-    output.report("member_workbooks", workbook_verdicts(workbooks.decoded))
-    output.report("member_workbook_previews", workbooks.previews())
-    statistics = output.table("member_workbook_profile", workbooks.statistics())
-    output.table("member_workbook_chart_data", workbooks.group_sums(statistics))
-    return statistics
+    with alongside(
+        spark,
+        lambda: output.report("member_workbooks", workbook_verdicts(workbooks.decoded)),
+        lambda: output.report("member_workbook_previews", workbooks.previews()),
+        lambda: output.table("member_workbook_chart_data", workbooks.group_sums()),
+    ):
+        return output.table("member_workbook_profile", workbooks.statistics())
 
 
 def workbook_group_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each member workbook's chart data, choosing grouping and measure from its own columns."""
-    workbooks = MemberWorkbooks.read(read_table(spark, data_dir, "workbook_files"))
-    return workbooks.group_sums(workbooks.numeric_columns())
+    return MemberWorkbooks.read(read_table(spark, data_dir, "workbook_files")).group_sums()
 
 
 def union_member_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -47,14 +47,15 @@ def impute_member_cost(spark: SparkSession, data_dir: str, out_dir: str | None =
     members = lookup(members, plans, ["plan"], "left").fillna({"plan_level": 0.0})
 
     fitted = fit_linear(members.where(is_train), [*features, "plan_level"], log_cost)
-    predicted = F.expm1(clamp(fitted, 0.0, max_log))
-    predictions = members.select("row_id", "row_role", cost, predicted.alias("predicted_cost"))
+    predicted = F.expm1(clamp(fitted, 0.0, max_log)).alias("predicted_cost")
+    output = Output(spark, out_dir)
+    predictions = output.table("member_costs", members.select("row_id", "row_role", cost, predicted))
     errors = predictions.where(F.col("row_role") == "test").agg(
         F.count("*").alias("test_rows"),
         F.avg(F.abs(cost - F.col("predicted_cost"))).alias("model_mean_error"),
         F.avg(F.abs(cost - median)).alias("baseline_mean_error"),
     )
-    Output(spark, out_dir).summary("impute_member_cost", **errors.first().asDict())
+    output.summary("impute_member_cost", **errors.first().asDict())
     return predictions
 
 

@@ -50,6 +50,8 @@ def forecast_claims(spark: SparkSession, data_dir: str, out_dir: str | None = No
         F.col("claims").alias("actual_claims"),
         F.exp(F.col("level") + correction).alias("predicted_claims"),
     )
+    output = Output(spark, out_dir)
+    forecasts = output.table("claims_forecast", forecasts)
 
     def median_error(forecast: str) -> Column:
         return F.percentile_approx(F.abs(F.col(forecast).cast("double") / F.col("actual_claims") - 1), 0.5)
@@ -59,7 +61,7 @@ def forecast_claims(spark: SparkSession, data_dir: str, out_dir: str | None = No
         median_error("predicted_claims").alias("model_median_error"),
         median_error("previous_claims").alias("baseline_median_error"),
     )
-    Output(spark, out_dir).summary("forecast_claims", **errors.first().asDict())
+    output.summary("forecast_claims", **errors.first().asDict())
     return forecasts
 
 
@@ -86,6 +88,8 @@ def predict_net_loss(spark: SparkSession, data_dir: str, out_dir: str | None = N
     warnings = target.where(follows_a_filing).select(
         *FILING_KEY, "previous_loss", "actual_loss", probability.alias("loss_probability")
     )
+    output = Output(spark, out_dir)
+    warnings = output.table("loss_warnings", warnings)
 
     outcome = F.col("actual_loss").cast("double")
     errors = warnings.withColumn("base_rate", earlier.agg(F.avg(outcome)).scalar()).agg(
@@ -93,7 +97,7 @@ def predict_net_loss(spark: SparkSession, data_dir: str, out_dir: str | None = N
         F.avg(F.pow(F.col("loss_probability") - outcome, 2)).alias("model_brier_score"),
         F.avg(F.pow(F.col("base_rate") - outcome, 2)).alias("baseline_brier_score"),
     )
-    Output(spark, out_dir).summary("predict_net_loss", **errors.first().asDict())
+    output.summary("predict_net_loss", **errors.first().asDict())
     return warnings
 
 

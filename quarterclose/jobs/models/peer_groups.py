@@ -45,9 +45,10 @@ def operator_peer_groups(spark: SparkSession, data_dir: str, out_dir: str | None
             clamp(ratio(F.col("operating_result"), premiums), -1.0, 1.0).alias("operating_margin"),
         )
     )
-    grouped = operators.withColumn("peer_group", learn_groups(operators))
+    output = Output(spark, out_dir)
+    grouped = output.table("operator_peer_groups", operators.withColumn("peer_group", learn_groups(operators)))
     profile = [F.count("*").alias("n_operators"), *[F.avg(name).alias(name) for name in FEATURES]]
-    Output(spark, out_dir).report("peer_groups", grouped.groupBy("peer_group").agg(*profile))
+    output.report("peer_groups", grouped.groupBy("peer_group").agg(*profile))
     return grouped
 
 

@@ -35,8 +35,10 @@ def unusual_filing_scores(spark: SparkSession, data_dir: str, out_dir: str | Non
     lines = attributed_lines(read_table(spark, data_dir, "ledger_lines"), STATEMENT_ACCOUNTS)
     mixes = with_operator_details(account_mixes(lines), read_table(spark, data_dir, "operator_registry"))
     mixes = materialize(mixes.drop("trade_name"))
-    usual = Output(spark, out_dir).table("usual_account_mix", usual_mix(mixes))
-    return with_positions(score_mixes(mixes, usual), ["period"], [F.desc("score"), "entity_id"], "review_rank")
+    output = Output(spark, out_dir)
+    scores = materialize(score_mixes(mixes, output.table("usual_account_mix", usual_mix(mixes))))
+    ranked = with_positions(scores, ["period"], [F.desc("score"), "entity_id"], "review_rank")
+    return output.table("filing_scores", ranked)
 
 
 def account_mixes(lines: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterclose.concurrency import run_together
+from quarterclose.concurrency import alongside
 from quarterclose.functions.periods import quarter_index, year_and_quarter
 from quarterclose.jobs.operating.audit import findings, require_consistent, stated_values
 from quarterclose.jobs.operating.rows import clean_rows
@@ -71,8 +71,9 @@ def operating_result_from_workbooks(
     """Go from movement workbooks to their operating reports, after checking columns and auditing names."""
     output = Output(spark, out_dir)
     decoded = materialize(decode_inbox(read_table(spark, data_dir, "workbook_files"), MOVEMENTS_INBOX))
+    refused = workbook_verdicts(decoded).where(F.col("status") != "ok")
     summary = audit_and_publish(materialize(movement_rows_of(decoded)), output, "workbook_operating_result", strict)
-    output.report("refused_movement_workbooks", workbook_verdicts(decoded).where(F.col("status") != "ok"))
+    output.report("refused_movement_workbooks", refused)
     return summary.withColumnRenamed("workbook", "file_id")
 
 
@@ -91,9 +92,5 @@ def operating_result_from_ledger(spark: SparkSession, data_dir: str, out_dir: st
         return report
     output = Output(spark, out_dir)
     chronological = report.orderBy(quarter_index(F.col("period")), "entity_id")
-    summary, _ = run_together(
-        spark,
-        lambda: output.table("ledger_operating_result/summary", chronological),
-        lambda: output.by_period("ledger_operating_result/by_period", report, ["entity_id"]),
-    )
-    return summary
+    with alongside(spark, lambda: output.by_period("ledger_operating_result/by_period", report, ["entity_id"])):
+        return output.table("ledger_operating_result/summary", chronological)

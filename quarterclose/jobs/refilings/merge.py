@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterclose.concurrency import run_together
+from quarterclose.concurrency import alongside
 from quarterclose.operators.joins import lookup
 from quarterclose.operators.ledger import FILING_KEY, LINE_COLUMNS, attributed_lines, clean_lines, is_attributed
 from quarterclose.sinks.keyed_table import KeyedTable
@@ -76,5 +76,6 @@ def merge_refilings(spark: SparkSession, data_dir: str, out_dir: str | None = No
         progress.mark_done(table.name)
     refilings = read_table(spark, data_dir, "ledger_refilings")
     rejected = clean_lines(refilings).where(~is_attributed()).select(*refilings.columns)
-    run_together(spark, lambda: apply_refilings(table, refilings), lambda: output.table("rejected_refilings", rejected))
+    with alongside(spark, lambda: output.table("rejected_refilings", rejected)):
+        apply_refilings(table, refilings)
     return table.read().drop("filed_at")

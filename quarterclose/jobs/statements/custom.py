@@ -17,16 +17,16 @@ MAX_TERMS = 100_000
 
 
 def evaluate_statement_formulas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compute every measure defined in ``statement_formulas`` for each operator and quarter.
+    """Compute and store every measure defined in ``statement_formulas`` for each operator and quarter.
 
     Measures may build on each other to any depth. Those left undefined by a circle are reported.
     """
     formulas = read_formulas(read_table(spark, data_dir, "statement_formulas"))
     measures = flatten(formulas)
-    Output(spark, out_dir).summary(
-        "statement_formulas", defined=len(measures), undefined=sorted(formulas.keys() - measures.keys())
-    )
-    return evaluate(attributed_lines(read_table(spark, data_dir, "ledger_lines")), measures)
+    output = Output(spark, out_dir)
+    output.summary("statement_formulas", defined=len(measures), undefined=sorted(formulas.keys() - measures.keys()))
+    lines = attributed_lines(read_table(spark, data_dir, "ledger_lines"))
+    return output.table("statement_measures", evaluate(lines, measures))
 
 
 def read_formulas(terms: DataFrame) -> Formulas:

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterclose.operators.joins import lookup
 from quarterclose.workspace import materialize
 
 
@@ -44,7 +45,7 @@ def with_stored_positions(table: DataFrame, group: Sequence[str], name: str) ->
     )
     shifts = slices.select("_group", "_file", (_weight_before() - F.col("_first_row") + 1).alias("_shift"))
     position = F.col("_row") + F.col("_shift")
-    return located.join(shifts, ["_group", "_file"]).select(*table.columns, position.alias(name))
+    return lookup(located, shifts, ["_group", "_file"]).select(*table.columns, position.alias(name))
 
 
 def with_running_total(

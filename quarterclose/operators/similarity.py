@@ -11,20 +11,19 @@ from pyspark.sql import functions as F
 MAX_EDITS = 2
 
 # Remainders grow with the square of the length, so longer texts are filed by their character counts.
-LONGEST_SPELLED_OUT = 48
+LONGEST_SPELLED_OUT = 64
 _CHARACTER_CLASSES = 47
 
 
 def near_pairs(texts: DataFrame) -> DataFrame:
     """Each pair ``text_a`` < ``text_b`` of values of ``text`` within two edits, with its exact ``distance``."""
-    # The explicit partition count keeps adaptive execution from merging rows that are about to multiply.
-    cores = texts.sparkSession.sparkContext.defaultParallelism
     distinct = texts.select("text").distinct().withColumn("id", F.xxhash64("text"))
-    dealt = distinct.repartition(cores)
-    length = F.length("text")
-    filed = _by_remainder(dealt.where(length <= LONGEST_SPELLED_OUT)).unionByName(
-        _by_character_counts(dealt.where(length > LONGEST_SPELLED_OUT - MAX_EDITS))
-    )
+    # The explicit partition count keeps adaptive execution from merging rows that are about to multiply.
+    dealt = distinct.repartition(texts.sparkSession.sparkContext.defaultParallelism)
+    short = _by_remainder(dealt.where(F.length("text") <= LONGEST_SPELLED_OUT))
+    long = _by_character_counts(dealt.where(F.length("text") > LONGEST_SPELLED_OUT - MAX_EDITS))
+    # Deleting from a run of equal characters gives the same key many times over.
+    filed = short.unionByName(long).repartition("key").distinct()
     candidates = (
         filed.toDF("id_a", "key")
         .join(filed.toDF("id_b", "key").hint("merge"), "key")

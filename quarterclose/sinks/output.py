@@ -34,6 +34,10 @@ class Output:
         """Where the table of this name lies."""
         return f"{self.folder}/{name}"
 
+    def is_complete(self, name: str) -> bool:
+        """Whether the table of this name was written to the end."""
+        return files.exists(self.spark, self.path(f"{name}/_SUCCESS"))
+
     def read(self, schema: StructType, *names: str, below: str | None = None) -> DataFrame:
         """Read stored tables. If they are sub-folders of a table ``below``, their names supply columns too."""
         reader = self.spark.read.schema(schema)

@@ -1,5 +1,8 @@
 """Letting a job that was stopped skip the steps it had finished."""
 
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterclose import files
@@ -19,6 +22,14 @@ class Progress:
         [digest] = listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
         self._source = f"{input_path} {digest}\n"
 
+    def table(self, table_name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table, computed and written now unless an earlier attempt has completed it."""
+        if self.is_done(table_name):
+            return self.output.spark.read.parquet(files.literal(self.output.path(table_name)))
+        written = self.output.table(table_name, compute())
+        self.mark_done(table_name)
+        return written
+
     def is_done(self, table_name: str) -> bool:
         """Whether the table was completed from the input as it is now."""
         return files.read_text(self.output.spark, self._mark(table_name)) == self._source

@@ -10,12 +10,12 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     """Every file below a folder whose name matches the pattern.
 
     Gives ``file_id``, ``folder``, ``file_name``, ``modified_at`` in UTC, and ``content``, which is read only
-    where it is used. The id is a hash of the path, so it is the same in every run.
+    where it is used. The id is a hash of path and time, so it lasts as long as the file stays unchanged.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
     local_time = F.col("modificationTime").cast("timestamp_ntz")
     return reader.load(files.literal(folder)).select(
-        F.xxhash64("path").alias("file_id"),
+        F.xxhash64("path", "modificationTime").alias("file_id"),
         F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.convert_timezone(None, F.lit("UTC"), local_time).alias("modified_at"),

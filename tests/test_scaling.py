@@ -18,7 +18,7 @@ SHUFFLES = {
     "approx_ledger_profile": 1,
     "balance_continuity_breaks": 1,
     "clean_members": 1,
-    "evaluate_statement_formulas": 1,
+    "operating_result_reconciliation": 1,
     "repeated_ledger_lines": 1,
     "subaccount_reconciliation": 1,
     "operator_name_history": 2,

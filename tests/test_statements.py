@@ -119,3 +119,11 @@ def test_exported_block_workbooks_consolidate_to_the_statement(spark, sample_dir
     import_block_folders(spark, f"{out_dir}/block_workbooks", f"{tmp_path}/data")
     consolidated = consolidate_stored_blocks(spark, f"{tmp_path}/data")
     assert_same_rows(consolidated.drop("folder"), run_sql(sample_dir, "income_statement"))
+
+
+def test_hundreds_of_nested_measures(spark, tmp_path):
+    terms = [(f"m{n}", operand, 1) for n in range(1, 301) for operand in (f"m{n - 1}", "311")]
+    formulas = [dict(zip(["measure_name", "operand", "factor"], term)) for term in [*terms, ("m1", "${x} \\'", 5)]]
+    data_dir = write_tables(tmp_path, statement_formulas=formulas, ledger_lines=[line("1", "1T2024", "311", "2")])
+    amounts = tuples_of(evaluate_statement_formulas(spark, data_dir), "depth", "amount")
+    assert amounts == [(n, 2 * n) for n in range(1, 301)]
