@@ -14,7 +14,7 @@ from quarterclose.operators.ledger import FILING_KEY, block_movements
 from quarterclose.operators.measures import block_sums, consolidate, filing_schema, rows_of_block
 from quarterclose.plans.calendar import DEFAULT_RUN_DATE
 from quarterclose.plans.chart import BLOCKS, STATEMENT_ACCOUNTS, STATEMENT_MEASURES, UNDERWRITING, Block
-from quarterclose.sinks.output import Output, row_counts
+from quarterclose.sinks.output import Output, nothing_to_write, row_counts
 from quarterclose.sinks.progress import Progress
 from quarterclose.sinks.snapshots import Snapshots
 from quarterclose.sources.decoding import RECORD, of_kind
@@ -55,7 +55,7 @@ def store_blocks(archives: DataFrame, blocks: Sequence[Block], progress: Progres
     report_name = Snapshots(output, "reports/close_archives").table_name(run_date)
     with alongside(output.spark, lambda: progress.table(report_name, partial(intake.outcomes, landed))):
         sums = materialize(block_sums(block_movements(of_kind(landed, RECORD), run_date, blocks), blocks))
-        if UNDERWRITING in blocks and rows_of_block(sums, UNDERWRITING).isEmpty():
+        if UNDERWRITING in blocks and nothing_to_write(UNDERWRITING.name, rows_of_block(sums, UNDERWRITING)):
             return False
 
         def store(block: Block) -> None:

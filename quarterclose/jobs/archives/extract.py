@@ -10,7 +10,7 @@ from quarterclose.operators.ledger import FILING_KEY, block_movements
 from quarterclose.operators.measures import measure_sums
 from quarterclose.plans import chart
 from quarterclose.plans.calendar import DEFAULT_RUN_DATE
-from quarterclose.sinks.output import Output, row_counts
+from quarterclose.sinks.output import Output, nothing_to_write, row_counts
 from quarterclose.sinks.snapshots import Snapshots
 from quarterclose.sources.decoding import RECORD, of_kind
 from quarterclose.sources.tables import read_table
@@ -35,7 +35,7 @@ def extract_block(
     with alongside(spark, lambda: output.report(f"{block.name}_archives", intake.outcomes(decoded))):
         movements = block_movements(of_kind(decoded, RECORD), run_date, [block])
         rows = movements.groupBy(*FILING_KEY).agg(*measure_sums(block.measures))
-        if movements.isEmpty():
+        if nothing_to_write(block.name, movements):
             return rows
         written = block_snapshots(output, block).write(rows, run_date)
         output.summary(block.name, run_date=run_date, **row_counts(written))

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterclose.functions.numbers import money_sum
-from quarterclose.jobs.operating.audit import findings, stated_values
-from quarterclose.jobs.operating.report import report_rows
-from quarterclose.jobs.operating.rows import clean_rows
+from quarterclose.jobs.operating.report import passing_rows, report_rows
 from quarterclose.plans.headers import OPERATING_HEADERS
 from quarterclose.sinks.exports import export_by_period
 from quarterclose.sinks.output import Output
@@ -16,11 +14,11 @@ from quarterclose.workspace import materialize
 
 def export_operating_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deliver each quarter of each operating report as a spreadsheet with a valid tab name."""
-    rows = clean_rows(read_table(spark, data_dir, "movement_rows"))
-    found = materialize(findings(stated_values(rows)))
+    output = Output(spark, out_dir)
+    rows = passing_rows(read_table(spark, data_dir, "movement_rows"), output, "operating_workbooks")
     exported = export_by_period(
-        materialize(report_rows(rows, found)),
-        Output(spark, out_dir),
+        materialize(report_rows(rows)),
+        output,
         "operating_workbooks",
         OPERATING_HEADERS,
         group=["workbook", "period"],

@@ -15,20 +15,30 @@ from quarterclose.operators.measures import measure_sums
 from quarterclose.operators.ordering import with_stored_positions
 from quarterclose.plans.calendar import ENRICHED_YEARS, periods_of_years
 from quarterclose.plans.chart import SIMPLE_MEASURES, accounts_of
-from quarterclose.sinks.output import Output
+from quarterclose.sinks.output import Output, nothing_to_write
 from quarterclose.sources.tables import read_table
 from quarterclose.workspace import materialize
 
 
-def report_rows(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """The report of every workbook that has no audit finding, from its cleaned rows."""
+def passing_rows(raw: DataFrame, output: Output, name: str, strict: bool = False) -> DataFrame:
+    """The cleaned rows of the workbooks that pass the audit. The others are reported, with their offenders."""
+    rows = clean_rows(raw)
+    found = findings(stated_values(rows))
+    if strict:
+        require_consistent(found)
+    offenders = output.report(f"{name}_offenders", found)
+    refused = output.report(f"{name}_refused", offenders.groupBy("workbook").agg(F.count("*").alias("n_findings")))
+    return lookup(rows, refused, ["workbook"], "left_anti")
+
+
+def report_rows(rows: DataFrame) -> DataFrame:
+    """Each workbook's report, from its cleaned rows."""
 
     def first_stated(name: str) -> Column:
         return F.min_by(name, F.when(F.col(name).isNotNull(), F.col("row_id")))
 
     return (
-        lookup(rows, found.select("workbook").distinct(), ["workbook"], "left_anti")
-        .withColumn("account", F.col("account").cast("string"))
+        rows.withColumn("account", F.col("account").cast("string"))
         .groupBy("workbook", "period", "entity_id")
         .agg(
             first_stated("nome_fantasia").alias("trade_name"),
@@ -40,11 +50,7 @@ def report_rows(rows: DataFrame, found: DataFrame) -> DataFrame:
 
 def audit_and_publish(raw: DataFrame, output: Output, name: str, strict: bool) -> DataFrame:
     """Audit raw movement rows, then write the reports of the workbooks that pass; returns the stored summary."""
-    rows = clean_rows(raw)
-    found = findings(stated_values(rows))
-    if strict:
-        require_consistent(found)
-    report = report_rows(rows, output.report(f"{name}_offenders", found))
+    report = report_rows(passing_rows(raw, output, name, strict))
     by_operator, by_label = F.asc_nulls_last("entity_id"), F.asc_nulls_last("period")
     in_report_order = report.orderBy("workbook", *year_and_quarter(F.col("period")), by_operator, by_label)
     summary = output.table(f"{name}/summary", in_report_order)
@@ -88,7 +94,7 @@ def operating_result_from_ledger(spark: SparkSession, data_dir: str, out_dir: st
         .join(operators, "entity_id")
         .select("period", "entity_id", "trade_name", "modality", *SIMPLE_MEASURES)
     )
-    if report.isEmpty():
+    if nothing_to_write("ledger_operating_result", report):
         return report
     output = Output(spark, out_dir)
     chronological = report.orderBy(quarter_index(F.col("period")), "entity_id")

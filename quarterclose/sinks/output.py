@@ -86,6 +86,14 @@ class Output:
         files.write_text(self.spark, self.path(f"reports/{name}.json"), text + "\n")
 
 
+def nothing_to_write(name: str, rows: DataFrame) -> bool:
+    """Whether there are no rows for a result, in which case a warning says so."""
+    is_empty = rows.isEmpty()
+    if is_empty:
+        logger.warning("%s: there are no rows, so nothing is written", name)
+    return is_empty
+
+
 def row_counts(rows: DataFrame) -> dict[str, int]:
     """How many rows, distinct operators and distinct periods a result has."""
     counts = rows.agg(

@@ -10,7 +10,7 @@ from quarterclose.jobs.operating.report import operating_result, operating_resul
 from quarterclose.operators.frames import MissingColumnsError
 from tests.support import brute_force
 from tests.support.builders import movement, write_tables
-from tests.support.compare import folders_in, rows_of, run_sql, stored_rows
+from tests.support.compare import assert_same_rows, folders_in, rows_of, run_sql, stored_rows
 
 HEADERS = [
     "REGISTRO_OPERADORA", "Nome_Fantasia", "Modalidade",
@@ -29,8 +29,10 @@ def test_summary_period_outputs_and_offenders_are_written(spark, data_dir, out_d
     by_period = f"{out_dir}/operating_result/by_period"
     outputs = [stored_rows(f"{by_period}/{folder}") for folder in folders_in(by_period)]
     assert {(rows[0]["period"],): rows for rows in outputs} == brute_force.grouped(expected, "period")
-    refused = {row["workbook"] for row in stored_rows(f"{out_dir}/reports/operating_result_offenders")}
-    assert refused == {row["workbook"] for row in run_sql(data_dir, "consistency_audit")}
+    offenders = run_sql(data_dir, "consistency_audit")
+    assert_same_rows(stored_rows(f"{out_dir}/reports/operating_result_offenders"), offenders)
+    refused = stored_rows(f"{out_dir}/reports/operating_result_refused")
+    assert sorted(row["workbook"] for row in refused) == sorted({row["workbook"] for row in offenders})
 
 
 def test_the_ledger_report_is_chronological(spark, like_a_cluster, sample_dir, out_dir):
