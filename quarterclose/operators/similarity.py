@@ -22,8 +22,7 @@ def near_pairs(texts: DataFrame) -> DataFrame:
     dealt = distinct.repartition(texts.sparkSession.sparkContext.defaultParallelism)
     short = _by_remainder(dealt.where(F.length("text") <= LONGEST_SPELLED_OUT))
     long = _by_character_counts(dealt.where(F.length("text") > LONGEST_SPELLED_OUT - MAX_EDITS))
-    # Deleting from a run of equal characters gives the same key many times over.
-    filed = short.unionByName(long).repartition("key").distinct()
+    filed = short.unionByName(long)
     candidates = (
         filed.toDF("id_a", "key")
         .join(filed.toDF("id_b", "key").hint("merge"), "key")
@@ -44,13 +43,16 @@ def near_pairs(texts: DataFrame) -> DataFrame:
 
 
 def _by_remainder(texts: DataFrame) -> DataFrame:
-    """A key for each way to delete up to two characters. A position past the end deletes nothing."""
+    """A key for each text that deleting up to two characters leaves. A position past the end deletes nothing."""
+    at = F.col("at")
+    # Deleting any one of a run of equal characters leaves the same text, so only the first is tried.
+    starts_run = (at == 1) | (F.substring("text", at, 1) != F.substring("text", at - 1, 1))
 
     def deleting_from(start: Column, rows: DataFrame) -> DataFrame:
-        positions = rows.withColumn("at", F.explode(F.sequence(start, F.length("text") + 1)))
-        return positions.withColumn("text", F.overlay("text", F.lit(""), "at", F.lit(1)))
+        positions = rows.withColumn("at", F.explode(F.sequence(start, F.length("text") + 1))).where(starts_run)
+        return positions.withColumn("text", F.overlay("text", F.lit(""), at, F.lit(1)))
 
-    return deleting_from(F.col("at"), deleting_from(F.lit(1), texts)).select("id", F.xxhash64("text").alias("key"))
+    return deleting_from(at, deleting_from(F.lit(1), texts)).select("id", F.xxhash64("text").alias("key"))
 
 
 def _by_character_counts(texts: DataFrame) -> DataFrame:

@@ -29,6 +29,11 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(f"spark.quarterclose.{name}", str(LIMITS[name])))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def build_session(app_name: str = "quarterclose", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
     builder = (

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterclose.session import is_local
 from quarterclose.sinks.keyed_table import KeyedTable
 from quarterclose.sinks.output import Output
 
@@ -17,6 +18,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+MIN_CLUSTER_STATE_PARTITIONS = 200
 
 
 def run_available(stream: DataFrame, output: Output, name: str, apply: Callable[[DataFrame, int], object]) -> None:
@@ -31,7 +33,7 @@ def run_available(stream: DataFrame, output: Output, name: str, apply: Callable[
         .trigger(availableNow=True)
         .foreachBatch(apply)
     )
-    with _defaults(output.spark, STATE_SETTINGS):
+    with _defaults(output.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": _state_partitions(output.spark)}):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -61,6 +63,12 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return seen.where("_is_new").drop("_is_new")
 
 
+def _state_partitions(spark: SparkSession) -> str:
+    """Adaptive execution never resizes state, so its partitions follow the machine, or leave a cluster room."""
+    cores = spark.sparkContext.defaultParallelism
+    return str(cores if is_local(spark) else max(2 * cores, MIN_CLUSTER_STATE_PARTITIONS))
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     unset = [key for key in settings if spark.conf.get(key, None) is None]
