@@ -9,6 +9,7 @@ from datetime import date
 from quarterclose.catalog import JOBS
 from quarterclose.jobs.operating.audit import InconsistentOperatorsError
 from quarterclose.operators.frames import MissingColumnsError
+from quarterclose.plans.calendar import ENRICHED_YEARS
 from quarterclose.session import build_session
 from quarterclose.sinks.output import Output
 
@@ -20,6 +21,7 @@ def build_parser() -> argparse.ArgumentParser:
     options = {
         "run_date": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD; today if omitted"},
         "run_dates": {"type": date.fromisoformat, "nargs": "+", "required": True, "help": "YYYY-MM-DD ..."},
+        "years": {"type": int, "nargs": "+", "default": ENRICHED_YEARS, "help": "years to cover; default %(default)s"},
         "strict": {"action": "store_true", "help": "fail before writing anything if the audit has a finding"},
     }
     parser = argparse.ArgumentParser(prog="quarterclose", description="Jobs on quarterly ledgers.")
@@ -29,7 +31,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, help="folder to read")
         command.add_argument("--output", required=True, help="folder to write into")
-        for parameter in options.keys() & inspect.signature(job).parameters:
+        for parameter in sorted(options.keys() & inspect.signature(job).parameters):
             command.add_argument(f"--{parameter.replace('_', '-')}", **options[parameter])
     return parser
 

@@ -1,5 +1,7 @@
 """Earned premiums less account 41, per quarter and operator."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,15 +79,16 @@ def operating_result_from_workbooks(
     """Go from movement workbooks to their operating reports, after checking columns and auditing names."""
     output = Output(spark, out_dir)
     decoded = materialize(decode_inbox(read_table(spark, data_dir, "workbook_files"), MOVEMENTS_INBOX))
-    refused = workbook_verdicts(decoded).where(F.col("status") != "ok")
     summary = audit_and_publish(materialize(movement_rows_of(decoded)), output, "workbook_operating_result", strict)
-    output.report("refused_movement_workbooks", refused)
+    output.report("refused_movement_workbooks", workbook_verdicts(decoded).where(F.col("status") != "ok"))
     return summary.withColumnRenamed("workbook", "file_id")
 
 
-def operating_result_from_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def operating_result_from_ledger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, years: Sequence[int] = ENRICHED_YEARS
+) -> DataFrame:
     """Compute the operating report straight from the ledger, for listed operators, each counted once."""
-    raw = read_table(spark, data_dir, "ledger_lines").where(in_periods(periods_of_years(ENRICHED_YEARS)))
+    raw = read_table(spark, data_dir, "ledger_lines").where(in_periods(periods_of_years(years)))
     operators = current_operators(valid_entries(read_table(spark, data_dir, "operator_registry")))
     report = materialize(
         strict_lines(raw, accounts_of(SIMPLE_MEASURES))

@@ -10,7 +10,7 @@ DEFAULT_RUN_DATE = date(2026, 6, 30)
 KEPT_PERIODS = 12
 CANDIDATE_YEARS = 5
 
-# The years covered by the enriched movements and the report made from them.
+# The years covered by the enriched movements and the report made from them, unless a run names others.
 ENRICHED_YEARS = (2023, 2024, 2025)
 
 

@@ -130,7 +130,7 @@ def test_profile_and_its_reports(spark, data_dir, out_dir):
         assert (verdicts[sheet.file_id]["status"] == "missing_columns") == (not sheet.has("Idade"))
 
 
-def test_operating_result(spark, data_dir, tmp_path):
+def test_operating_result(spark, data_dir, tmp_path, out_dir):
     rows = [
         {"workbook": str(sheet.file_id), **{name.lower(): as_text(sheet.cell(row, name)) for name in MOVEMENT_HEADER}}
         for sheet in readable_sheets(data_dir, "movements")
@@ -143,4 +143,8 @@ def test_operating_result(spark, data_dir, tmp_path):
         for row in run_sql(landed, "operating_result")
     ]
     assert expected
-    assert_same_rows(operating_result_from_workbooks(spark, data_dir), expected)
+    assert_same_rows(operating_result_from_workbooks(spark, data_dir, out_dir), expected)
+    refused = {row["file_id"]: row for row in stored_rows(f"{out_dir}/reports/refused_movement_workbooks")}
+    for sheet in readable_sheets(data_dir, "movements"):
+        if missing := sorted(header for header in MOVEMENT_HEADER if not sheet.has(header)):
+            assert refused[sheet.file_id]["missing_columns"] == missing
