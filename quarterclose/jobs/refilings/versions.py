@@ -9,6 +9,8 @@ from quarterclose.operators.frames import append_all
 from quarterclose.operators.joins import lookup
 from quarterclose.operators.ledger import FILING_KEY, attributed_lines
 from quarterclose.operators.measures import measure_sums
+from quarterclose.operators.ordering import with_positions
+from quarterclose.session import setting
 from quarterclose.sources.tables import read_table
 from quarterclose.workspace import materialize
 
@@ -30,19 +32,31 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def filing_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every version of each operator's quarter with the time it was in force."""
     first_filings = attributed_lines(read_table(spark, data_dir, "ledger_lines"))
+    refilings = read_table(spark, data_dir, "ledger_refilings")
     versions = (
-        append_all([first_filings, refiled_lines(read_table(spark, data_dir, "ledger_refilings"))])
+        append_all([first_filings, refiled_lines(refilings)])
         .groupBy(*FILING_KEY, *FILING_ORDER)
         .agg(F.count("*").alias("n_lines"), *measure_sums(["net_result"]))
     )
-    # The window sees one row per submission, not per line. The first filing has no time and sorts first.
+    submissions = attributed_lines(refilings).groupBy(*FILING_KEY).agg(F.count_distinct(*FILING_ORDER).alias("n"))
+    fit_one_task = submissions.where(F.col("n") > setting(spark, "rowsPerSlice")).isEmpty()
+    chained = _chain_in_windows(versions) if fit_one_task else _chain_across_tasks(versions)
+    return chained.withColumnRenamed("filed_at", "valid_from").select(
+        *FILING_KEY, "version_no", "filing_id", "valid_from", "valid_to", "n_lines", "net_result"
+    )
+
+
+def _chain_in_windows(versions: DataFrame) -> DataFrame:
+    """Add ``version_no`` and the next version's time, ``valid_to``. A first filing has no time and sorts first."""
     in_order = Window.partitionBy(*FILING_KEY).orderBy(*FILING_ORDER)
-    return versions.select(
-        *FILING_KEY,
-        F.row_number().over(in_order).alias("version_no"),
-        "filing_id",
-        F.col("filed_at").alias("valid_from"),
-        F.lead("filed_at").over(in_order).alias("valid_to"),
-        "n_lines",
-        "net_result",
+    return versions.withColumns(
+        {"version_no": F.row_number().over(in_order), "valid_to": F.lead("filed_at").over(in_order)}
     )
+
+
+def _chain_across_tasks(versions: DataFrame) -> DataFrame:
+    """The same, for a feed that has resubmitted one quarter more often than a window should hold."""
+    numbered = with_positions(versions, FILING_KEY, FILING_ORDER, "place")
+    successors = numbered.selectExpr(*FILING_KEY, "place - 1 AS place", "filed_at AS valid_to")
+    chained = numbered.join(successors, [*FILING_KEY, "place"], "left")
+    return chained.withColumn("version_no", F.col("place").cast("int"))

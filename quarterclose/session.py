@@ -19,7 +19,7 @@ DEFAULT_SETTINGS = {
 LIMITS = {
     # A table up to this size is broadcast in a lookup.
     "maxBroadcastBytes": 64 * 1024 * 1024,
-    # Beyond it, a key with more rows than this is cut into slices.
+    # A key with more rows than this is spread over several tasks.
     "rowsPerSlice": 2_000_000,
 }
 

@@ -8,6 +8,7 @@ import pytest
 
 from quarterclose.jobs.refilings.merge import apply_refilings, merge_refilings, merged_ledger, store_ledger
 from quarterclose.jobs.refilings.refresh import refresh_statement_incrementally
+from quarterclose.jobs.refilings.versions import filing_version_history
 from quarterclose.sinks.output import Output
 from quarterclose.sources.tables import read_table
 from tests.support.builders import line, write_tables
@@ -37,6 +38,11 @@ def test_a_stopped_update_can_be_run_again_and_again(spark, odd_dir, out_dir, jo
     assert [path.stat().st_mtime_ns for path in Path(out_dir).glob("*/*-base/_SUCCESS")] == [stored_at]
 
 
+def test_versions_too_many_for_a_window_are_chained_alike(spark, like_a_cluster, configure, odd_dir):
+    configure({"spark.quarterclose.rowsPerSlice": "1"})
+    assert_same_rows(filing_version_history(spark, odd_dir), run_sql(odd_dir, "filing_version_history"))
+
+
 def test_unattributed_refilings_are_set_aside(spark, tmp_path, out_dir):
     refilings = [refiled(*key, "311", "1") for key in [("1", "1T2024"), ("?", "1T2024"), ("1", "5T2024")]]
     merge_refilings(spark, write_tables(tmp_path, ledger_lines=[], ledger_refilings=refilings), out_dir)
