@@ -2,8 +2,9 @@
 
 A sound ledger passes two kinds of check: a total equals the sum of its direct sub-accounts, and within
 a year a quarter opens with the balance that the quarter before closed with. A balance takes part in up
-to three checks. One that passes any of them is confirmed and stays as it is. For the others, each check
-implies a value, which is proposed if two checks agree on it or if the check has no other suspect.
+to three checks. One that passes any of them is confirmed and stays as it is; the others are in doubt.
+Each check implies a value for a doubtful balance, which is proposed if two checks agree on it or if the
+check has no other suspect.
 
 Balances that share a check are never changed in the same pass, and a mended check confirms all its
 balances, which narrows down the next pass. So every pass leaves fewer failing checks, and the passes
@@ -13,6 +14,7 @@ come to an end. Checks whose blame cannot be placed are reported instead of gues
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarterclose.concurrency import alongside
 from quarterclose.functions.numbers import MONEY, lenient_amount_or_null, money_sum, or_zero
 from quarterclose.functions.periods import period_at, quarter_index
 from quarterclose.jobs.quality.balances import coded_lines, parent_of
@@ -22,8 +24,11 @@ from quarterclose.operators.ledger import BALANCE_TEXTS, LINE_IDENTITY
 from quarterclose.sinks.output import Output
 from quarterclose.workspace import materialize
 
-_BALANCE = ["entity_id", "year", "quarter", "account", "balance"]
-_CHECK = ["entity_id", "year", "check_quarter", "check_account", "check"]
+# No check reaches beyond an operator's year, so one shuffle by these serves all the steps that follow it.
+_BOOK = ["entity_id", "year"]
+_BALANCE = [*_BOOK, "quarter_index", "account", "balance"]
+_CHECK_IN_BOOK = ["check_quarter_index", "check_account", "check"]
+_CHECK = [*_BOOK, *_CHECK_IN_BOOK]
 
 
 def propose_balance_repairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -33,19 +38,32 @@ def propose_balance_repairs(spark: SparkSession, data_dir: str, out_dir: str | N
     the ``proposed_amount``, the likely ``reason``, how many checks it mends and the pass that found it.
     Lines that were delivered again count once.
     """
-    repairs, unresolved = repair(failing_terms(account_balances(coded_lines(spark, data_dir))))
+    accounts = with_expected_accounts(filed_accounts(coded_lines(spark, data_dir)))
+    checks = materialize(run_checks(accounts))
+    repairs = materialize(repair(doubtful_terms(accounts, checks)))
+    proposals = repairs.select(
+        "entity_id",
+        period_at(F.col("quarter_index")).alias("period"),
+        "account",
+        "balance",
+        F.col("amount").alias("filed_amount"),
+        "proposed_amount",
+        "reason",
+        "n_checks",
+        "pass_no",
+    )
     output = Output(spark, out_dir)
-    output.report("unresolved_balance_checks", unresolved)
-    return output.table("balance_repairs", repairs)
+    with alongside(spark, lambda: output.report("unresolved_balance_checks", unresolved_checks(checks, repairs))):
+        return output.table("balance_repairs", proposals)
 
 
-def account_balances(lines: DataFrame) -> DataFrame:
-    """Both balances per operator, ``quarter`` and account, and whether a cell behind each was unreadable."""
+def filed_accounts(lines: DataFrame) -> DataFrame:
+    """Both balances per operator, quarter and account, and whether a cell behind each was unreadable."""
     read = lines.withColumns({side: lenient_amount_or_null(F.col(text)) for side, text in BALANCE_TEXTS.items()})
     return materialize(
         read.select(*LINE_IDENTITY)
         .distinct()
-        .groupBy("entity_id", quarter_index(F.col("period")).alias("quarter"), "account")
+        .groupBy("entity_id", quarter_index(F.col("period")).alias("quarter_index"), "account")
         .agg(
             *[money_sum(side).alias(side) for side in BALANCE_TEXTS],
             *[F.bool_or(F.isnull(side)).alias(f"{side}_is_unreadable") for side in BALANCE_TEXTS],
@@ -53,118 +71,117 @@ def account_balances(lines: DataFrame) -> DataFrame:
     )
 
 
-def irregular_accounts(filed: DataFrame) -> DataFrame:
-    """The accounts that some of an operator's filings lack, with those ``absences``.
+def with_expected_accounts(filed: DataFrame) -> DataFrame:
+    """Add a row without balances wherever a filing lacks an account that most of the operator's filings have.
 
-    An account that is in at most half of the filings ``is_stray``; any other is expected in all of them.
+    An account that is in at most half of them ``is_stray``.
     """
-    filings = filed.groupBy("entity_id").agg(F.collect_set("quarter").alias("filings"))
-    return materialize(
+    filings = filed.groupBy("entity_id").agg(F.collect_set("quarter_index").alias("filings"))
+    irregular = materialize(
         filed.groupBy("entity_id", "account")
-        .agg(F.collect_list("quarter").alias("used"))
+        .agg(F.collect_list("quarter_index").alias("used"))
         .join(filings, "entity_id")
         .withColumn("absences", F.array_except("filings", "used"))
         .where(F.size("absences") > 0)
         .select("entity_id", "account", "absences", (F.size("absences") >= F.size("used")).alias("is_stray"))
     )
+    missing = irregular.where("NOT is_stray").withColumn("quarter_index", F.explode("absences"))
+    marked = lookup(filed, irregular.where("is_stray").drop("absences"), ["entity_id", "account"], "left")
+    return append_all([marked, missing.drop("absences")]).withColumn("year", F.shiftright("quarter_index", 2))
 
 
-def failing_terms(filed: DataFrame) -> DataFrame:
-    """Every balance of every failing check: a small part of the ledger, and all that the passes need."""
-    irregular = irregular_accounts(filed)
-    missing = irregular.where("NOT is_stray").select("entity_id", "account", F.explode("absences").alias("quarter"))
-    accounts = append_all([filed, missing]).withColumn("year", F.shiftright("quarter", 2))
+def run_checks(accounts: DataFrame) -> DataFrame:
+    """Every check that has balances on both sides, with the ``difference`` between the sides."""
     has_both_sides = F.min("adds") < F.max("adds")
-    checks = materialize(
-        _terms(_balances(_by_year(accounts)))
+    return (
+        _terms(_balances(accounts.repartition(*_BOOK)))
         .groupBy(*_CHECK)
         .agg(F.when(has_both_sides, money_sum(_signed(F.col("amount")))).alias("difference"))
         .dropna()
     )
+
+
+def doubtful_terms(accounts: DataFrame, checks: DataFrame) -> DataFrame:
+    """Each doubtful balance with each of its checks: a small part of the ledger, and all that the passes need."""
     failing = checks.where(F.col("difference") != 0).select(*_CHECK)
-    state = F.when(F.isnull("amount"), "missing").when(F.col("is_unreadable"), "unreadable")
-    involved = (
-        lookup(_terms(_balances(accounts)), failing, _CHECK, "left_semi")
-        .join(irregular, ["entity_id", "account"], "left")
-        .select(*_BALANCE, "amount", state.when(F.col("is_stray"), "stray").alias("state"))
-        .distinct()
-    )
-    return _still_failing(_by_year(_terms(involved).join(checks, _CHECK)).withColumn("is_confirmed", F.lit(False)))
+    balances = _balances(accounts)
+    involved = lookup(_terms(balances), failing, _CHECK, "left_semi").select(*balances.columns).distinct()
+    return _unconfirmed(_terms(involved).join(checks, _CHECK).repartition(*_BOOK))
 
 
-def repair(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The proposed repairs, and the checks that still fail after them."""
-    repairs = []
+def repair(terms: DataFrame) -> DataFrame:
+    """One row per repaired balance, from as many passes as find something."""
+    is_repaired, passes = F.col("repair").isNotNull(), []
     while True:
         judged = materialize(_with_repair(terms))
-        repairs.append(judged.where(F.col("repair").isNotNull()).withColumn("pass_no", F.lit(len(repairs) + 1)))
-        if repairs[-1].isEmpty():
-            break
-        change = F.col("repair.proposed_amount") - or_zero(F.col("amount"))
-        shift = F.sum(_signed(change)).over(Window.partitionBy(*_CHECK))
-        mended = _by_year(judged).withColumn("difference", F.col("difference") + or_zero(shift))
-        terms = _still_failing(mended.drop("repair"))
-    proposals = append_all(repairs).select(
-        "entity_id",
-        period_at(F.col("quarter")).alias("period"),
-        "account",
-        "balance",
-        F.col("amount").alias("filed_amount"),
-        "repair.proposed_amount",
-        "repair.reason",
-        "repair.n_checks",
-        "pass_no",
-    )
-    unresolved = judged.select(
-        "entity_id",
-        period_at(F.col("check_quarter")).alias("period"),
-        F.col("check_account").alias("account"),
-        "check",
-        "difference",
+        passes.append(judged.where(is_repaired).select("repair.*", "amount", F.lit(len(passes) + 1).alias("pass_no")))
+        if passes[-1].isEmpty():
+            return append_all(passes).distinct()
+        shift = F.sum(_effect_of(F.col("repair.proposed_amount"))).over(Window.partitionBy(*_CHECK))
+        terms = _unconfirmed(
+            judged.withColumn("book_changed", F.bool_or(is_repaired).over(Window.partitionBy(*_BOOK)))
+            .where("book_changed")
+            .withColumn("difference", F.col("difference") + or_zero(shift))
+            .select(*terms.columns)
+        )
+
+
+def unresolved_checks(checks: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The checks that fail even with the repairs applied."""
+    shifts = _terms(repairs).groupBy(*_CHECK).agg(F.sum(_effect_of(F.col("proposed_amount"))).alias("shift"))
+    return (
+        checks.where(F.col("difference") != 0)
+        .join(shifts, _CHECK, "left")
+        .select(
+            "entity_id",
+            period_at(F.col("check_quarter_index")).alias("period"),
+            F.col("check_account").alias("account"),
+            "check",
+            (F.col("difference") + or_zero(F.col("shift"))).alias("difference"),
+        )
+        .where(F.col("difference") != 0)
     )
-    return proposals.distinct(), unresolved.distinct()
 
 
 def _balances(accounts: DataFrame) -> DataFrame:
-    """One row for each account's opening ``balance`` and one for its closing balance."""
-    sides = [column for side in BALANCE_TEXTS for column in (F.lit(side), side, f"{side}_is_unreadable")]
-    return accounts.select(*_BALANCE[:-1], F.stack(F.lit(2), *sides).alias("balance", "amount", "is_unreadable"))
+    """One row for each account's opening and closing ``balance``, with a ``state`` if it is odd in itself."""
+    sides = []
+    for side in BALANCE_TEXTS:
+        state = F.when(F.isnull(side), "missing").when(F.col(f"{side}_is_unreadable"), "unreadable")
+        sides += [F.lit(side), F.col(side), state.when(F.col("is_stray"), "stray")]
+    stacked = F.stack(F.lit(2), *sides).alias("balance", "amount", "state")
+    return accounts.select(*_BOOK, "quarter_index", "account", stacked)
 
 
 def _terms(balances: DataFrame) -> DataFrame:
     """Each balance once per check that it may be part of, saying whether it ``adds`` or subtracts there."""
-    account, quarter, is_opening = F.col("account"), F.col("quarter"), F.col("balance") == "opening"
+    account, quarter, is_opening = F.col("account"), F.col("quarter_index"), F.col("balance") == "opening"
     total = F.when(is_opening, "opening_total").otherwise("closing_total")
-    memberships = [
-        (quarter, account, total, F.lit(True)),
-        (quarter, parent_of(account), total, F.lit(False)),
-        (F.when(is_opening, quarter).otherwise(quarter + 1), account, F.lit("carry"), is_opening),
-    ]
-    terms = balances.select("*", F.stack(F.lit(3), *sum(memberships, ())).alias(*_CHECK[2:], "adds"))
-    starts_a_year = (F.col("check") == "carry") & (F.col("check_quarter") % 4 == 0)
+    as_total = [quarter, account, total, F.lit(True)]
+    as_part = [quarter, parent_of(account), total, F.lit(False)]
+    as_carried = [F.when(is_opening, quarter).otherwise(quarter + 1), account, F.lit("carry"), is_opening]
+    terms = balances.select("*", F.stack(F.lit(3), *as_total, *as_part, *as_carried).alias(*_CHECK_IN_BOOK, "adds"))
+    starts_a_year = (F.col("check") == "carry") & (F.col("check_quarter_index") % 4 == 0)
     return terms.where(~starts_a_year)
 
 
-def _still_failing(terms: DataFrame) -> DataFrame:
-    """Let each passing check confirm its balances, then drop it."""
-    passes = F.col("difference") == 0
-    is_confirmed = F.col("is_confirmed") | F.bool_or(passes).over(Window.partitionBy(*_BALANCE))
-    return terms.withColumn("is_confirmed", is_confirmed).where(~passes)
+def _unconfirmed(terms: DataFrame) -> DataFrame:
+    """The terms of the balances that pass none of their checks."""
+    passes_any = F.bool_or(F.col("difference") == 0).over(Window.partitionBy(*_BALANCE))
+    return terms.withColumn("is_confirmed", passes_any).where("NOT is_confirmed").drop("is_confirmed")
 
 
 def _with_repair(terms: DataFrame) -> DataFrame:
     """One pass: add each balance's accepted ``repair``, if it has one."""
     per_check, per_balance = Window.partitionBy(*_CHECK), Window.partitionBy(*_BALANCE)
     amount, implied, state = or_zero(F.col("amount")), F.col("implied"), F.col("state")
-    is_open, is_suspect = ~F.col("is_confirmed"), F.col("suspicion").isNotNull()
     suspicion = (
         F.when(state.isin("missing", "unreadable") | ((state == "stray") & (implied == 0)), state)
         .when(implied == -amount, "sign")
         .when(implied * 100 == amount, "decimal_point")
     )
-    is_only_suspect = (F.count_if(is_open).over(per_check) == 1) | (
-        is_suspect & (F.count("suspicion").over(per_check) == 1)
-    )
+    is_suspect = F.col("suspicion").isNotNull()
+    is_only_suspect = (F.count("*").over(per_check) == 1) | (is_suspect & (F.count("suspicion").over(per_check) == 1))
     # Bids compare field by field: mending more checks wins, and the balance's own key settles ties.
     bid = F.struct(
         "n_checks",
@@ -176,9 +193,9 @@ def _with_repair(terms: DataFrame) -> DataFrame:
     )
     return (
         terms.withColumn("implied", (amount - _signed(F.col("difference"))).cast(MONEY))
-        .withColumn("suspicion", F.when(is_open, suspicion))
+        .withColumn("suspicion", suspicion)
         .withColumn("n_checks", F.count("*").over(Window.partitionBy(*_BALANCE, "implied")).cast("int"))
-        .withColumn("bid", F.when(is_open & ((F.col("n_checks") > 1) | is_only_suspect), bid))
+        .withColumn("bid", F.when((F.col("n_checks") > 1) | is_only_suspect, bid))
         .withColumn("bid", F.max("bid").over(per_balance))
         .withColumn("wins_check", F.col("bid") == F.max("bid").over(per_check))
         .withColumn("repair", F.when(F.bool_and("wins_check").over(per_balance), F.col("bid")))
@@ -190,6 +207,6 @@ def _signed(amount: Column) -> Column:
     return F.when(F.col("adds"), amount).otherwise(-amount)
 
 
-def _by_year(terms: DataFrame) -> DataFrame:
-    """No check reaches beyond an operator's year, so this one shuffle serves all that follows it."""
-    return terms.repartition("entity_id", "year")
+def _effect_of(proposed_amount: Column) -> Column:
+    """How much a term's repair changes the difference of its check."""
+    return _signed(proposed_amount - or_zero(F.col("amount")))

@@ -2,15 +2,17 @@
 
 import json
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from quarterclose.jobs.quality.lines import quarantine_ledger_lines
 from quarterclose.jobs.quality.repairs import propose_balance_repairs
+from tests.support import brute_force
 from tests.support.builders import line, table_rows, write_tables
-from tests.support.compare import rows_of, stored_rows, tuples_of
+from tests.support.compare import rows_of, run_sql, stored_rows, tuples_of
 
 LEAVES = ["3111", "3112", "312", "32", "411", "412"]
 ACCOUNTS = ["3", "31", "311", "4", "41", *LEAVES]
@@ -72,7 +74,53 @@ def test_blame_that_cannot_be_placed_is_reported(spark, sound_ledger, tmp_path,
     assert list(check.values())[:4] == [1, "4T2024", "41", "closing_total"]
 
 
-def test_each_balance_gets_at_most_one_real_change(spark, data_dir):
-    repairs = rows_of(propose_balance_repairs(spark, data_dir))
-    assert 0 < len(repairs) == len({tuple(row.values())[:4] for row in repairs})
-    assert all(row["proposed_amount"] != (row["filed_amount"] or 0) for row in repairs)
+def check_differences(balances):
+    """The difference of every check that has both sides, from balances by operator, period, account and side."""
+    differences, parts = {}, defaultdict(int)
+    for (operator, period, account, side), amount in balances.items():
+        parts[operator, period, account[:-1], side] += amount
+    for (operator, period, account, side), amount in balances.items():
+        if (operator, period, account, side) in parts:
+            differences[operator, period, account, f"{side}_total"] = amount - parts[operator, period, account, side]
+        before = (operator, f"{int(period[0]) - 1}{period[1:]}", account, "closing")
+        if side == "opening" and before in balances:
+            differences[operator, period, account, "carry"] = amount - balances[before]
+    return differences
+
+
+def test_repairs_break_no_check_and_what_still_fails_is_reported(spark, data_dir, out_dir):
+    lines = [row for row in run_sql(data_dir, "attributed_lines") if row["account"]]
+    balances, filings, uses = defaultdict(int), defaultdict(set), defaultdict(set)
+    identity = ["entity_id", "period", "account", "read_opening", "read_closing"]
+    for operator, period, account, *amounts in brute_force.grouped(lines, *identity):
+        filings[operator].add(period)
+        uses[operator, account].add(period)
+        for side, amount in zip(CELLS, amounts):
+            balances[operator, period, account, side] += amount or 0
+    for (operator, account), used in uses.items():
+        if 2 * len(used) > len(filings[operator]):
+            balances.update(dict.fromkeys(product([operator], filings[operator] - used, [account], CELLS), 0))
+
+    repairs = rows_of(propose_balance_repairs(spark, data_dir, out_dir))
+    proposed = {tuple(row.values())[:4]: row["proposed_amount"] for row in repairs}
+    assert 0 < len(proposed) == len(repairs)
+    before = {check for check, difference in check_differences(balances).items() if difference}
+    after = {check: difference for check, difference in check_differences(balances | proposed).items() if difference}
+    assert after.keys() <= before
+    assert len(before) - len(after) == sum(row["n_checks"] for row in repairs)
+    reported = stored_rows(f"{out_dir}/reports/unresolved_balance_checks")
+    assert {tuple(row.values())[:4]: row["difference"] for row in reported} == after
+
+
+def test_balances_held_out_of_the_sample_are_recovered(spark, sample_dir, tmp_path):
+    lines = {row["line_id"]: row for row in table_rows(sample_dir, "ledger_lines")}
+    accounts = brute_force.grouped(run_sql(sample_dir, "attributed_lines"), "entity_id", "period", "account")
+    single = sorted(key for key, rows in accounts.items() if len(rows) == 1 and rows[0]["closing"])
+    held_out = {key: accounts[key][0] for key in random.Random(9).sample(single, 300)}
+    for row in held_out.values():
+        lines[row["line_id"]]["vl_saldo_final"] = None
+    repairs = propose_balance_repairs(spark, write_tables(tmp_path, ledger_lines=lines.values()))
+    closings = tuples_of(repairs.where("balance = 'closing'"), "entity_id", "period", "account", "proposed_amount")
+    outcomes = [row[3] == held_out[row[:3]]["closing"] for row in closings if row[:3] in held_out]
+    assert len(outcomes) >= 0.75 * len(held_out)
+    assert sum(outcomes) >= 0.95 * len(outcomes)
