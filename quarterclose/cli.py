@@ -48,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             job(spark, data_dir, out_dir, **options)
         else:
             Output(spark, out_dir).table(name, job(spark, data_dir, **options))
-    except (InconsistentOperatorsError, MissingColumnsError) as refusal:
+    except (FileExistsError, InconsistentOperatorsError, MissingColumnsError) as refusal:
         logger.error("%s", refusal)
         return 1
     logger.info("%s finished; its output is in %s", name, out_dir)

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,18 +23,31 @@ _WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommi
 class Output:
     """Writes named tables below one folder and hands back what a reader would find there.
 
-    Writing a name again replaces that table and nothing else. Without ``folder``, a new one is taken
-    in the cluster's shared folder.
+    Writing a name again replaces that table and nothing else, and what was put in the folder by other means
+    is never replaced. Without ``folder``, a new one is taken in the cluster's shared folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark)
+        self._is_shared = bool(folder)
+        self._claiming = threading.Lock()
 
     def path(self, name: str) -> str:
         """Where the table of this name lies."""
         return f"{self.folder}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path to write a table to. Fails if its top folder exists and no job of this library made it."""
+        top = name.partition("/")[0]
+        mark = self.path(f"_WRITES_{top}")
+        with self._claiming:
+            if self._is_shared and not files.exists(self.spark, mark):
+                if files.exists(self.spark, self.path(top)):
+                    raise FileExistsError(f"{self.path(top)} was not written by quarterclose, so it is left alone.")
+                files.write_text(self.spark, mark, "")
+        return self.path(name)
+
     def is_complete(self, name: str) -> bool:
         """Whether the table of this name was written to the end."""
         return files.exists(self.spark, self.path(f"{name}/_SUCCESS"))
@@ -48,7 +62,7 @@ class Output:
 
     def table(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table, with one sub-folder per value of the ``split_by`` columns."""
-        rows.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*split_by).parquet(self.path(name))
+        rows.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*split_by).parquet(self.claim(name))
         return self.read(rows.schema, name)
 
     def by_period(self, name: str, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -66,7 +80,7 @@ class Output:
     def csv(self, name: str, rows: DataFrame) -> None:
         """Write comma-separated UTF-8 with a header, keeping padding, quotes and line breaks intact."""
         rows.write.csv(
-            self.path(name),
+            self.claim(name),
             mode="overwrite",
             header=True,
             escape='"',
@@ -83,7 +97,7 @@ class Output:
         """Log a run's key figures and keep them in ``reports/<name>.json``."""
         text = json.dumps(figures, default=str, ensure_ascii=False)
         logger.info("%s: %s", name, text)
-        files.write_text(self.spark, self.path(f"reports/{name}.json"), text + "\n")
+        files.write_text(self.spark, self.claim(f"reports/{name}.json"), text + "\n")
 
 
 def nothing_to_write(name: str, rows: DataFrame) -> bool:

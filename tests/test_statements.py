@@ -115,7 +115,7 @@ def test_statement_workbooks_hold_the_statement(spark, data_dir):
 
 def test_exported_block_workbooks_consolidate_to_the_statement(spark, sample_dir, tmp_path, out_dir):
     export_block_workbooks(spark, sample_dir, out_dir, operators_per_folder=4)
-    assert Path(out_dir, "block_workbooks/part_00002/base_calculo_dinamico_X_30_06_2026.xlsx").exists()
+    assert Path(out_dir, "block_workbooks/2026-06-30/part_00002/base_calculo_dinamico_X_30_06_2026.xlsx").exists()
     import_block_folders(spark, f"{out_dir}/block_workbooks", f"{tmp_path}/data")
     consolidated = consolidate_stored_blocks(spark, f"{tmp_path}/data")
     assert_same_rows(consolidated.drop("folder"), run_sql(sample_dir, "income_statement"))
