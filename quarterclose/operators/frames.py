@@ -29,6 +29,16 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """A hash of all columns of a row. Those that Spark cannot hash count as their text."""
+    return F.xxhash64(
+        *[
+            column_named(name).cast("string") if "map<" in kind or "variant" in kind else column_named(name)
+            for name, kind in rows.dtypes
+        ]
+    )
+
+
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns that are about to be filtered on.
 

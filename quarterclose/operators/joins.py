@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarterclose.operators.frames import content_hash
 from quarterclose.session import setting
-from quarterclose.workspace import materialize
+from quarterclose.workspace import materialize, stored
 
 _BYTES_PER_FIELD = 16
+_IDS_PER_PARTITION = 2**33
 
 # Bounds the broadcast list of hot keys. Any further key has under one part in this many rows, and joins whole.
 _MAX_HOT_KEYS = 10_000
@@ -19,19 +21,27 @@ def lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join that never sends a hot key of ``facts`` to one task.
 
-    The table is measured, unless the caller already knows whether it ``is_small``. If it fits, it is
-    broadcast and the facts stay where they are. Otherwise both are shuffled, with each hot key cut into
-    as many slices as its count calls for.
+    The table is computed once and measured, unless the caller already knows whether it ``is_small``. If it
+    fits, it is broadcast and the facts stay where they are. Otherwise both are shuffled, with each hot key
+    cut into as many slices as its count calls for.
     """
-    if fits_broadcast(table) if is_small is None else is_small:
+    if is_small is None:
+        table = stored(table)
+        is_small = fits_broadcast(table)
+    if is_small:
         return facts.join(F.broadcast(table), list(on), how)
 
     n_slices = F.ceil(F.count("*") / setting(facts.sparkSession, "rowsPerSlice")).cast("int")
     counted = facts.groupBy(*on).agg(n_slices.alias("_slices")).where(F.col("_slices") > 1)
     hot_keys = F.broadcast(materialize(counted.orderBy(F.desc("_slices")).limit(_MAX_HOT_KEYS)))
+    if hot_keys.isEmpty():
+        return facts.join(table, list(on), how)
+
     slices = F.coalesce("_slices", F.lit(1))
-    # The partition number also parts identical rows, and unlike a random salt it is the same in a retry.
-    salted = facts.join(hot_keys, list(on), "left").withColumn("_slice", F.spark_partition_id() % slices)
+    # Dealing rows out in turn parts even identical ones. Sorted by content first, they fall alike in a retry.
+    lined_up = facts.join(hot_keys, list(on), "left").sortWithinPartitions(F.when(slices > 1, content_hash(facts)))
+    turn = F.monotonically_increasing_id() % _IDS_PER_PARTITION + F.spark_partition_id()
+    salted = lined_up.withColumn("_slice", (turn % slices).cast("int"))
     copied = table.join(hot_keys, list(on), "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.drop("_slices").join(copied.drop("_slices"), [*on, "_slice"], how).drop("_slice")
 

@@ -1,5 +1,6 @@
 """Intermediate results, kept where they outlive any executor."""
 
+import re
 import tempfile
 import uuid
 
@@ -7,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterclose.session import is_local
 
+# Steps of a logical plan that shuffle or run Python.
+_COSTLY_STEP = re.compile(r"^[ :+-]*(Aggregate|Deduplicate|Join|Window|Sort|MapIn\w+) ", re.MULTILINE)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
@@ -20,9 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def run_folder(spark: SparkSession) -> str:
+    """The folder with all that this application keeps in the shared folder. Once it has ended, nothing needs it."""
+    return f"{shared_folder(spark).rstrip('/')}/quarterclose-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing has used."""
-    return f"{shared_folder(spark).rstrip('/')}/quarterclose-{uuid.uuid4().hex}"
+    """A path in the run's folder that nothing has used."""
+    return f"{run_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,3 +44,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Rows that are cheap to read again: materialized, unless they only filter and project a stored table."""
+    return materialize(rows) if _COSTLY_STEP.search(rows._jdf.queryExecution().analyzed().toString()) else rows
