@@ -1,7 +1,10 @@
 """Packing tokenized documents into training sequences by the sum-of-squares rule.
 
 The rule is from Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing" (2006). It keeps the gaps of
-the open sequences varied, so that later pieces find one that they fill exactly.
+the open sequences varied, so that later pieces find one that they fill exactly. Where lengths cannot fill each
+other's gaps, as with many copies of one document, it opens sequences for variety's sake that stay half empty. So
+each group is also packed longest piece first, with the rule choosing among open sequences only, and the packing
+with fewer sequences is kept.
 """
 
 from collections import defaultdict
@@ -56,7 +59,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pieces_per_group: i
     """Add to each piece a ``sequence_id`` and its ``offset`` there, without gaps from 0.
 
     Pieces are sorted by ``length`` and dealt in turn to groups of at most ``pieces_per_group``, so every group
-    has the same mix of lengths. Each is packed by one task, longest piece first, which sees only the lengths.
+    has the same mix of lengths. Each is packed by one task, which sees only the lengths.
     Pieces of equal length go by a hash of their rows, so reruns agree. A null length counts as 0, and one that
     is negative or above ``capacity`` is refused.
     """
@@ -70,8 +73,13 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pieces_per_group: i
     dealt = ranked.select("key", "length", "rank", (F.col("rank") % n_groups).alias("group"))
 
     def pack_group(group: pa.Table) -> pa.Table:
-        group = group.sort_by("rank")
-        bins, offsets = sum_of_squares(group["length"].to_numpy(), capacity)
+        longest_first = group.sort_by("rank")
+        shuffled = longest_first.take(np.random.RandomState(0).permutation(len(group)))
+        packings = [
+            (order, *sum_of_squares(order["length"].to_numpy(), capacity, opens_freely))
+            for order, opens_freely in ((longest_first, False), (shuffled, True))
+        ]
+        group, bins, offsets = min(packings, key=lambda packing: packing[1].max())
         sequence_ids = bins * n_groups + group["group"].to_numpy()
         return pa.table({"key": group["key"], "sequence_id": sequence_ids, "offset": offsets})
 
@@ -88,15 +96,16 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", "length", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
 
 
-def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def sum_of_squares(lengths: np.ndarray, capacity: int, opens_freely: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The bin and the offset of each item, placed in the order given.
 
     With N(g) open bins that have a gap of g, an item goes where the sum of all N(g) squared becomes smallest.
-    Full bins do not count, and a new bin is always a choice. Of equal choices the tightest fit wins.
+    Full bins do not count, and of equal choices the tightest fit wins. A new bin is a choice like any other if it
+    ``opens_freely``, and else the last resort.
     """
     # How the sum changes if a bin with each gap goes, or comes. A gap of ``capacity`` stands for a new bin.
     if_gone, if_come = np.full(capacity + 1, np.inf), np.ones(capacity + 1)
-    if_gone[capacity] = if_come[0] = if_come[capacity] = 0
+    if_gone[capacity], if_come[0] = 0 if opens_freely else 4 * len(lengths), 0
     with_gap = defaultdict(list)
     bins, offsets, n_bins = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), 0
 
