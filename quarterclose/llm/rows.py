@@ -1,6 +1,5 @@
 """Working on a caller's rows without disturbing, or being disturbed by, their other columns."""
 
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import TypeVar
 
@@ -36,7 +35,7 @@ def with_computed(rows: DataFrame, compute: Callable[..., Sequence], schema: str
         rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
     ship_code_with_tasks()
     # Coming from a generator, the result is computed once even if it is filtered on later.
-    result = _unused_name()
+    result = _unused_name(rows.columns + fields.names)
     computed = rows.withColumn(result, F.explode(F.array(F.arrow_udf(run, fields)(*inputs))))
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
@@ -69,7 +68,7 @@ def keyed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def unnested(rows: DataFrame, outputs: Mapping[str, Column]) -> DataFrame:
     """The caller's columns again, with the outputs added."""
-    result = _unused_name()
+    result = _unused_name(rows.schema["row"].dataType.names + list(outputs))
     flat = rows.select("row.*", F.struct(*[value.alias(name) for name, value in outputs.items()]).alias(result))
     return flat.withColumns({name: F.col(result)[name] for name in outputs}).drop(result)
 
@@ -79,5 +78,5 @@ def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def _unused_name() -> str:
-    return f"_{uuid.uuid4().hex}"
+def _unused_name(names: Sequence[str]) -> str:
+    return "_" * (max(map(len, names)) + 1)
