@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterclose.functions.numbers import quotient
+from quarterclose.functions.numbers import clamp, quotient
 from quarterclose.llm.apportionment import capped_shares, sainte_lague
 from quarterclose.llm.rows import keyed, nested, unnested
 from quarterclose.llm.words import word_count
@@ -28,9 +28,7 @@ MAX_SOURCES = 200_000
 # A block is made smaller than the recipe says until the average source has this many, which keeps rounding slight.
 _MIN_BLOCKS_PER_SOURCE = 1000
 
-_PLAN = """
-    source string, number bigint, source_size bigint, target double, block_size bigint, n_blocks bigint,
-    bounds array<bigint>"""
+_PLAN = "source string, number bigint, source_size bigint, target double, block_size bigint, bounds array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -67,7 +65,7 @@ def mix(documents: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
 
     - ``size``, ``source_size``, and the source's ``target``: its share by weight, with what the limit on epochs
       denies some sources shared among the others.
-    - ``spans``: the ``shard``, ``epoch`` and ``block`` of each stretch taken, its ``start`` and its ``length``.
+    - ``spans``: each stretch of the row that a ``shard`` takes, with its ``start`` and ``length``.
     - ``taken``: the sum of those lengths. A source's sum is within a few blocks of its target.
 
     Null is a source like any other. A null or negative size is 0, and nothing is taken of it. Repeated rows are
@@ -80,17 +78,15 @@ def mix(documents: DataFrame, recipe: Recipe, size: Column | None = None) -> Dat
         draw=F.xxhash64(F.lit(recipe.seed), "doc_id"),
         content=content_hash(documents),
     )
-    plan = _plan(stored, recipe)
+    plan = plan_mixture(stored, recipe)
     sources = F.broadcast(plan.drop("bounds").withColumnRenamed("source", "planned"))
     planned = stored.join(sources, F.col("source").eqNullSafe(F.col("planned")))
-    drawn = _draw_spans(planned.where(F.col("size") > 0), plan, recipe)
-    taken = drawn.groupBy("key").agg(
-        F.sort_array(F.collect_list(F.struct("shard", "epoch", "block", "start", "length"))).alias("spans"),
-        F.sum("length").alias("taken"),
-    )
+    drawn = _spans(planned.where(F.col("size") > 0), _chosen_blocks(plan, recipe), recipe)
+    spans = F.sort_array(F.collect_list(F.struct("shard", "start", "length")))
+    taken = drawn.groupBy("key").agg(spans.alias("spans"), F.sum("length").alias("taken"))
     outputs = {name: F.col(name) for name in ("size", "source_size", "target")}
     outputs |= {"taken": F.coalesce("taken", F.lit(0)), "spans": F.coalesce("spans", F.array())}
-    return unnested(planned.join(taken, "key", "left"), outputs)
+    return unnested(lookup(planned, taken, ["key"], "left"), outputs)
 
 
 def mix_whole_documents(documents: DataFrame, recipe: Recipe, size: Column | None = None) -> DataFrame:
@@ -101,9 +97,9 @@ def mix_whole_documents(documents: DataFrame, recipe: Recipe, size: Column | Non
     return mixed.select("row", F.explode(F.filter("spans", lambda span: span["start"] == 0))).select("row.*")
 
 
-def _plan(stored: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per source. Shard j takes its blocks in the turns from ``bounds[j]`` up to ``bounds[j + 1]``."""
-    totals = stored.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).toArrow()
+def plan_mixture(sized: DataFrame, recipe: Recipe) -> DataFrame:
+    """One row per ``source`` of rows with a ``size``. Its quota in shard j is ``bounds[j + 1] - bounds[j]`` blocks."""
+    totals = sized.groupBy("source").agg(F.sum("size").alias("size")).limit(MAX_SOURCES + 1).toArrow()
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"A mix can have at most {MAX_SOURCES} sources.")
     totals = totals.sort_by("source")
@@ -123,46 +119,47 @@ def _plan(stored: DataFrame, recipe: Recipe) -> DataFrame:
         "source_size": sizes,
         "target": targets,
         "block_size": np.full(len(sizes), block_size),
-        "n_blocks": n_blocks,
         "bounds": pa.array(list(bounds), pa.list_(pa.int64())),
     }
-    return stored.sparkSession.createDataFrame(pa.table(columns), _PLAN)
+    return sized.sparkSession.createDataFrame(pa.table(columns), _PLAN)
+
+
+def _chosen_blocks(plan: DataFrame, recipe: Recipe) -> DataFrame:
+    """The runs of blocks that fill each quota, as the source's tokens from ``run_begin`` up to ``run_end``."""
+    block_size, source_size = F.col("block_size"), F.col("source_size")
+    n_blocks = quotient(source_size + block_size - 1, block_size)
+    first_block = F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), F.greatest(n_blocks, F.lit(1)))
+
+    def token_at(bound: Column) -> Column:
+        block = first_block + F.get("bounds", bound) - F.col("lap") * n_blocks
+        return clamp(block * block_size, 0, source_size)
+
+    return (
+        plan.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(recipe.n_shards - 1))))
+        .withColumn("lap", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs))))
+        .withColumns({"run_begin": token_at(F.col("shard")), "run_end": token_at(F.col("shard") + 1)})
+        .where(F.col("run_begin") < F.col("run_end"))
+        .select("number", "source_size", "shard", "run_begin", "run_end")
+    )
 
 
-def _draw_spans(planned: DataFrame, plan: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row for each part of a document that lies in a block which some shard takes."""
-    block, block_size, n_blocks = F.col("block"), F.col("block_size"), F.col("n_blocks")
-    first_block = F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), n_blocks).alias("first_block")
-    narrow = planned.select("key", "number", "draw", "content", "size", "block_size", "n_blocks", first_block)
+def _spans(planned: DataFrame, runs: DataFrame, recipe: Recipe) -> DataFrame:
+    """Lay each source's documents end to end, and give one row for each overlap of a document with a run."""
+    narrow = planned.select("key", "number", "source_size", "draw", "content", "size")
     laid_out = with_running_total(narrow, ["number"], ["draw", "content", "key"], "size")
     begin, end = F.col("running_total") - F.col("size"), F.col("running_total")
-    blocks = F.sequence(quotient(begin, block_size), quotient(end - 1, block_size))
-    start = F.greatest(begin, block * block_size)
-    offered = (
-        laid_out.withColumn("block", F.explode(blocks))
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
-        .select(
-            "key",
-            "number",
-            "n_blocks",
-            "epoch",
-            "block",
-            (start - begin).alias("start"),
-            (F.least(end, (block + 1) * block_size) - start).alias("length"),
-            (F.pmod(block - F.col("first_block"), n_blocks) + F.col("epoch") * n_blocks).alias("turn"),
-        )
-    )
 
-    # Turns meet quotas in cells about as wide as a quota, so a turn is not tried against every shard.
-    def cell(turn: Column) -> Column:
-        return quotient(turn * recipe.n_shards, n_blocks)
+    # Documents and runs meet in cells about as long as a run, so a document is not tried against every shard.
+    def cell(token: Column) -> Column:
+        return quotient(token, quotient(F.col("source_size"), F.lit(recipe.n_shards)) + 1)
+
+    def in_cells(rows: DataFrame, first: Column, after: Column) -> DataFrame:
+        return rows.withColumn("cell", F.explode(F.sequence(cell(first), cell(after - 1))))
 
-    quotas = (
-        plan.select("number", "n_blocks", "bounds", F.posexplode("bounds").alias("shard", "first_turn"))
-        .withColumn("last_turn", F.get("bounds", F.col("shard") + 1) - 1)
-        .where(F.col("first_turn") <= F.col("last_turn"))
-        .withColumn("cell", F.explode(F.sequence(cell(F.col("first_turn")), cell(F.col("last_turn")))))
-        .drop("n_blocks", "bounds")
+    runs = in_cells(runs, F.col("run_begin"), F.col("run_end")).drop("source_size")
+    first, after = F.greatest(begin, "run_begin"), F.least(end, "run_end")
+    return (
+        lookup(in_cells(laid_out, begin, end), runs, ["number", "cell"])
+        .where((first < after) & (cell(first) == F.col("cell")))
+        .select("key", "shard", (first - begin).alias("start"), (after - first).alias("length"))
     )
-    met = lookup(offered.withColumn("cell", cell(F.col("turn"))), quotas, ["number", "cell"])
-    return met.where(F.col("turn").between(F.col("first_turn"), F.col("last_turn")))
