@@ -19,6 +19,7 @@ from quarterclose.functions.numbers import quotient
 from quarterclose.llm.rows import keyed, nested, once_per_worker, text_or_empty, unnested, with_computed
 from quarterclose.llm.tokenizing import IdEncoder
 from quarterclose.operators.frames import content_hash, require_columns
+from quarterclose.operators.joins import lookup
 from quarterclose.operators.ordering import with_positions
 from quarterclose.session import ship_code_with_tasks
 
@@ -85,7 +86,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, pieces_per_group: i
 
     ship_code_with_tasks()
     places = dealt.groupBy("group").applyInArrow(pack_group, "key bigint, sequence_id bigint, offset bigint")
-    return unnested(stored.join(places, "key"), {name: F.col(name) for name in ("sequence_id", "offset")})
+    return unnested(lookup(stored, places, ["key"]), {name: F.col(name) for name in ("sequence_id", "offset")})
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences, and list where each piece lies."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    return pack(token_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,22 @@ def line_model(spark: SparkSession, data_dir: str) -> ChainCrf:
     return train_line_model(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """The packed pieces of documents, with a checksum in place of their token ids."""
+def token_pieces(documents: DataFrame) -> DataFrame:
+    """The pieces of documents, ready for packing, with their token ids and a checksum of those."""
     pieces = cut_into_pieces(documents.select("doc_id", "text"), tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_verdicts,
+        toxicity_scores,
+        near_duplicates,
+        document_licenses,
+        line_token_counts,
+        source_mix,
+        packed_sequences,
+        shard_manifest,
+    )
+}

@@ -87,8 +87,8 @@ def test_odd_rows_come_back_out_of_their_sequences(odd_documents):
     packed = pack(cut_into_pieces(odd_documents, tokenizer_file(queries.PACKING_TOKENIZER), 1, 512), 512)
     sequences = {row["sequence_id"]: row["ids"] for row in rows_of(assemble_sequences(packed))}
     unpacked = Counter(
-        (row["doc_id"], row["piece"], row["start"], sequences[row["sequence_id"]][4 * row["offset"] :][: len(row["ids"])])
-        for row in rows_of(packed.where("key = 'mine'"))
+        (row.doc_id, row.piece, row.start, sequences[row.sequence_id][4 * row.offset :][: 4 * row.length])
+        for row in packed.where("key = 'mine'").collect()
     )
     assert unpacked == Counter(expected_pieces(odd_rows(), 512))
     assert_tightly_packed(packed, 512)
@@ -101,4 +101,4 @@ def test_odd_lengths(spark):
 
 
 def test_no_rows(no_documents):
-    assert queries.packing_manifest(no_documents).isEmpty()
+    assert pack(queries.token_pieces(no_documents)).isEmpty()

@@ -100,7 +100,8 @@ def test_the_share_of_content_lines_decides(spark, is_trained):
 def test_odd_rows(spark, odd_documents, tmp_path):
     model = train_line_model(odd_documents, frame(spark, [(1, 0), (6, 0), (7, 1), (7, None), (None, 1)], LABELS))
     judged = judge_quality(odd_documents, model)
-    assert tuples_of(judged.where("kept"), "doc_id", "row") == [(n, "mine") for n in (-(2**62), 7, 7, 8, 9, 2**62, None)]
+    kept = tuples_of(judged.where("kept"), "doc_id", "row")
+    assert kept == [(n, "mine") for n in (-(2**62), 7, 7, 8, 9, 2**62, None)]
     distinct = {row for row in odd_rows() if row[0] is not None}
     frame(spark, list(distinct)).write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(judged.select(*BASE).dropna().distinct(), run_sql(tmp_path, "base_quality_measures"))
