@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarterclose.llm import queries
 from quarterclose.llm.mixing import mix_whole_documents
 from quarterclose.llm.near_duplicates import drop_near_duplicates
+from quarterclose.llm.packing import pack
 from quarterclose.llm.quality import judge_quality
 from quarterclose.llm.rows import nested
 from quarterclose.llm.toxicity import score_toxicity
@@ -40,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, and list where each piece lies."""
-    return queries.packing_manifest(docs)
+    """Pack every row, repeats included, and return the pieces with their token ids and their places."""
+    return pack(queries.token_pieces(docs))
 
 
 STAGES = [
