@@ -17,6 +17,9 @@ COMPANY_NUMBER_DIGITS = 14
 # Shorter names are often two edits apart by chance.
 MIN_COMPARED_NAME_LENGTH = 8
 
+# The operators of a name are paired up in batches of about this many, so a common name takes many tasks.
+_OPERATORS_PER_BATCH = 100
+
 
 def linked_operator_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group operators that share a company number or trade name, over chains of any length."""
@@ -38,8 +41,16 @@ def similar_trade_names(spark: SparkSession, data_dir: str) -> DataFrame:
     operators = current_operators(valid_entries(read_table(spark, data_dir, "operator_registry")))
     names = operators.select("entity_id", F.lower("trade_name").alias("text"))
     names = materialize(names.where(F.length("text") >= MIN_COMPARED_NAME_LENGTH))
-    pairs = near_pairs(names).join(names.toDF("id_a", "text_a"), "text_a")
-    pairs = pairs.join(names.toDF("id_b", "text_b"), "text_b")
+    batch = F.pmod(F.xxhash64("entity_id"), F.ceil(F.col("count") / _OPERATORS_PER_BATCH)).alias("batch")
+    batched = lookup(names, names.groupBy("text").count(), ["text"])
+    batches = materialize(batched.groupBy("text", batch).agg(F.collect_list("entity_id").alias("ids")))
+    pairs = near_pairs(names)
+    for side in "ab":
+        pairs = pairs.join(batches.toDF(f"text_{side}", f"batch_{side}", f"ids_{side}"), f"text_{side}")
+        # The explicit partition count keeps adaptive execution from merging rows that are about to multiply.
+        keys = [name for name in pairs.columns if name.startswith(("text_", "batch_"))]
+        pairs = pairs.repartition(spark.sparkContext.defaultParallelism, *keys)
+    pairs = pairs.withColumn("id_a", F.explode("ids_a")).withColumn("id_b", F.explode("ids_b"))
     in_order = F.col("id_a") < F.col("id_b")
     return pairs.select(
         F.least("id_a", "id_b").alias("entity_a"),

@@ -1,37 +1,26 @@
 """All pairs of texts that are one or two edits apart, without comparing all pairs.
 
-Two such texts become equal once at most two characters are deleted from each. So every text is filed
-under what remains after each such deletion, and only texts filed under the same remainder are compared.
-Unlike blocking on words or prefixes, a common word such as "saúde" brings no texts together.
+Two such texts become equal once at most two characters are deleted from each: where they first differ from
+the left, and where they first differ from the right. So a text is filed under what remains after deleting at
+places where any other text forks away from it, and only texts filed under the same remainder are compared.
+A text has few such places however long it is, and a common word or stem brings no texts together.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_EDITS = 2
+from quarterclose.operators.joins import lookup
+from quarterclose.workspace import materialize
 
-# Remainders grow with the square of the length, so longer texts are filed by their character counts.
-LONGEST_SPELLED_OUT = 64
-_CHARACTER_CLASSES = 47
+MAX_EDITS = 2
 
 
 def near_pairs(texts: DataFrame) -> DataFrame:
     """Each pair ``text_a`` < ``text_b`` of values of ``text`` within two edits, with its exact ``distance``."""
-    distinct = texts.select("text").distinct().withColumn("id", F.xxhash64("text"))
-    # The explicit partition count keeps adaptive execution from merging rows that are about to multiply.
-    dealt = distinct.repartition(texts.sparkSession.sparkContext.defaultParallelism)
-    short = _by_remainder(dealt.where(F.length("text") <= LONGEST_SPELLED_OUT))
-    long = _by_character_counts(dealt.where(F.length("text") > LONGEST_SPELLED_OUT - MAX_EDITS))
-    filed = short.unionByName(long)
-    candidates = (
-        filed.toDF("id_a", "key")
-        .join(filed.toDF("id_b", "key").hint("merge"), "key")
-        .where(F.col("id_a") < F.col("id_b"))
-        .select("id_a", "id_b")
-        .distinct()
-    )
+    distinct = materialize(texts.select("text").distinct().withColumn("id", F.xxhash64("text")))
     return (
-        candidates.join(distinct.toDF("one", "id_a"), "id_a")
+        candidate_pairs(distinct)
+        .join(distinct.toDF("one", "id_a"), "id_a")
         .join(distinct.toDF("other", "id_b"), "id_b")
         .select(
             F.least("one", "other").alias("text_a"),
@@ -42,34 +31,57 @@ def near_pairs(texts: DataFrame) -> DataFrame:
     )
 
 
-def _by_remainder(texts: DataFrame) -> DataFrame:
-    """A key for each text that deleting up to two characters leaves. A position past the end deletes nothing."""
-    at = F.col("at")
-    # Deleting any one of a run of equal characters leaves the same text, so only the first is tried.
-    starts_run = (at == 1) | (F.substring("text", at, 1) != F.substring("text", at - 1, 1))
-
-    def deleting_from(start: Column, rows: DataFrame) -> DataFrame:
-        positions = rows.withColumn("at", F.explode(F.sequence(start, F.length("text") + 1))).where(starts_run)
-        return positions.withColumn("text", F.overlay("text", F.lit(""), at, F.lit(1)))
-
-    return deleting_from(at, deleting_from(F.lit(1), texts)).select("id", F.xxhash64("text").alias("key"))
+def candidate_pairs(texts: DataFrame) -> DataFrame:
+    """Each pair ``id_a`` < ``id_b`` of distinct texts that have a remainder in common."""
+    filed = materialize(_by_remainder(_with_forks(texts)))
+    return (
+        filed.toDF("id_a", "key")
+        .join(filed.toDF("id_b", "key").hint("merge"), "key")
+        .where(F.col("id_a") < F.col("id_b"))
+        .select("id_a", "id_b")
+        .distinct()
+    )
 
 
-def _by_character_counts(texts: DataFrame) -> DataFrame:
-    """The same on a text's bag of characters, as a sum of hashes: a bounded number of keys at any length."""
-    hashes = F.transform(
-        F.regexp_extract_all("text", F.lit("(?s)."), 0),
-        lambda character: F.hash(F.pmod(F.hash(character), _CHARACTER_CLASSES)).cast("bigint"),
+def _with_forks(texts: DataFrame) -> DataFrame:
+    """The places, from 1, at which another text first differs from this one, ``from_left`` and ``from_right``."""
+    at, is_from_left = F.col("at"), F.col("is_from_left")
+    shared_part = F.when(is_from_left, F.left("text", at - 1)).otherwise(F.substr("text", at + 1))
+    # The places just outside a text hold no character, so a text forks from one that goes on.
+    places = (
+        texts.withColumn("at", F.explode(F.sequence(F.lit(0), F.length("text") + 1)))
+        .withColumn("is_from_left", F.explode(F.lit([True, False])))
+        .where(F.when(is_from_left, at > 0).otherwise(at <= F.length("text")))
+        .select(
+            "id",
+            "at",
+            "is_from_left",
+            F.xxhash64("is_from_left", shared_part).alias("node"),
+            F.when(at.between(1, F.length("text")), F.ascii(F.substring("text", at, 1))).otherwise(-1).alias("next"),
+        )
     )
-    nothing = F.lit(0).cast("bigint")
-    bags = texts.select("id", hashes.alias("hashes")).select(
-        "id",
-        F.aggregate("hashes", nothing, lambda total, value: total + value).alias("total"),
-        F.array_append(F.array_distinct("hashes"), nothing).alias("choices"),
+    nodes = places.groupBy("node").agg((F.min("next") < F.max("next")).alias("is_fork"))
+    forks = (
+        lookup(places, nodes.where("is_fork").select("node"), ["node"], "left_semi")
+        .groupBy("id")
+        .agg(
+            F.collect_list(F.when(is_from_left, at)).alias("from_left"),
+            F.collect_list(F.when(~is_from_left, at)).alias("from_right"),
+        )
     )
+    return texts.join(forks, "id")
+
+
+def _by_remainder(texts: DataFrame) -> DataFrame:
+    """A key for each remainder. Place 0 deletes nothing, and two neighbours cover an insertion of two characters."""
+    first, second = F.col("first"), F.col("second")
+
+    def without(text: Column, at: Column) -> Column:
+        return F.concat(F.left(text, at - 1), F.substr(text, at + 1))
+
     return (
-        bags.withColumn("first", F.explode("choices"))
-        .withColumn("second", F.explode("choices"))
-        .where(F.col("first") <= F.col("second"))
-        .select("id", (F.col("total") - F.col("first") - F.col("second")).alias("key"))
+        texts.withColumn("first", F.explode(F.array_append("from_left", 0)))
+        .withColumn("second", F.explode(F.array_union("from_right", F.array(F.lit(0), first + 1))))
+        .where((second == 0) | (second > first))
+        .select("id", F.xxhash64(without(without(F.col("text"), second), first)).alias("key"))
     )

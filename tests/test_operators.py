@@ -79,7 +79,7 @@ def test_components_of_long_chains_and_a_hot_key(spark):
 
 
 def test_near_pairs_misses_none_at_any_length(spark):
-    rng, alphabet, limit = random.Random(7), "abcdeé " + chr(0x1F600), similarity.LONGEST_SPELLED_OUT
+    rng, alphabet, limit = random.Random(7), "abcdeé " + chr(0x1F600), 64
 
     def slip(text):
         at = rng.randrange(len(text) + 1)
@@ -96,6 +96,26 @@ def test_near_pairs_misses_none_at_any_length(spark):
     assert tuples_of(found, "text_a", "text_b", "distance") == expected
 
 
+@pytest.mark.parametrize("n_texts", [2, 12])
+def test_near_pairs_misses_none_among_repetitive_texts(spark, n_texts):
+    rng = random.Random(n_texts)
+    families = [{"".join(rng.choices("ab", k=rng.randrange(7))) for _ in range(n_texts)} for _ in range(400)]
+    marks = [chr(0x4E00 + number) * 3 for number in range(400)]
+    families = [sorted(mark + text + mark for text in family) for mark, family in zip(marks, families)]
+    pairs = [pair for family in families for pair in combinations(family, 2)]
+    found = similarity.near_pairs(frame(spark, [{"text": text} for family in families for text in family]))
+    assert tuples_of(found, "text_a", "text_b") == [pair for pair in pairs if brute_force.edit_distance(*pair) <= 2]
+
+
+def test_a_long_common_stem_makes_no_more_candidates_than_a_short_one(spark):
+    numbers = random.Random(3).sample(range(10**7, 10**8), 8000)
+
+    def n_candidates(stem):
+        return similarity.candidate_pairs(frame(spark, [{"text": f"{stem} {n}", "id": n} for n in numbers])).count()
+
+    assert n_candidates("associação beneficente de assistência à saúde dos servidores") == n_candidates("saúde")
+
+
 def test_missing_columns_are_named_in_order(spark):
     with pytest.raises(MissingColumnsError, match="alfa, zeta"):
         require_columns(spark.range(1), ["zeta", "id", "alfa"])
