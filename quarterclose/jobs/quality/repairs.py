@@ -19,12 +19,12 @@ from quarterclose.functions.numbers import MONEY, lenient_amount_or_null, money_
 from quarterclose.functions.periods import period_at, quarter_index
 from quarterclose.jobs.quality.balances import coded_lines, parent_of
 from quarterclose.operators.frames import append_all
-from quarterclose.operators.joins import lookup
+from quarterclose.operators.joins import fits_broadcast, lookup
 from quarterclose.operators.ledger import BALANCE_TEXTS, LINE_IDENTITY
 from quarterclose.sinks.output import Output
 from quarterclose.workspace import materialize
 
-# No check reaches beyond an operator's year, so one shuffle by these serves all the steps that follow it.
+# No check reaches beyond an operator's year. A year may hold any number of accounts, so no step gathers one.
 _BOOK = ["entity_id", "year"]
 _BALANCE = [*_BOOK, "quarter_index", "account", "balance"]
 _CHECK_IN_BOOK = ["check_quarter_index", "check_account", "check"]
@@ -77,10 +77,9 @@ def with_expected_accounts(filed: DataFrame) -> DataFrame:
     An account that is in at most half of them ``is_stray``.
     """
     filings = filed.groupBy("entity_id").agg(F.collect_set("quarter_index").alias("filings"))
+    uses = materialize(filed.groupBy("entity_id", "account").agg(F.collect_list("quarter_index").alias("used")))
     irregular = materialize(
-        filed.groupBy("entity_id", "account")
-        .agg(F.collect_list("quarter_index").alias("used"))
-        .join(filings, "entity_id")
+        lookup(uses, filings, ["entity_id"])
         .withColumn("absences", F.array_except("filings", "used"))
         .where(F.size("absences") > 0)
         .select("entity_id", "account", "absences", (F.size("absences") >= F.size("used")).alias("is_stray"))
@@ -94,7 +93,7 @@ def run_checks(accounts: DataFrame) -> DataFrame:
     """Every check that has balances on both sides, with the ``difference`` between the sides."""
     has_both_sides = F.min("adds") < F.max("adds")
     return (
-        _terms(_balances(accounts.repartition(*_BOOK)))
+        _terms(_balances(accounts))
         .groupBy(*_CHECK)
         .agg(F.when(has_both_sides, money_sum(_signed(F.col("amount")))).alias("difference"))
         .dropna()
@@ -106,24 +105,22 @@ def doubtful_terms(accounts: DataFrame, checks: DataFrame) -> DataFrame:
     failing = checks.where(F.col("difference") != 0).select(*_CHECK)
     balances = _balances(accounts)
     involved = lookup(_terms(balances), failing, _CHECK, "left_semi").select(*balances.columns).distinct()
-    return _unconfirmed(_terms(involved).join(checks, _CHECK).repartition(*_BOOK))
+    return _unconfirmed(_terms(involved).join(checks, _CHECK))
 
 
 def repair(terms: DataFrame) -> DataFrame:
     """One row per repaired balance, from as many passes as find something."""
-    is_repaired, passes = F.col("repair").isNotNull(), []
+    is_repaired, passes, is_small = F.col("repair").isNotNull(), [], False
     while True:
         judged = materialize(_with_repair(terms))
         passes.append(judged.where(is_repaired).select("repair.*", "amount", F.lit(len(passes) + 1).alias("pass_no")))
         if passes[-1].isEmpty():
             return append_all(passes).distinct()
         shift = F.sum(_effect_of(F.col("repair.proposed_amount"))).over(Window.partitionBy(*_CHECK))
-        terms = _unconfirmed(
-            judged.withColumn("book_changed", F.bool_or(is_repaired).over(Window.partitionBy(*_BOOK)))
-            .where("book_changed")
-            .withColumn("difference", F.col("difference") + or_zero(shift))
-            .select(*terms.columns)
-        )
+        # The terms only become fewer, so once all their books fit a broadcast, the changed ones always will.
+        is_small = is_small or fits_broadcast(judged.select(*_BOOK))
+        remaining = lookup(judged, passes[-1].select(*_BOOK).distinct(), _BOOK, "left_semi", is_small)
+        terms = _unconfirmed(remaining.withColumn("difference", F.col("difference") + or_zero(shift)).drop("repair"))
 
 
 def unresolved_checks(checks: DataFrame, repairs: DataFrame) -> DataFrame:

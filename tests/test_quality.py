@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import product
 from pathlib import Path
@@ -10,6 +11,7 @@ import pytest
 
 from quarterclose.jobs.quality.lines import quarantine_ledger_lines
 from quarterclose.jobs.quality.repairs import propose_balance_repairs
+from quarterclose.workspace import materialize
 from tests.support import brute_force
 from tests.support.builders import line, table_rows, write_tables
 from tests.support.compare import rows_of, run_sql, stored_rows, tuples_of
@@ -124,3 +126,22 @@ def test_balances_held_out_of_the_sample_are_recovered(spark, sample_dir, tmp_pa
     outcomes = [row[3] == held_out[row[:3]]["closing"] for row in closings if row[:3] in held_out]
     assert len(outcomes) >= 0.75 * len(held_out)
     assert sum(outcomes) >= 0.95 * len(outcomes)
+
+
+def test_no_shuffle_gathers_the_year_of_an_operator_with_a_third_of_the_accounts(spark, tmp_path, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr("quarterclose.jobs.quality.repairs.materialize", explained)
+    owners = {f"9{n:04d}": str(n if n % 3 else 0) for n in range(300)}
+    lines = [
+        line(operator, period, account + digit, closing, opening)
+        for account, operator in owners.items()
+        for digit in ("", "1")
+        for period, opening, closing in (("1T2024", "0", "5" if digit else "500"), ("2T2024", "5", "9"))
+    ]
+    proposals = propose_balance_repairs(spark, write_tables(tmp_path, ledger_lines=lines))
+    assert tuples_of(proposals, "account", "period", "proposed_amount") == [(code, "1T2024", 5) for code in owners]
+    unaggregated_by_year = r"hashpartitioning\(entity_id#\w+, year#\w+, \d+\).*\n(?!.*Aggregate)"
+    assert not re.search(unaggregated_by_year, capsys.readouterr().out)
