@@ -30,18 +30,21 @@ def account_code(text: Column) -> Column:
     return F.coalesce(keep_only(text, DIGITS), F.lit(""))
 
 
-def lenient_amount_or_null(text: Column) -> Column:
-    """A Brazilian amount such as ``R$ -1.234,56``, in cents; null if unreadable or too large."""
+def lenient_amount_or_null(cell: Column) -> Column:
+    """A Brazilian amount such as ``R$ -1.234,56``, in cents; null if unreadable or too large. Numbers pass through."""
+    text = cell.cast("string")
     # The cast would honour exponents and the digits of other scripts, which this reading drops.
     is_simple = ~text.contains("e") & ~text.contains("E") & (F.length(text) == F.octet_length(text))
     as_written = F.when(_starts_between(text, "-", "9") & is_simple, F.replace(text, F.lit(".")))
     repaired = F.regexp_replace(text, "[^0-9,-]", "")
-    return F.coalesce(*[_with_decimal_point(number).try_cast(AMOUNT) for number in (as_written, repaired)])
+    read = F.coalesce(*[_with_decimal_point(number).try_cast(AMOUNT) for number in (as_written, repaired)])
+    # The type is known when the query is planned, so only one of the branches is compiled.
+    return F.when(F.typeof(cell).startswith("string"), read).otherwise(text.try_cast(AMOUNT))
 
 
-def lenient_amount(text: Column) -> Column:
+def lenient_amount(cell: Column) -> Column:
     """A Brazilian amount, counting as zero where it cannot be read."""
-    return or_zero(lenient_amount_or_null(text))
+    return or_zero(lenient_amount_or_null(cell))
 
 
 def plain_amount(text: Column) -> Column:

@@ -61,6 +61,14 @@ def test_known_cells(spark, configure, function, ansi):
     assert dict(zip(CASES[function], apply(spark, function, CASES[function]))) == CASES[function]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_an_amount_that_is_a_number_passes_through(spark, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    cells = spark.sql("SELECT 1234.56D AS a, -1.5E7D AS b, 12 AS c, 0.125 AS d, double('NaN') AS e, '1234.56' AS text")
+    amounts = cells.select(*map(numbers.lenient_amount, map(F.col, cells.columns))).first()
+    assert list(amounts) == list(map(Decimal, ["1234.56", "-15000000", "12", "0.13", "0", "123456"]))
+
+
 def test_sort_key_of_typed_labels(spark):
     keys = {"1T2023": [2023, 1], "4T79": [2079, 4], "1T80": [1980, 1], "5T2023": [9999, 9], "1T202": [9999, 9]}
     keys[None] = [9999, 9]
