@@ -15,6 +15,10 @@ _IDS_PER_PARTITION = 2**33
 # Bounds the broadcast list of hot keys. Any further key has under one part in this many rows, and joins whole.
 _MAX_HOT_KEYS = 10_000
 
+# A Bloom filter has a 64-bit word for this many keys, and at most this many words, which bounds its broadcast.
+_KEYS_PER_FILTER_WORD = 4
+_MAX_FILTER_WORDS = 2**22
+
 
 def lookup(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", is_small: bool | None = None
@@ -46,6 +50,29 @@ def lookup(
     return salted.drop("_slices").join(copied.drop("_slices"), [*on, "_slice"], how).drop("_slice")
 
 
+def semi_join_in_place(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose unique ``key`` is wanted, for rows that are too heavy to shuffle, such as whole files.
+
+    If the wanted keys are too many to broadcast, Bloom filters of them and of the other keys settle nearly every
+    row where it lies. Only the few that pass both filters go through an exact join.
+    """
+    wanted = stored(wanted.select(key))
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), key, "left_semi")
+
+    keys = materialize(rows.select(key).join(wanted.withColumn("_is_wanted", F.lit(True)), key, "left"))
+    word = F.pmod(F.xxhash64(key), F.lit(min(_MAX_FILTER_WORDS, keys.count() // _KEYS_PER_FILTER_WORD + 1)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, `{key}`) & 63)" for seed in range(5)))
+    filters = keys.groupBy(word.alias("_word")).agg(
+        F.bit_or(F.when(F.col("_is_wanted"), bits).otherwise(0)).alias("_wanted"),
+        F.bit_or(F.when(F.col("_is_wanted"), 0).otherwise(bits)).alias("_unwanted"),
+    )
+    may_be_wanted, may_be_unwanted = (F.col(name).bitwiseAND(bits) == bits for name in ("_wanted", "_unwanted"))
+    passed = rows.withColumn("_word", word).join(F.broadcast(materialize(filters)), "_word").where(may_be_wanted)
+    confirmed = passed.where(may_be_unwanted).join(wanted, key, "left_semi")
+    return passed.where(~may_be_unwanted).unionByName(confirmed).select(*rows.columns)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether rows are within the broadcast limit.
 

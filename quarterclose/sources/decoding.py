@@ -18,9 +18,6 @@ RECORD, HEADER, OUTCOME = "record", "header", "outcome"
 # Chunks of small files are packed into Arrow batches of about this many rows.
 CHUNK_ROWS = 10_000
 
-# A file with more rows is not held in memory: it is checked to its end first, then decoded again.
-MAX_HELD_ROWS = 250_000
-
 # Some rows of one kind, by column. Columns that are left out are null.
 Chunk = tuple[str, Mapping[str, Sequence | pa.Array]]
 Decoder = Callable[[bytes], Iterator[Chunk]]
@@ -41,7 +38,7 @@ def decode_files(files: DataFrame, decode: Decoder, columns: str) -> DataFrame:
             chunks = (
                 (index, chunk)
                 for index, content in enumerate(batch.column("content"))
-                for chunk in _whole_or_nothing(decode, content.as_py())
+                for chunk in _whole_or_nothing(decode, content.as_py(), arrow_schema)
             )
             yield from _to_batches(chunks, batch.select(carried_names), arrow_schema)
 
@@ -60,25 +57,42 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(cores) if files.rdd.getNumPartitions() * 2 <= cores else files
 
 
-def _whole_or_nothing(decode: Decoder, content: bytes | None) -> Iterator[Chunk]:
-    held, n_records = [], 0
+def _whole_or_nothing(decode: Decoder, content: bytes | None, schema: pa.Schema) -> Iterator[Chunk]:
+    """Decode a file once, holding its rows back until its end has been reached without damage.
+
+    All but the first rows wait in compressed form, which takes about as much memory as the file itself.
+    """
+    first, later, n_records = [], [], 0
     try:
         if content is None:
             raise ValueError("there is no content")
         for kind, columns in decode(content):
+            if n_records < CHUNK_ROWS:
+                first.append((kind, columns))
+            else:
+                later.append((kind, _compress(columns, schema)))
             n_records += _length(columns) if kind == RECORD else 0
-            if n_records <= MAX_HELD_ROWS:
-                held.append((kind, columns))
     except MemoryError:
         # The task is at fault rather than the file, so Spark should try again.
         raise
     except Exception as error:
         yield OUTCOME, {"n_records": [0], "error": [f"{type(error).__name__}: {error}"]}
         return
-    yield from held if n_records <= MAX_HELD_ROWS else decode(content)
+    yield from first
+    for kind, compressed in later:
+        batch = pa.ipc.open_stream(compressed).read_next_batch()
+        yield kind, dict(zip(batch.schema.names, batch.columns))
     yield OUTCOME, {"n_records": [n_records]}
 
 
+def _compress(columns: Mapping[str, Sequence | pa.Array], schema: pa.Schema) -> pa.Buffer:
+    batch = pa.record_batch({name: pa.array(values, schema.field(name).type) for name, values in columns.items()})
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue()
+
+
 def _to_batches(
     chunks: Iterable[tuple[int, Chunk]], files: pa.RecordBatch, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:

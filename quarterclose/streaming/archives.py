@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from quarterclose.functions.periods import period_of_path
 from quarterclose.operators.frames import append_all
-from quarterclose.operators.joins import lookup
 from quarterclose.operators.ledger import clean_lines
 from quarterclose.sinks.keyed_table import KeyedTable
 from quarterclose.sinks.output import Output
-from quarterclose.sources.archives import SOURCE_KEY, decode_archives, newest_fetches
-from quarterclose.sources.decoding import OUTCOME, RECORD, of_kind, spread
+from quarterclose.sources.archives import SOURCE_KEY, archives_with_ids, decode_archives, newest_fetches
+from quarterclose.sources.decoding import OUTCOME, RECORD, of_kind
 from quarterclose.sources.tables import stream_table
 from quarterclose.streaming.runner import run_available
 from quarterclose.workspace import materialize
@@ -34,10 +33,9 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str, out_dir: str | Non
     def ingest(arrived: DataFrame, batch_id: int) -> None:
         stored = fetches.read(before=batch_id)
         winners = newest_fetches(append_all([arrived, stored])).join(stored, "archive_id", "left_anti")
-        current = lookup(spread(arrived), materialize(winners.select("archive_id")), ["archive_id"], "left_semi")
         # Outcomes pass through the same aggregation as the records, so each archive is unzipped once.
         sums = materialize(
-            clean_lines(decode_archives(current))
+            clean_lines(decode_archives(archives_with_ids(arrived, winners)))
             .groupBy("kind", *fetches.schema.names, "period", "entity_id", "account")
             .agg(F.count("*").alias("n_records"), F.sum("movement").alias("movement"))
         )

@@ -159,8 +159,27 @@ def test_failures_and_skipped_members_are_listed_and_a_rerun_doubles_nothing(spa
     assert problems == {("skipped_member", 1, "b.csv"), ("failed_archive", 2, None)}
 
 
-def test_an_archive_too_large_to_hold_is_still_all_or_nothing(spark, tmp_path):
-    records = ["1;311;0;1"] * (decoding.MAX_HELD_ROWS + 2 * decoding.CHUNK_ROWS)
+def test_a_large_file_is_decoded_once(spark):
+    n_calls, kind = spark.sparkContext.accumulator(0), decoding.RECORD
+
+    def decode(content):
+        n_calls.add(1)
+        yield from ((kind, {"n": range(start, start + 50_000)}) for start in range(0, 400_000, 50_000))
+
+    decoded = decoding.decode_files(spark.sql("SELECT 1 AS file_id, X'00' AS content"), decode, "n bigint")
+    assert tuples_of(decoded.selectExpr("count(n) AS n", "sum(n) AS total"), "*") == [(400_000, sum(range(400_000)))]
+    assert n_calls.value == 1
+
+
+def test_records_are_numbered_on_through_members_of_the_same_name(spark, tmp_path):
+    members = {name: f"{LEDGER_HEADER}\n1;311;0;1\n2;311;0;1" for name in ("same.csv", "other.csv", "twin.csv")}
+    archives = [fetch("1T2024", zipped(members).replace(b"twin.csv", b"same.csv"))]
+    unpacked = unpack_ledger_archives(spark, write_tables(tmp_path, ledger_archives=archives))
+    assert [no for _, no in tuples_of(unpacked, "member", "record_no")] == [1, 2, 1, 2, 3, 4]
+
+
+def test_a_large_archive_is_still_all_or_nothing(spark, tmp_path):
+    records = ["1;311;0;1"] * 450_000
     archives = [fetch("1T2024", ledger_zip(*records)), fetch("2T2024", ledger_zip(*records, "1;2;3;4;5"))]
     unpacked = unpack_ledger_archives(spark, write_tables(tmp_path, ledger_archives=archives))
     assert tuples_of(unpacked.distinct().groupBy("period").count(), "*") == [("1T2024", len(records))]

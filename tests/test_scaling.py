@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterclose.catalog import JOBS
-from quarterclose.operators.joins import lookup
+from quarterclose.operators.joins import lookup, semi_join_in_place
+from quarterclose.sources.archives import current_archives
+from quarterclose.sources.tables import read_table
 from tests.support.compare import tuples_of
 
 # Jobs that only compute, with the number of shuffles that their plan may have.
@@ -76,8 +78,29 @@ def test_a_lookup_gives_what_a_plain_join_gives(like_a_cluster, skewed_join, how
     assert tuples_of(lookup(facts, table, ["key"], how, is_small=True), "*") == expected
 
 
-def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(like_a_cluster, skewed_join, final_plan):
-    joined = lookup(*skewed_join, ["key"], "left_semi")
+@pytest.mark.parametrize("n_partitions", [1, 32])
+def test_a_hot_key_is_spread_when_the_table_is_too_large(like_a_cluster, skewed_join, final_plan, n_partitions):
+    facts, table = skewed_join
+    joined = lookup(facts.coalesce(n_partitions), table, ["key"], "left_semi")
     assert re.search("SortMergeJoin.*LeftSemi", final_plan(joined))
     per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
     assert max(count for _, count in tuples_of(per_task, "*")) < 12000 / 4
+
+
+def test_a_lookup_computes_its_table_once(skewed_join, final_plan):
+    facts, table = skewed_join
+    assert "Aggregate" not in final_plan(lookup(facts, table.groupBy("key").count(), ["key"]))
+
+
+def test_nearly_all_heavy_rows_stay_where_they_are_read(spark, like_a_cluster):
+    rows = spark.range(0, 20_000, 1, 8).withColumn("read_by", F.expr("id div 2500"))
+    kept = semi_join_in_place(rows, spark.range(0, 30_000, 2), "id")
+    places = tuples_of(kept, "id", (F.col("read_by") == F.spark_partition_id()).alias("stayed"))
+    assert [key for key, _ in places] == list(range(0, 20_000, 2))
+    assert sum(stayed for _, stayed in places) > 0.98 * len(places)
+
+
+def test_most_current_archives_pass_no_sort_or_shuffle_join(spark, like_a_cluster, sample_dir, final_plan):
+    plan = final_plan(current_archives(read_table(spark, sample_dir, "ledger_archives")))
+    settled_in_place = plan[plan.index("Union") : plan.index("FileScan")]
+    assert "BroadcastHashJoin" in settled_in_place and not re.search("Sort|hashpartitioning", settled_in_place)
