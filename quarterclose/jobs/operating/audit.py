@@ -8,20 +8,24 @@ from pyspark.sql import functions as F
 from quarterclose.jobs.operating.rows import clean_rows
 from quarterclose.operators.joins import lookup
 from quarterclose.operators.ordering import top_per_group
+from quarterclose.sinks.output import Output
 from quarterclose.sources.tables import read_table
-from quarterclose.workspace import materialize
 
 FINDING_KEY = ["workbook", "field", "entity_id"]
 
 SAMPLE_VALUES = 5
 LISTED_OFFENDERS = 20
 
-# An error message has room for this many offenders; the findings table holds them all.
-_NOTICE_LINES = 200
-
 
 class InconsistentOperatorsError(ValueError):
-    """In strict mode: some operator carries several trade names or modalities."""
+    """In strict mode: some operator carries several trade names or modalities.
+
+    The message gives exact totals and the first workbook's notice. ``digest`` holds the notice of every workbook.
+    """
+
+    def __init__(self, message: str, digest: DataFrame):
+        super().__init__(message)
+        self.digest = digest
 
 
 def stated_values(rows: DataFrame) -> DataFrame:
@@ -65,19 +69,26 @@ def digest(found: DataFrame) -> DataFrame:
 
 
 def require_consistent(found: DataFrame) -> None:
-    """Fail with the digest as the message if the audit has any finding."""
-    listed = digest(found).orderBy("workbook", F.desc("field"), "list_position").take(_NOTICE_LINES + 1)
-    if not listed:
+    """Fail if the audit has any finding. The whole digest is stored in the shared folder and goes with the error."""
+    output = Output(found.sparkSession)
+    listed = output.table("digest", digest(found))
+    n_findings, n_workbooks, first_workbook = (
+        listed.where(F.col("list_position") == 1)
+        .agg(F.sum("n_offenders"), F.count_distinct("workbook"), F.min("workbook"))
+        .first()
+    )
+    if not n_findings:
         return
-    lines = ["Operators carry more than one trade name or modality."]
-    for (workbook, field, n_more), group in groupby(listed[:_NOTICE_LINES], lambda r: (r.workbook, r.field, r.n_more)):
-        lines.append(f"Workbook {workbook}, {field}:")
+    lines = [f"Operators carry more than one trade name or modality: {n_findings} findings in {n_workbooks} workbooks."]
+    # A workbook's notice has at most ``LISTED_OFFENDERS`` rows for each of two fields.
+    notice = listed.where(F.col("workbook") == first_workbook).orderBy(F.desc("field"), "list_position").collect()
+    for (field, n_more), group in groupby(notice, lambda row: (row.field, row.n_more)):
+        lines.append(f"Workbook {first_workbook}, {field}:")
         lines.extend(f"  {row.entity_id}: {row.sample}" for row in group)
         if n_more:
             lines.append(f"  and {n_more} more operators")
-    if len(listed) > _NOTICE_LINES:
-        lines.append("There are further findings; run consistency_audit to see them all.")
-    raise InconsistentOperatorsError("\n".join(lines))
+    lines.append(f"The notices of all workbooks are in {output.path('digest')}.")
+    raise InconsistentOperatorsError("\n".join(lines), listed)
 
 
 def consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +116,7 @@ def audit_offender_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("name_conflict") | F.col("modality_conflict"))
     )
-    return lookup(rows, materialize(offenders), ["workbook", "entity_id"]).select(
+    return lookup(rows, offenders, ["workbook", "entity_id"]).select(
         "row_id", "workbook", "entity_id", "trimestre", "nome_fantasia", "modalidade", "name_conflict",
         "modality_conflict",
     )
