@@ -14,7 +14,7 @@ from quarterclose.operators.regression import fit_linear, fit_probability, quart
 from quarterclose.sinks.output import Output
 from quarterclose.workspace import materialize
 
-# A jump in log claims beyond this is a filing error rather than something to learn from.
+# A jump in log claims counts as at most this much, so that a filing error cannot dominate the fit.
 PLAUSIBLE_LOG_CHANGE = 0.5
 
 # Net margins are limited to this, so that one misread amount does not dominate an operator's record.
@@ -42,8 +42,7 @@ def forecast_claims(spark: SparkSession, data_dir: str, out_dir: str | None = No
     }
     earlier, target = _hold_out(indexed_results(spark, data_dir).withColumns(past).withColumns(features))
     has_claims = (F.col("claims") > 0) & (F.col("previous_claims") > 0)
-    change = log_claims - F.col("level")
-    correction = fit_linear(earlier.where(has_claims & (F.abs(change) < PLAUSIBLE_LOG_CHANGE)), features, change)
+    correction = fit_linear(earlier.where(has_claims), features, against_level(log_claims))
     forecasts = target.where(has_claims).select(
         *FILING_KEY,
         "previous_claims",
