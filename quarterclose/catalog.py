@@ -13,9 +13,11 @@ from quarterclose.jobs.archives.extract import (
     extract_underwriting_block,
 )
 from quarterclose.jobs.archives.landing import archive_header_audit, archive_ingest_status, unpack_ledger_archives
+from quarterclose.jobs.archives.rolling import close_quarter, roll_close_forward
 from quarterclose.jobs.blocks.checks import block_version_changes, stored_block_formula_check
 from quarterclose.jobs.blocks.consolidation import consolidate_stored_blocks, consolidation_readiness
 from quarterclose.jobs.blocks.versions import latest_block_files
+from quarterclose.jobs.blocks.workbooks import consolidate_block_workbooks
 from quarterclose.jobs.imports import import_archives, import_block_folders, import_registry, import_workbooks
 from quarterclose.jobs.ledger.lines import clean_ledger_lines, ledger_movements
 from quarterclose.jobs.ledger.sampling import ledger_audit_sample
@@ -43,7 +45,7 @@ from quarterclose.jobs.quality.lines import amount_reading_differences, quaranti
 from quarterclose.jobs.quality.repairs import propose_balance_repairs
 from quarterclose.jobs.refilings.merge import merge_refilings
 from quarterclose.jobs.refilings.refresh import refresh_statement_incrementally
-from quarterclose.jobs.refilings.versions import filing_version_history, restatement_impact
+from quarterclose.jobs.refilings.versions import filing_version_history, restatement_impact, statement_as_of_instant
 from quarterclose.jobs.registry.current import current_registry, registry_match_report
 from quarterclose.jobs.registry.enrichment import (
     enrich_archive_movements,
@@ -70,6 +72,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
         income_statement_from_archives,
+        close_quarter,
+        roll_close_forward,
         extract_underwriting_block,
         extract_other_operating_block,
         extract_operating_adjustment_block,
@@ -81,6 +85,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         block_version_changes,
         stored_block_formula_check,
         consolidate_stored_blocks,
+        consolidate_block_workbooks,
         consolidation_readiness,
         latest_block_files,
         import_archives,
@@ -132,6 +137,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         refresh_statement_incrementally,
         restatement_impact,
         filing_version_history,
+        statement_as_of_instant,
         current_registry,
         registry_match_report,
         enriched_movements,

@@ -3,8 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 
 from quarterclose.catalog import JOBS
 from quarterclose.jobs.operating.audit import InconsistentOperatorsError
@@ -16,17 +16,19 @@ from quarterclose.sinks.output import Output
 logger = logging.getLogger("quarterclose")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job, with the options that its function takes."""
     options = {
-        "run_date": {"type": date.fromisoformat, "default": date.today(), "help": "YYYY-MM-DD; today if omitted"},
+        "run_date": {"type": date.fromisoformat, "help": "YYYY-MM-DD; today if omitted"},
+        "previous_date": {"type": date.fromisoformat, "help": "YYYY-MM-DD; the end of the quarter before if omitted"},
+        "instant": {"type": datetime.fromisoformat, "help": "YYYY-MM-DDTHH:MM:SS, in UTC unless a zone follows"},
         "run_dates": {"type": date.fromisoformat, "nargs": "+", "required": True, "help": "YYYY-MM-DD ..."},
         "years": {"type": int, "nargs": "+", "default": ENRICHED_YEARS, "help": "years to cover; default %(default)s"},
         "strict": {"action": "store_true", "help": "fail before writing anything if the audit has a finding"},
     }
-    parser = argparse.ArgumentParser(prog="quarterclose", description="Jobs on quarterly ledgers.")
+    parser = argparse.ArgumentParser(prog="quarterclose", description="Run a job on a folder of data.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, help="folder to read")
@@ -36,13 +38,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job. One that only computes has its result written to ``<output>/<job>``."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, data_dir, out_dir = options.pop("job"), options.pop("input"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    spark, job = build_session(f"quarterclose {name}"), JOBS[name]
+    spark, job = build_session(f"quarterclose {name}"), jobs[name]
     try:
         if "out_dir" in inspect.signature(job).parameters:
             job(spark, data_dir, out_dir, **options)

@@ -12,7 +12,7 @@ from quarterclose.jobs.archives.landing import Intake
 from quarterclose.operators.frames import append_all, empty_frame
 from quarterclose.operators.ledger import FILING_KEY, block_movements
 from quarterclose.operators.measures import block_sums, consolidate, filing_schema, rows_of_block
-from quarterclose.plans.calendar import DEFAULT_RUN_DATE
+from quarterclose.plans.calendar import default_run_date
 from quarterclose.plans.chart import BLOCKS, STATEMENT_ACCOUNTS, STATEMENT_MEASURES, UNDERWRITING, Block
 from quarterclose.sinks.output import Output, nothing_to_write, row_counts
 from quarterclose.sinks.progress import Progress
@@ -23,7 +23,7 @@ from quarterclose.workspace import materialize
 
 
 def income_statement_from_archives(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Run the whole close: land the archives, store the five blocks, consolidate them and publish by quarter.
 
@@ -31,7 +31,7 @@ def income_statement_from_archives(
     it had finished, as long as the archives have not changed. Without an underwriting block, neither
     blocks nor a statement are written.
     """
-    output = Output(spark, out_dir)
+    output, run_date = Output(spark, out_dir), run_date or default_run_date()
     progress = Progress(output, table_path(data_dir, "ledger_archives"))
     pending = [b for b in BLOCKS if not progress.is_done(block_snapshots(output, b).table_name(run_date))]
     if pending:

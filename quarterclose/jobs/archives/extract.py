@@ -9,7 +9,7 @@ from quarterclose.jobs.archives.landing import Intake
 from quarterclose.operators.ledger import FILING_KEY, block_movements
 from quarterclose.operators.measures import measure_sums
 from quarterclose.plans import chart
-from quarterclose.plans.calendar import DEFAULT_RUN_DATE
+from quarterclose.plans.calendar import default_run_date
 from quarterclose.sinks.output import Output, nothing_to_write, row_counts
 from quarterclose.sinks.snapshots import Snapshots
 from quarterclose.sources.decoding import RECORD, of_kind
@@ -23,13 +23,13 @@ def block_snapshots(output: Output, block: chart.Block) -> Snapshots:
 
 
 def extract_block(
-    block: chart.Block, spark: SparkSession, data_dir: str, out_dir: str | None, run_date: date
+    block: chart.Block, spark: SparkSession, data_dir: str, out_dir: str | None, run_date: date | None
 ) -> DataFrame:
     """Sum a block's accounts over its twelve newest quarters and store it as a snapshot of the run date.
 
     Absent and failed archives are reported and passed over. Without movements, no snapshot is written.
     """
-    output = Output(spark, out_dir)
+    output, run_date = Output(spark, out_dir), run_date or default_run_date()
     intake = Intake.rolling(read_table(spark, data_dir, "ledger_archives"), run_date, block.accounts)
     decoded = materialize(intake.decode())
     with alongside(spark, lambda: output.report(f"{block.name}_archives", intake.outcomes(decoded))):
@@ -43,35 +43,35 @@ def extract_block(
 
 
 def extract_underwriting_block(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Extract premiums, claims and their difference from the archives into a dated snapshot."""
     return extract_block(chart.UNDERWRITING, spark, data_dir, out_dir, run_date)
 
 
 def extract_other_operating_block(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Extract other operating income and expense from the archives into a dated snapshot."""
     return extract_block(chart.OTHER_OPERATING, spark, data_dir, out_dir, run_date)
 
 
 def extract_operating_adjustment_block(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Extract the step from gross to operating result from the archives into a dated snapshot."""
     return extract_block(chart.OPERATING_ADJUSTMENT, spark, data_dir, out_dir, run_date)
 
 
 def extract_financial_equity_block(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Extract the financial and equity results from the archives into a dated snapshot."""
     return extract_block(chart.FINANCIAL_EQUITY, spark, data_dir, out_dir, run_date)
 
 
 def extract_tax_block(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Extract taxes and profit sharing from the archives into a dated snapshot."""
     return extract_block(chart.TAXES, spark, data_dir, out_dir, run_date)

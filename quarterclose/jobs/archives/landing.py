@@ -11,7 +11,7 @@ from quarterclose.functions.numbers import account_code, or_zero
 from quarterclose.functions.periods import period_of_path
 from quarterclose.operators.frames import append_all
 from quarterclose.operators.ledger import in_periods
-from quarterclose.plans.calendar import DEFAULT_RUN_DATE, archive_path, candidate_periods
+from quarterclose.plans.calendar import archive_path, candidate_periods, default_run_date
 from quarterclose.plans.chart import STATEMENT_ACCOUNTS
 from quarterclose.sinks.output import Output
 from quarterclose.sources.archives import CELL_COLUMNS, SOURCE_KEY, current_archives, decode_archives
@@ -94,9 +94,10 @@ def unpack_ledger_archives(spark: SparkSession, data_dir: str, out_dir: str | No
     return of_kind(unpacked, RECORD).select("archive_id", "feed", "period", "member", "record_no", *CELL_COLUMNS)
 
 
-def archive_ingest_status(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def archive_ingest_status(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Say for each feed and expected quarter whether its archive is missing, failed, irrelevant or usable."""
-    intake = Intake.rolling(read_table(spark, data_dir, "ledger_archives"), run_date, STATEMENT_ACCOUNTS)
+    archives = read_table(spark, data_dir, "ledger_archives")
+    intake = Intake.rolling(archives, run_date or default_run_date(), STATEMENT_ACCOUNTS)
     return intake.outcomes(intake.decode()).drop("error")
 
 

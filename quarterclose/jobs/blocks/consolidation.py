@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarterclose.concurrency import alongside
 from quarterclose.jobs.blocks.versions import keyed_rows, newest_versions
 from quarterclose.operators.frames import append_all
 from quarterclose.operators.joins import lookup
 from quarterclose.operators.measures import consolidate
-from quarterclose.plans.calendar import DEFAULT_RUN_DATE
+from quarterclose.plans.calendar import default_run_date
 from quarterclose.plans.chart import BLOCK_NAMES, BLOCKS, UNDERWRITING
 from quarterclose.sinks.output import Output
 from quarterclose.sinks.snapshots import Snapshots
@@ -17,35 +18,42 @@ from quarterclose.sources.tables import read_table
 
 
 def consolidate_stored_blocks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Combine the newest version of each block into every folder's income statement, and publish it by quarter.
 
-    A folder that lacks a block, or whose underwriting block is empty, is refused and reported. Each
-    period's output holds all folders, sorted by folder and operator.
+    A folder is refused and reported if it lacks a block, its underwriting block is empty, or the import found
+    one of its chosen files broken. Each period's output holds all folders, sorted by folder and operator.
     """
     output = Output(spark, out_dir)
     folder_files, block_rows = read_table(spark, data_dir, "folder_files"), read_table(spark, data_dir, "block_rows")
     chosen = output.report("chosen_block_files", chosen_files(folder_files, block_rows))
-    verdicts = folder_verdicts(folder_files, chosen)
-    refused = output.report(
-        "refused_folders", verdicts.where(~F.col("can_consolidate")).select("folder", "missing_blocks", "empty_blocks")
-    )
+    refused = folder_verdicts(folder_files, chosen).where(~F.col("can_consolidate"))
+    reasons = refused.select("folder", "missing_blocks", "empty_blocks", "broken_files")
+    with alongside(spark, lambda: output.report("refused_folders", reasons)):
+        statements = folder_statements(block_rows, chosen.join(refused, "folder", "left_anti"))
+        name = Snapshots(output, "consolidated_statement").table_name(run_date or default_run_date())
+        published = output.by_period_label(name, statements, ["folder", "entity_id"])
+    report_periods(output, "consolidated_folders", published)
+    return published
+
 
+def folder_statements(block_rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each folder's statement from the rows of its ``sources``. A file supplies only its own block's columns."""
     own_measures = [
         F.when(F.col("block") == block.name, F.col(column)).alias(measure)
         for block in BLOCKS
         for measure, column in block.stored_columns.items()
     ]
     keys = ["folder", "entity_id", "period"]
-    sources = chosen.join(refused, "folder", "left_anti").select("file_id", "folder", "block")
-    statement = consolidate(lookup(keyed_rows(block_rows), sources, ["file_id"]).select(*keys, *own_measures), keys)
+    rows = lookup(keyed_rows(block_rows), sources.select("file_id", "folder", "block"), ["file_id"])
+    return consolidate(rows.select(*keys, *own_measures), keys)
 
-    name = Snapshots(output, "consolidated_statement").table_name(run_date)
-    published = output.by_period_label(name, statement, ["folder", "entity_id"])
+
+def report_periods(output: Output, name: str, statements: DataFrame) -> None:
+    """Report how many rows and periods were consolidated for each folder."""
     counts = [F.count("*").alias("n_rows"), F.count_distinct("period").alias("n_periods")]
-    output.report("consolidated_folders", published.groupBy("folder").agg(*counts))
-    return published
+    output.report(name, statements.groupBy("folder").agg(*counts))
 
 
 def consolidation_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,16 +74,19 @@ def consolidation_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     verdicts = folder_verdicts(folder_files, chosen_files(folder_files, block_rows))
     return verdicts.join(partial, "folder", "left").select(
-        *verdicts.drop("can_consolidate").columns,
+        *verdicts.drop("broken_files", "can_consolidate").columns,
         F.coalesce("partial_periods", F.array()).alias("partial_periods"),
         "can_consolidate",
     )
 
 
 def chosen_files(folder_files: DataFrame, block_rows: DataFrame) -> DataFrame:
-    """The newest file of each folder and block, with its ``n_rows``."""
+    """The newest file of each folder and block, with its ``n_rows`` and any ``fault`` that the import noted."""
     sizes = block_rows.groupBy("file_id").agg(F.count("*").alias("n_rows"))
-    return newest_versions(folder_files).drop("recency").join(sizes, "file_id", "left").fillna({"n_rows": 0})
+    chosen = newest_versions(folder_files).drop("recency").join(sizes, "file_id", "left").fillna({"n_rows": 0})
+    if "fault" in folder_files.columns:
+        return chosen.join(folder_files.select("file_id", "fault"), "file_id")
+    return chosen.withColumn("fault", F.lit(None).cast("string"))
 
 
 def folder_verdicts(folder_files: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -86,6 +97,8 @@ def folder_verdicts(folder_files: DataFrame, chosen: DataFrame) -> DataFrame:
 
     missing = F.array_except(F.lit(sorted(BLOCK_NAMES)), F.collect_list("block"))
     empty = blocks_where(F.col("n_rows") == 0)
+    broken = F.sort_array(F.collect_list(F.concat("file_name", F.lit(": "), "fault")))
+    is_whole = (F.size(missing) == 0) & (F.size(broken) == 0)
     oldest, newest, n_dated = F.min("version_date"), F.max("version_date"), F.count("version_date")
     return (
         append_all([folder_files.select("folder").distinct(), chosen])
@@ -96,6 +109,7 @@ def folder_verdicts(folder_files: DataFrame, chosen: DataFrame) -> DataFrame:
             oldest.alias("oldest_version"),
             newest.alias("newest_version"),
             ((n_dated > 0) & ((oldest != newest) | (n_dated < F.count("block")))).alias("mixed_versions"),
-            ((F.size(missing) == 0) & ~F.array_contains(empty, UNDERWRITING.name)).alias("can_consolidate"),
+            broken.alias("broken_files"),
+            (is_whole & ~F.array_contains(empty, UNDERWRITING.name)).alias("can_consolidate"),
         )
     )

@@ -3,23 +3,44 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from quarterclose.operators.ledger import LINE_COLUMNS, block_movements, clean_lines
-from quarterclose.plans.calendar import DEFAULT_RUN_DATE
+from quarterclose.operators.ledger import LINE_COLUMNS, block_movements, clean_lines, in_place_of_raw
+from quarterclose.plans.calendar import default_run_date
 from quarterclose.sinks.output import Output
-from quarterclose.sources.tables import read_table
+from quarterclose.sinks.progress import Progress
+from quarterclose.sources.tables import LEDGER, read_table, table_path
+
+CLEAN_LEDGER = "clean_ledger_lines"
+CLEAN_SCHEMA = """
+    line_id bigint, entity_id bigint, period string, account string, opening decimal(20,2), closing decimal(20,2),
+    movement decimal(38,2)"""
 
 
 def clean_ledger_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type every raw ledger line and store the result split by period.
 
+    Stored in the data folder itself, the result spares later jobs the typing until the ledger changes.
     Nothing is shuffled: lines land archive by archive, so each task meets only a few periods.
     """
-    lines = clean_lines(read_table(spark, data_dir, "ledger_lines")).select("line_id", *LINE_COLUMNS)
-    return Output(spark, out_dir).table("clean_ledger_lines", lines, split_by=["period"])
+    output = Output(spark, out_dir)
+    progress = Progress(output, table_path(data_dir, LEDGER)) if out_dir else None
+    typed = clean_lines(read_table(spark, data_dir, LEDGER)).select("line_id", *LINE_COLUMNS)
+    lines = output.table(CLEAN_LEDGER, typed, split_by=["period"])
+    if progress:
+        progress.mark_done(CLEAN_LEDGER)
+    return lines
+
+
+def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger for a job that reads it leniently: the stored typed lines if they are up to date, else raw ones."""
+    folder = Output(spark, data_dir)
+    if folder.is_complete(CLEAN_LEDGER) and Progress(folder, table_path(data_dir, LEDGER)).is_done(CLEAN_LEDGER):
+        return in_place_of_raw(folder.read(StructType.fromDDL(CLEAN_SCHEMA), CLEAN_LEDGER))
+    return read_table(spark, data_dir, LEDGER)
 
 
-def ledger_movements(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def ledger_movements(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """List the lines behind the income statement: each block's accounts in its twelve newest quarters."""
-    movements = block_movements(read_table(spark, data_dir, "ledger_lines"), run_date)
+    movements = block_movements(read_ledger(spark, data_dir), run_date or default_run_date())
     return movements.select("line_id", "block", "entity_id", "period", "account", "movement")

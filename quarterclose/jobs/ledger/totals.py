@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from quarterclose.functions.numbers import MONEY, clamp, money_sum, or_zero
 from quarterclose.functions.periods import quarter_index
+from quarterclose.jobs.ledger.lines import read_ledger
 from quarterclose.operators.frames import append_all
 from quarterclose.operators.ledger import attributed_lines, clean_lines
 from quarterclose.sinks.output import Output
-from quarterclose.sources.tables import read_table
 
 # HyperLogLog sketches of 2**14 and 2**16 registers have standard errors of about 0.8% and 0.4%.
 PROFILE_SKETCH_BITS = 14
@@ -21,7 +21,7 @@ QUANTILE_ACCURACY = 1000
 
 def ledger_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count lines, operators and periods and sum movements: per account and quarter, per quarter and overall."""
-    lines = clean_lines(read_table(spark, data_dir, "ledger_lines")).where(F.col("period").isNotNull())
+    lines = clean_lines(read_ledger(spark, data_dir)).where(F.col("period").isNotNull())
     # All three levels read this one shuffle, so the ledger is scanned once.
     cells = lines.groupBy("period", "account", "entity_id").agg(
         F.count("*").alias("n_lines"), F.sum("movement").alias("movement")
@@ -54,7 +54,7 @@ def approx_ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only sketches of bounded size are shuffled, however many lines an account has.
     """
-    lines = attributed_lines(read_table(spark, data_dir, "ledger_lines")).where(F.col("account") != "")
+    lines = attributed_lines(read_ledger(spark, data_dir)).where(F.col("account") != "")
     estimates = F.percentile_approx("movement", list(MOVEMENT_QUANTILES.values()), QUANTILE_ACCURACY)
     return lines.groupBy("period", "account").agg(
         F.count("*").alias("n_lines"),
@@ -70,7 +70,7 @@ def approx_ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_operators(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a sketch of each quarter's operators, and count operators over longer spans from the sketches."""
     sketches = (
-        attributed_lines(read_table(spark, data_dir, "ledger_lines"))
+        attributed_lines(read_ledger(spark, data_dir))
         .groupBy("period")
         .agg(F.count("*").alias("n_lines"), F.hll_sketch_agg("entity_id", ACTIVITY_SKETCH_BITS).alias("sketch"))
     )

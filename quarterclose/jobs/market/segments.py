@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterclose.functions.numbers import money_sum, ratio
+from quarterclose.jobs.ledger.lines import read_ledger
 from quarterclose.jobs.registry.current import with_operator_details
 from quarterclose.jobs.statements.history import headline_results
 from quarterclose.operators.ordering import top_per_group
@@ -17,7 +18,7 @@ LEAGUE_SIZE = 5
 
 def market_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline results with trade name and modality. Lines are summed before they meet the registry."""
-    results = headline_results(read_table(spark, data_dir, "ledger_lines"))
+    results = headline_results(read_ledger(spark, data_dir))
     return with_operator_details(results, read_table(spark, data_dir, "operator_registry"))
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from quarterclose.functions.numbers import money_sum, ratio
 from quarterclose.functions.periods import period_at, quarter_index
+from quarterclose.jobs.ledger.lines import read_ledger
 from quarterclose.jobs.statements.history import headline_results
 from quarterclose.operators.ledger import FILING_KEY
-from quarterclose.sources.tables import read_table
 from quarterclose.workspace import materialize
 
 MIN_STREAK_QUARTERS = 2
@@ -15,7 +15,7 @@ MIN_STREAK_QUARTERS = 2
 
 def indexed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's headline results with their ``quarter_index``."""
-    results = headline_results(read_table(spark, data_dir, "ledger_lines"))
+    results = headline_results(read_ledger(spark, data_dir))
     return results.withColumn("quarter_index", quarter_index(F.col("period")))
 
 

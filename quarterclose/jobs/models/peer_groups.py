@@ -1,5 +1,6 @@
 """Peer groups by cost structure."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -9,12 +10,12 @@ from pyspark.sql import functions as F
 
 from quarterclose.concurrency import run_together
 from quarterclose.functions.numbers import clamp, quotient, ratio
+from quarterclose.jobs.ledger.lines import read_ledger
 from quarterclose.operators.ledger import attributed_lines
 from quarterclose.operators.measures import measure_sums
 from quarterclose.operators.ordering import with_positions
 from quarterclose.plans.chart import accounts_of
 from quarterclose.sinks.output import Output
-from quarterclose.sources.tables import read_table
 from quarterclose.workspace import materialize
 
 PEER_GROUPS = 5
@@ -23,6 +24,9 @@ FEATURES = ["loss_ratio", "operating_margin"]
 _SEED = 1
 _MAX_ITERATIONS = 100
 _TOLERANCE = 1e-6
+_UNSETTLED = "operator_peer_groups: k-means was stopped after %d steps, and its centres may not have settled"
+
+logger = logging.getLogger(__name__)
 
 Centres = list[Sequence[float]]
 
@@ -35,7 +39,7 @@ def operator_peer_groups(spark: SparkSession, data_dir: str, out_dir: str | None
     measures = ["premiums", "claims", "operating_result"]
     premiums = F.col("premiums")
     operators = materialize(
-        attributed_lines(read_table(spark, data_dir, "ledger_lines"), accounts_of(measures))
+        attributed_lines(read_ledger(spark, data_dir), accounts_of(measures))
         .groupBy("entity_id")
         .agg(*measure_sums(measures))
         .where(premiums > 0)
@@ -70,6 +74,8 @@ def learn_groups(operators: DataFrame) -> Column:
 def _k_means(operators: DataFrame) -> tuple[Centres, float]:
     points = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(operators)
     model = KMeans(k=PEER_GROUPS, seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(points)
+    if model.summary.numIter == _MAX_ITERATIONS:
+        logger.warning(_UNSETTLED, _MAX_ITERATIONS)
     return sorted(centre.tolist() for centre in model.clusterCenters()), model.summary.trainingCost
 
 
@@ -83,7 +89,8 @@ def _settle(operators: DataFrame, centres: Centres) -> Centres:
     for _ in range(_MAX_ITERATIONS):
         previous, (centres, _) = centres, _fit_of(operators, _nearest(centres))
         if centres == previous:
-            break
+            return centres
+    logger.warning(_UNSETTLED, _MAX_ITERATIONS)
     return centres
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterclose.functions.numbers import or_zero
+from quarterclose.jobs.ledger.lines import read_ledger
 from quarterclose.jobs.registry.current import with_operator_details
 from quarterclose.operators.joins import lookup
 from quarterclose.operators.ledger import FILING_KEY, attributed_lines
@@ -13,8 +14,8 @@ from quarterclose.sinks.output import Output
 from quarterclose.sources.tables import read_table
 from quarterclose.workspace import materialize
 
-# A modality with fewer filings is compared with the whole market instead.
-MIN_PEER_FILINGS = 50
+# In a modality's usual mix, the market's weighs as much as this many of the modality's own filings.
+MARKET_WEIGHT = 20
 
 # The spread assumed for an account that hardly varies, so that a trifle in it is not infinitely unusual.
 MIN_SPREAD = 0.005
@@ -28,11 +29,12 @@ def unusual_filing_scores(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Score every filing by how unusual its mix of statement accounts is for its modality.
 
     A filing's mix is each account's share of all that moved, so size does not matter. The usual mix is
-    learned as median and spread, which the odd filings themselves cannot distort, and is stored. ``score``
-    is the root mean square of the standardised deviations, ``review_rank`` orders each quarter's filings
-    by it, and ``top_account`` names the account that deviates most, with its share and the usual one.
+    learned as median and spread, which the odd filings themselves cannot distort, and is stored. The fewer
+    filings a modality has, the closer it lies to the market's. ``score`` is the root mean square of the
+    standardised deviations, ``review_rank`` orders each quarter's filings by it, and ``top_account`` names the
+    account that deviates most, with its share and the usual one.
     """
-    lines = attributed_lines(read_table(spark, data_dir, "ledger_lines"), STATEMENT_ACCOUNTS)
+    lines = attributed_lines(read_ledger(spark, data_dir), STATEMENT_ACCOUNTS)
     mixes = with_operator_details(account_mixes(lines), read_table(spark, data_dir, "operator_registry"))
     mixes = materialize(mixes.drop("trade_name"))
     output = Output(spark, out_dir)
@@ -56,10 +58,10 @@ def account_mixes(lines: DataFrame) -> DataFrame:
 
 
 def usual_mix(mixes: DataFrame) -> DataFrame:
-    """Median and spread of each account's share, per large enough modality and, under null, for the market."""
+    """Median and spread of each account's share, per modality, each drawn towards the market's."""
     deciles = F.percentile_approx("share", [0.1, 0.5, 0.9], _QUANTILE_ACCURACY)
     shares = F.explode(F.map_from_arrays(F.lit(STATEMENT_ACCOUNTS), "shares")).alias("account", "share")
-    return (
+    learned = materialize(
         mixes.select("modality", shares)
         .groupingSets([["modality", "account"], ["account"]], "modality", "account")
         .agg(
@@ -67,15 +69,20 @@ def usual_mix(mixes: DataFrame) -> DataFrame:
             deciles[1].alias("usual_share"),
             F.greatest((deciles[2] - deciles[0]) / _DECILE_RANGE, F.lit(MIN_SPREAD)).alias("spread"),
         )
-        .where(F.col("modality").isNull() | (F.col("n_filings") >= MIN_PEER_FILINGS))
     )
+    figures = ("usual_share", "spread")
+    market = learned.where(F.col("modality").isNull()).select("account", F.struct(*figures).alias("market"))
+    # The market has one row for each statement account.
+    modalities = learned.dropna(subset="modality").join(F.broadcast(market), "account")
+    trust = F.col("n_filings") / (F.col("n_filings") + MARKET_WEIGHT)
+    blended = [(trust * F.col(name) + (1 - trust) * F.col("market")[name]).alias(name) for name in figures]
+    return modalities.select("modality", "account", "n_filings", *blended)
 
 
 def score_mixes(mixes: DataFrame, usual: DataFrame) -> DataFrame:
-    """Compare each mix with its modality's usual one, or else with the market's."""
+    """Compare each mix with its modality's usual one."""
     in_account_order = F.sort_array(F.collect_list(F.struct("account", "usual_share", "spread")))
     by_modality = usual.groupBy("modality").agg(in_account_order.alias("usual"))
-    market = usual.where(F.col("modality").isNull()).agg(in_account_order).scalar()
     deviations = F.zip_with(
         "shares",
         "usual",
@@ -88,8 +95,7 @@ def score_mixes(mixes: DataFrame, usual: DataFrame) -> DataFrame:
     )
     squares = F.aggregate("deviations.squared", F.lit(0.0), lambda total, square: total + square)
     return (
-        lookup(mixes, by_modality, ["modality"], "left")
-        .withColumn("usual", F.coalesce("usual", market))
+        lookup(mixes, by_modality, ["modality"])
         .withColumn("deviations", deviations)
         .withColumns({"score": F.round(F.sqrt(squares / len(STATEMENT_ACCOUNTS)), 6), "top": F.array_max("deviations")})
         .select(*FILING_KEY, "modality", "score", "top.top_account", "top.account_share", "top.usual_share")

@@ -1,25 +1,30 @@
 """Operating reports as spreadsheets."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterclose.functions.numbers import money_sum
 from quarterclose.jobs.operating.report import passing_rows, report_rows
+from quarterclose.plans.calendar import default_run_date
 from quarterclose.plans.headers import OPERATING_HEADERS
 from quarterclose.sinks.exports import export_by_period
+from quarterclose.sinks.file_sets import FileSets
 from quarterclose.sinks.output import Output
 from quarterclose.sources.tables import read_table
 from quarterclose.workspace import materialize
 
 
-def export_operating_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deliver each quarter of each operating report as a spreadsheet with a valid tab name."""
+def export_operating_workbooks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
+    """Deliver each quarter of each operating report as a spreadsheet with a valid tab name, in one dated set."""
     output = Output(spark, out_dir)
     rows = passing_rows(read_table(spark, data_dir, "movement_rows"), output, "operating_workbooks")
     exported = export_by_period(
         materialize(report_rows(rows)),
-        output,
-        "operating_workbooks",
+        FileSets(output, "operating_workbooks", run_date or default_run_date()),
         OPERATING_HEADERS,
         group=["workbook", "period"],
         order=[F.asc_nulls_last("entity_id")],

@@ -52,12 +52,12 @@ def report_rows(rows: DataFrame) -> DataFrame:
 
 def audit_and_publish(raw: DataFrame, output: Output, name: str, strict: bool) -> DataFrame:
     """Audit raw movement rows, then write the reports of the workbooks that pass; returns the stored summary."""
-    report = report_rows(passing_rows(raw, output, name, strict))
+    report = materialize(report_rows(passing_rows(raw, output, name, strict)))
     by_operator, by_label = F.asc_nulls_last("entity_id"), F.asc_nulls_last("period")
     in_report_order = report.orderBy("workbook", *year_and_quarter(F.col("period")), by_operator, by_label)
-    summary = output.table(f"{name}/summary", in_report_order)
-    output.by_period_label(f"{name}/by_period", summary, ["workbook", by_operator])
-    return summary
+    in_sheet_order = ["workbook", by_operator]
+    with alongside(output.spark, lambda: output.by_period_label(f"{name}/by_period", report, in_sheet_order)):
+        return output.table(f"{name}/summary", in_report_order)
 
 
 def operating_result(

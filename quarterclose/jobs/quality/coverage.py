@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterclose.functions.periods import period_at, quarter_index
+from quarterclose.jobs.ledger.lines import read_ledger
 from quarterclose.operators.frames import append_all, labels
 from quarterclose.operators.ledger import attributed_lines, clean_lines, in_periods, with_block
-from quarterclose.plans.calendar import DEFAULT_RUN_DATE, KEPT_PERIODS, candidate_periods
+from quarterclose.plans.calendar import KEPT_PERIODS, candidate_periods, default_run_date
 from quarterclose.plans.chart import BLOCK_NAMES
-from quarterclose.sources.tables import read_table
 from quarterclose.workspace import materialize
 
 
-def block_period_coverage(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+def block_period_coverage(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Show which quarters each block uses, and where the statement is zero only because a block lacks one."""
-    candidates = candidate_periods(run_date)
+    candidates = candidate_periods(run_date or default_run_date())
     filings = (
-        with_block(clean_lines(read_table(spark, data_dir, "ledger_lines").where(in_periods(candidates))))
+        with_block(clean_lines(read_ledger(spark, data_dir).where(in_periods(candidates))))
         .groupBy("block", "period", "entity_id")
         .agg(F.count("*").alias("n_lines"))
         .where(F.col("block").isNotNull())
@@ -40,7 +40,7 @@ def block_period_coverage(spark: SparkSession, data_dir: str, run_date: date = D
 
 def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of published quarters for which an operator filed nothing, and whether it came back."""
-    lines = attributed_lines(read_table(spark, data_dir, "ledger_lines"))
+    lines = attributed_lines(read_ledger(spark, data_dir))
     filed = lines.select("entity_id", "period").distinct()
     filed = materialize(filed.select("entity_id", quarter_index(F.col("period")).alias("filed")))
     # The calendar bounds this list, as it does an operator's rows.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterclose.concurrency import alongside
+from quarterclose.jobs.ledger.lines import read_ledger
 from quarterclose.operators.joins import lookup
 from quarterclose.operators.ledger import FILING_KEY, LINE_COLUMNS, attributed_lines, clean_lines, is_attributed
 from quarterclose.sinks.keyed_table import KeyedTable
@@ -72,7 +73,7 @@ def merge_refilings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     output = Output(spark, out_dir)
     table, progress = merged_ledger(output), Progress(output, table_path(data_dir, "ledger_lines"))
     if not progress.is_done(table.name):
-        store_ledger(table, read_table(spark, data_dir, "ledger_lines"))
+        store_ledger(table, read_ledger(spark, data_dir))
         progress.mark_done(table.name)
     refilings = read_table(spark, data_dir, "ledger_refilings")
     rejected = clean_lines(refilings).where(~is_attributed()).select(*refilings.columns)

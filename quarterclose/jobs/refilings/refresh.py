@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterclose.jobs.ledger.lines import read_ledger
 from quarterclose.jobs.refilings.merge import FILING_ORDER, refiled_lines
 from quarterclose.jobs.statements.history import headline_results, with_year_and_quarter, year_to_date
 from quarterclose.operators.joins import lookup
@@ -33,7 +34,7 @@ def refresh_statement_incrementally(spark: SparkSession, data_dir: str, out_dir:
     table = KeyedTable(output, "statement_history", HISTORY_SCHEMA, FILING_KEY)
     progress = Progress(output, table_path(data_dir, "ledger_lines"))
     if not progress.is_done(table.name):
-        first_filings = headline_results(read_table(spark, data_dir, "ledger_lines"))
+        first_filings = headline_results(read_ledger(spark, data_dir))
         table.load(_with_year_to_date(first_filings.withColumn("filing_id", F.lit(None).cast("bigint"))))
         progress.mark_done(table.name)
     output.summary("statement_refresh", **refresh(table, read_table(spark, data_dir, "ledger_refilings")))

@@ -1,15 +1,29 @@
 """What refilings changed, and when."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarterclose.jobs.refilings.merge import FILING_ORDER, newest_filings, refiled_lines
+from quarterclose.functions.numbers import money_sum
+from quarterclose.functions.text import in_list
+from quarterclose.jobs.ledger.lines import read_ledger
+from quarterclose.jobs.refilings.merge import FILING_ORDER, in_force, newest_filings, refiled_lines
 from quarterclose.operators.differences import changed_sums
 from quarterclose.operators.frames import append_all
 from quarterclose.operators.joins import lookup
-from quarterclose.operators.ledger import FILING_KEY, attributed_lines
+from quarterclose.operators.ledger import (
+    FILING_KEY,
+    attributed_lines,
+    block_movements,
+    clean_lines,
+    in_periods,
+    in_place_of_raw,
+)
 from quarterclose.operators.measures import measure_sums
 from quarterclose.operators.ordering import with_positions
+from quarterclose.plans.calendar import candidate_periods, default_instant
+from quarterclose.plans.chart import STATEMENT_ACCOUNTS, STATEMENT_MEASURES
 from quarterclose.session import setting
 from quarterclose.sources.tables import read_table
 from quarterclose.workspace import materialize
@@ -18,7 +32,7 @@ from quarterclose.workspace import materialize
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, account by account, what each operator's newest refiling changed against its first filing."""
     refiled = materialize(refiled_lines(read_table(spark, data_dir, "ledger_refilings")))
-    versions = append_all([attributed_lines(read_table(spark, data_dir, "ledger_lines")), refiled])
+    versions = append_all([attributed_lines(read_ledger(spark, data_dir)), refiled])
     newest = newest_filings(refiled).select(*FILING_KEY, F.struct(*FILING_ORDER).alias("newest"))
     is_refiled = F.col("entry_id").isNotNull()
     compared = (
@@ -31,7 +45,7 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filing_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every version of each operator's quarter with the time it was in force."""
-    first_filings = attributed_lines(read_table(spark, data_dir, "ledger_lines"))
+    first_filings = attributed_lines(read_ledger(spark, data_dir))
     refilings = read_table(spark, data_dir, "ledger_refilings")
     versions = (
         append_all([first_filings, refiled_lines(refilings)])
@@ -46,6 +60,35 @@ def filing_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def statement_as_of_instant(spark: SparkSession, data_dir: str, instant: datetime | None = None) -> DataFrame:
+    """Compute the income statement as it stood at an instant, from the version of each quarter then in force.
+
+    An instant without a zone is in UTC. ``filing_id`` and ``valid_from`` name the refiling, and are null for a first
+    filing. Nothing that landed or was filed later has any effect.
+    """
+    instant = instant or default_instant()
+    instant = instant.astimezone(UTC).replace(tzinfo=None) if instant.tzinfo else instant
+    moment = F.lit(instant.isoformat()).cast("timestamp_ntz")
+    is_candidate = in_periods(candidate_periods(instant.date()))
+    landed = read_table(spark, data_dir, "ledger_lines").where(is_candidate & (F.col("landed_at") <= moment))
+    refilings = read_table(spark, data_dir, "ledger_refilings").where(is_candidate & (F.col("filed_at") <= moment))
+
+    def account_sums(lines: DataFrame, *version: str) -> DataFrame:
+        counted = lines.where(in_list("account", STATEMENT_ACCOUNTS))
+        return counted.groupBy(*FILING_KEY, *version, "account").agg(money_sum("movement").alias("movement"))
+
+    refiled = in_force(materialize(refiled_lines(refilings)))
+    # Lines without an operator stay for now, because they too make a block keep their quarter.
+    first_filings = account_sums(clean_lines(landed))
+    standing = first_filings.join(refiled.select(*FILING_KEY).distinct(), FILING_KEY, "left_anti")
+    sums = materialize(append_all([standing, account_sums(refiled, *FILING_ORDER)]))
+    return (
+        block_movements(in_place_of_raw(sums), instant.date())
+        .groupBy(*FILING_KEY, "filing_id", F.col("filed_at").alias("valid_from"))
+        .agg(*measure_sums(STATEMENT_MEASURES))
+    )
+
+
 def _chain_in_windows(versions: DataFrame) -> DataFrame:
     """Add ``version_no`` and the next version's time, ``valid_to``. A first filing has no time and sorts first."""
     in_order = Window.partitionBy(*FILING_KEY).orderBy(*FILING_ORDER)

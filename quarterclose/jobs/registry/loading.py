@@ -1,11 +1,15 @@
 """From Latin-1 registry files with varying headers to one registry."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterclose.concurrency import run_together
 from quarterclose.functions.numbers import or_zero, whole_number
+from quarterclose.plans.calendar import default_run_date
 from quarterclose.plans.headers import REGISTRY_PREFIXES
+from quarterclose.sinks.file_sets import FileSets
 from quarterclose.sinks.output import Output
 from quarterclose.sources.decoding import HEADER, OUTCOME, RECORD, of_kind
 from quarterclose.sources.registry_files import decode_registry_files
@@ -14,25 +18,24 @@ from quarterclose.workspace import materialize
 
 STANDARD_HEADERS = list(REGISTRY_PREFIXES.values())
 
-# The commonest other headers get a column each in the CSV copy. Any beyond them share one JSON column.
-MAX_OTHER_COLUMNS = 200
-OVERFLOW_HEADER = "REGISTRO_OUTRAS_COLUNAS"
-
 
-def load_registry_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_registry_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
     """Read the registry files and republish them as UTF-8 CSV under standard headers."""
-    return load_registry(read_table(spark, data_dir, "registry_files"), Output(spark, out_dir))
+    files = read_table(spark, data_dir, "registry_files")
+    return load_registry(files, Output(spark, out_dir), run_date or default_run_date())
 
 
-def load_registry(files: DataFrame, output: Output, max_other_columns: int = MAX_OTHER_COLUMNS) -> DataFrame:
-    """Every record of the readable files. Also writes the CSV copy and reports the files rejected."""
+def load_registry(files: DataFrame, output: Output, run_date: date) -> DataFrame:
+    """Every record of the readable files. Also publishes the CSV copy and reports the files rejected."""
     decoded = materialize(decode_registry_files(files))
     outcomes = of_kind(decoded, OUTCOME)
     rejected = outcomes.where(F.col("error").isNotNull()).select("file_id", "file_name", "error")
     figures = outcomes.agg(or_zero(F.sum("n_records")).alias("rows"), F.count("error").alias("rejected_files"))
     run_together(
         output.spark,
-        lambda: output.csv("registry_csv", _all_columns(decoded, max_other_columns)),
+        lambda: FileSets(output, "registry_csv", run_date).publish(_csv_copies(decoded)),
         lambda: output.report("rejected_registry_files", rejected),
         lambda: output.summary("registry", **figures.first().asDict()),
     )
@@ -47,20 +50,15 @@ def load_registry(files: DataFrame, output: Output, max_other_columns: int = MAX
     )
 
 
-def _all_columns(decoded: DataFrame, max_other_columns: int) -> DataFrame:
-    """The records with the columns of all files side by side. Headers that differ only in case are one."""
-    commonest = (
-        of_kind(decoded, HEADER)
-        .select(F.explode("headers").alias("header"))
-        .where(~F.col("header").isin(STANDARD_HEADERS))
-        .groupBy(F.lower("header"))
-        .agg(F.min("header").alias("header"), F.count("*").alias("n_files"))
-        .orderBy(F.desc("n_files"), "header")
-        .take(max_other_columns + 1)
+def _csv_copies(decoded: DataFrame) -> DataFrame:
+    """Each readable file with all its columns in their order. Files with the same header share a folder.
+
+    A group is one file, which was a single value when it came in.
+    """
+    lines = F.sort_array(F.collect_list(F.struct("record_no", "line")))["line"]
+    copies = of_kind(decoded, HEADER, RECORD).groupBy("file_id").agg(lines.alias("lines"))
+    layout = F.substring(F.sha2(F.get("lines", 0), 256), 1, 16)
+    return copies.select(
+        F.format_string("layout_%s/file_%d.csv", layout, "file_id").alias("file_name"),
+        F.array_join("lines", "").cast("binary").alias("content"),
     )
-    headers = STANDARD_HEADERS + [row.header for row in commonest[:max_other_columns]]
-    columns = [F.col("cells")[header.lower()].alias(header) for header in headers]
-    if len(commonest) > max_other_columns:
-        others = F.map_filter("cells", lambda key, _: ~key.isin([header.lower() for header in headers]))
-        columns.append(F.to_json(others).alias(OVERFLOW_HEADER))
-    return of_kind(decoded, RECORD).select(*columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterclose.functions.numbers import MONEY
+from quarterclose.jobs.ledger.lines import read_ledger
 from quarterclose.operators.ledger import FILING_KEY, attributed_lines
 from quarterclose.operators.measures import weighted_sum
 from quarterclose.plans.formulas import Formulas, Measure, flatten
@@ -25,7 +26,7 @@ def evaluate_statement_formulas(spark: SparkSession, data_dir: str, out_dir: str
     measures = flatten(formulas)
     output = Output(spark, out_dir)
     output.summary("statement_formulas", defined=len(measures), undefined=sorted(formulas.keys() - measures.keys()))
-    lines = attributed_lines(read_table(spark, data_dir, "ledger_lines"))
+    lines = attributed_lines(read_ledger(spark, data_dir))
     return output.table("statement_measures", evaluate(lines, measures))
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarterclose.functions.periods import quarter_of, year_of
+from quarterclose.jobs.ledger.lines import read_ledger
 from quarterclose.operators.ledger import FILING_KEY, attributed_lines
 from quarterclose.operators.measures import measure_sums
 from quarterclose.plans.chart import HEADLINE_MEASURES, STATEMENT_ACCOUNTS, accounts_of
-from quarterclose.sources.tables import read_table
 
 RECONCILIATION_MEASURES = (
     "simple_operating_result", "premium_gap", "claims_gap", "other_operating", "operating_adjustment",
@@ -32,7 +32,7 @@ def year_to_date(measure: str) -> Column:
 
 def statement_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute headline results for every operator and quarter on file, with year-to-date figures."""
-    results = with_year_and_quarter(headline_results(read_table(spark, data_dir, "ledger_lines")))
+    results = with_year_and_quarter(headline_results(read_ledger(spark, data_dir)))
     return results.select(
         *FILING_KEY, "year", "quarter", *HEADLINE_MEASURES, year_to_date("premiums"), year_to_date("net_result")
     )
@@ -40,11 +40,11 @@ def statement_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operating_result_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bridge from the simple operating result to the statement's, which reads other accounts."""
-    lines = attributed_lines(read_table(spark, data_dir, "ledger_lines"), accounts_of(RECONCILIATION_MEASURES))
+    lines = attributed_lines(read_ledger(spark, data_dir), accounts_of(RECONCILIATION_MEASURES))
     return lines.groupBy(*FILING_KEY).agg(*measure_sums(RECONCILIATION_MEASURES))
 
 
 def account_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out every filing with one column per statement account, zero where it has no line."""
-    lines = attributed_lines(read_table(spark, data_dir, "ledger_lines"), STATEMENT_ACCOUNTS)
+    lines = attributed_lines(read_ledger(spark, data_dir), STATEMENT_ACCOUNTS)
     return lines.groupBy(*FILING_KEY).agg(*measure_sums([f"acct_{code}" for code in STATEMENT_ACCOUNTS]))

@@ -1,7 +1,8 @@
 """Typing raw ledger text, and choosing the lines that a statement is made from.
 
 "Raw lines" have ``archive_path`` and the four text columns of a ledger file. They may come from the
-landed ledger, from refilings or from unpacked archives.
+landed ledger, from refilings or from unpacked archives. Lines that are typed already can stand in for raw
+ones wherever only the lenient reading matters, and are not typed again; see :func:`in_place_of_raw`.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -35,7 +36,13 @@ BALANCE_TEXTS = {"opening": "vl_saldo_inicial", "closing": "vl_saldo_final"}
 
 def clean_lines(raw: DataFrame) -> DataFrame:
     """Add the leniently read ``LINE_COLUMNS`` to raw lines. No line is dropped."""
-    return _with_amounts(raw.withColumns({**_filing_key(), **_account()}))
+    return raw if _is_typed(raw) else _with_amounts(raw.withColumns({**_filing_key(), **_account()}))
+
+
+def in_place_of_raw(typed: DataFrame) -> DataFrame:
+    """Give lines with ``period``, ``account`` and ``movement`` the two raw columns by which quarters are chosen."""
+    path = F.concat(F.substring("period", 3, 4), F.lit("/"), "period", F.lit(".zip"))
+    return typed.withColumns({"archive_path": path, "cd_conta_contabil": F.col("account")})
 
 
 def is_attributed() -> Column:
@@ -48,6 +55,8 @@ def attributed_lines(raw: DataFrame, accounts: Sequence[str] | None = None) -> D
 
     Each step reads only the lines that the one before has left, with the costly amounts last.
     """
+    if _is_typed(raw):
+        return raw.where(is_attributed()).where("true" if accounts is None else in_list("account", accounts))
     if accounts is None:
         coded = raw.withColumns(_account())
     else:
@@ -111,6 +120,10 @@ def block_movements(raw: DataFrame, run_date: date, blocks: Sequence[Block] = BL
     return with_block(lines.where(is_kept(kept)), blocks)
 
 
+def _is_typed(lines: DataFrame) -> bool:
+    return {*FILING_KEY, "account", "movement"} <= set(lines.columns)
+
+
 def _filing_key() -> dict[str, Column]:
     return {"entity_id": operator_number(F.col("reg_ans")), "period": period_of_path(F.col("archive_path"))}
 

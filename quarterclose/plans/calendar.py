@@ -1,10 +1,13 @@
 """Which quarters a run looks at."""
 
+import os
 from collections.abc import Iterable
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
-# The close that library calls compute when they name no date. The command line defaults to today.
-DEFAULT_RUN_DATE = date(2026, 6, 30)
+# Environment variables by which a scheduler or a test fixes what would otherwise come from the clock.
+RUN_DATE_VARIABLE = "QUARTERCLOSE_RUN_DATE"
+PREVIOUS_CLOSE_VARIABLE = "QUARTERCLOSE_PREVIOUS_CLOSE"
+INSTANT_VARIABLE = "QUARTERCLOSE_INSTANT"
 
 # A block keeps this many quarters, out of the run date's year and the years before it.
 KEPT_PERIODS = 12
@@ -14,6 +17,26 @@ CANDIDATE_YEARS = 5
 ENRICHED_YEARS = (2023, 2024, 2025)
 
 
+def default_run_date() -> date:
+    """The run date of a job that is given none: today, unless the environment fixes another."""
+    return date.fromisoformat(os.environ.get(RUN_DATE_VARIABLE) or date.today().isoformat())
+
+
+def default_previous_close(run_date: date) -> date:
+    """The date of the close before a run: the end of the quarter before, unless the environment fixes another."""
+    return date.fromisoformat(os.environ.get(PREVIOUS_CLOSE_VARIABLE) or end_of_previous(run_date, 3).isoformat())
+
+
+def default_instant() -> datetime:
+    """The instant of a job that is given none: now, unless the environment fixes another."""
+    return datetime.fromisoformat(os.environ.get(INSTANT_VARIABLE) or datetime.now(UTC).isoformat())
+
+
+def end_of_previous(day: date, n_months: int) -> date:
+    """The last day before the quarter (3 months) or half-year (6 months) in which a day lies."""
+    return date(day.year, day.month - (day.month - 1) % n_months, 1) - timedelta(days=1)
+
+
 def periods_of_years(years: Iterable[int]) -> list[str]:
     """The quarters of the given years, newest first."""
     return [f"{quarter}T{year:04d}" for year in sorted(years, reverse=True) for quarter in (4, 3, 2, 1)]

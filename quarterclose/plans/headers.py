@@ -2,6 +2,10 @@
 
 from collections.abc import Iterable
 
+# How the names of published statement and movement workbooks begin.
+STATEMENT_FILE_PREFIX = "CONSOLIDADO_FINAL_ANS_"
+MOVEMENT_FILE_PREFIX = "arquivo_base_cenario_saude_"
+
 # Prefixes of the upper-cased headers of ledger files.
 LEDGER_PREFIXES = ("REG_ANS", "CD_CONTA_CONTABIL", "VL_SALDO_INICIAL", "VL_SALDO_FINAL")
 

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from quarterclose import files
 from quarterclose.functions.text import path_segment
 from quarterclose.operators.frames import column_named
-from quarterclose.workspace import scratch_folder
+from quarterclose.operators.joins import semi_join_in_place
+from quarterclose.workspace import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -65,6 +66,16 @@ class Output:
         rows.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*split_by).parquet(self.claim(name))
         return self.read(rows.schema, name)
 
+    def append_new(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Add the rows whose unique ``key`` the table lacks, and return all. What a stop left out, a rerun adds."""
+        path = self.claim(name)
+        if not files.exists(self.spark, path):
+            return self.table(name, rows)
+        new = materialize(rows.select(key).join(self.read(rows.schema, name), key, "left_anti"))
+        if not new.isEmpty():
+            semi_join_in_place(rows, new, key).write.mode("append").parquet(path)
+        return self.read(rows.schema, name)
+
     def by_period(self, name: str, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         """Write one sorted output per well-formed period, whose files omit the period column.
 
@@ -77,18 +88,6 @@ class Output:
         labelled = rows.withColumn("sheet", path_segment(F.col("period")))
         return self.table(name, labelled.orderBy("sheet", *order), ["sheet"]).drop("sheet")
 
-    def csv(self, name: str, rows: DataFrame) -> None:
-        """Write comma-separated UTF-8 with a header, keeping padding, quotes and line breaks intact."""
-        rows.write.csv(
-            self.claim(name),
-            mode="overwrite",
-            header=True,
-            escape='"',
-            quoteAll=True,
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
-
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Write findings that accompany the result, such as refused files, below ``reports``."""
         return self.table(f"reports/{name}", rows)
@@ -100,14 +99,19 @@ class Output:
         files.write_text(self.spark, self.claim(f"reports/{name}.json"), text + "\n")
 
 
-def nothing_to_write(name: str, rows: DataFrame) -> bool:
-    """Whether there are no rows for a result, in which case a warning says so."""
+def warn_if_empty(rows: DataFrame, message: str) -> bool:
+    """Whether there are no rows, in which case the message is logged as a warning."""
     is_empty = rows.isEmpty()
     if is_empty:
-        logger.warning("%s: there are no rows, so nothing is written", name)
+        logger.warning("%s", message)
     return is_empty
 
 
+def nothing_to_write(name: str, rows: DataFrame) -> bool:
+    """Whether there are no rows for a result, in which case a warning says so."""
+    return warn_if_empty(rows, f"{name}: there are no rows, so nothing is written")
+
+
 def row_counts(rows: DataFrame) -> dict[str, int]:
     """How many rows, distinct operators and distinct periods a result has."""
     counts = rows.agg(

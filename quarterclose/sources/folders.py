@@ -1,9 +1,13 @@
 """Folders of loose files, as people keep them."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterclose import files
+from quarterclose.operators.joins import lookup
+from quarterclose.sinks.file_sets import COMPLETION_MARK, SET_PATH
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -11,13 +15,25 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
 
     Gives ``file_id``, ``folder``, ``file_name``, ``modified_at`` in UTC, and ``content``, which is read only
     where it is used. The id is a hash of path and time, so it lasts as long as the file stays unchanged.
+    Of the sets that an export has left below the folder, only the newest complete one is read.
     """
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    found = _listing(spark, folder, pattern)
+    if not re.match(SET_PATH, files.split_location(spark, folder)[2]):
+        marks = _listing(spark, folder, COMPLETION_MARK)
+        current = marks.groupBy("export").agg(F.max("version").alias("current_version"))
+        found = lookup(found, current, ["export"], "left").where("version = '' OR version = current_version")
     local_time = F.col("modificationTime").cast("timestamp_ntz")
-    return reader.load(files.literal(folder)).select(
+    return found.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
         F.regexp_replace("path", r"/[^/]*\z", "").alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.convert_timezone(None, F.lit("UTC"), local_time).alias("modified_at"),
         "content",
     )
+
+
+def _listing(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The files with the ``export`` and dated ``version`` that they belong to; both are empty for other files."""
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    places = {name: F.regexp_extract("path", SET_PATH, group) for group, name in enumerate(["export", "version"], 1)}
+    return reader.load(files.literal(folder)).withColumns(places)

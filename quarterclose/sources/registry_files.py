@@ -17,9 +17,10 @@ def decode_registry_files(files: DataFrame) -> DataFrame:
     """One header row, the records and an outcome per file.
 
     A record's ``cells`` map lower-cased header to text and leave out missing cells; the three matched columns
-    go by their standard headers. A file fails unless each of them has exactly one matching header.
+    go by their standard headers. A file fails unless each of them has exactly one matching header. Header and
+    records also come as a comma-separated ``line`` with all their columns in file order.
     """
-    columns = "headers array<string>, record_no bigint, cells map<string,string>"
+    columns = "record_no bigint, cells map<string,string>, line string"
     return decode_files(files.select("file_id", "file_name", "content"), _decode_registry, columns)
 
 
@@ -30,12 +31,16 @@ def _decode_registry(content: bytes) -> Iterator[Chunk]:
     if missing or ambiguous:
         raise ValueError(f"headers missing: {missing}, ambiguous: {ambiguous}")
     names = _distinct_names([REGISTRY_PREFIXES.get(header, header) for header in matched])
-    yield HEADER, {"headers": [names]}
+    yield HEADER, {"record_no": [0], "line": [_csv_line(names)]}
     keys = [name.lower() for name in names]
     for numbers, columns in blocks:
-        records = (zip(keys, map(str, record)) for record in zip(*columns))
-        cells = [[(key, text) for key, text in record if text not in _MISSING] for record in records]
-        yield RECORD, {"record_no": numbers, "cells": cells}
+        records = [["" if text in _MISSING else text for text in map(str, record)] for record in zip(*columns)]
+        cells = [[(key, text) for key, text in zip(keys, record) if text] for record in records]
+        yield RECORD, {"record_no": numbers, "cells": cells, "line": list(map(_csv_line, records))}
+
+
+def _csv_line(cells: list[str]) -> str:
+    return ",".join('"' + text.replace('"', '""') + '"' if text else "" for text in cells) + "\n"
 
 
 def _distinct_names(headers: list[str]) -> list[str]:

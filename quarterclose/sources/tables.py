@@ -1,14 +1,19 @@
-"""The landed input tables. Each is ``<name>.parquet`` in a data folder, as one file or a folder of files."""
+"""The landed input tables.
+
+Each is ``<name>.parquet`` in a data folder: one file, a folder of files or, for an imported ledger, a folder of
+deliveries.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterclose import files
+from quarterclose.sources.deliveries import LINES_SCHEMA, Deliveries
+
+LEDGER = "ledger_lines"
 
 # Schemas of the tables that can be followed as a stream.
 STREAM_SCHEMAS = {
-    "ledger_lines": """
-        line_id bigint, archive_path string, data_ref string, reg_ans string, cd_conta_contabil string,
-        descricao string, vl_saldo_inicial string, vl_saldo_final string, landed_at timestamp_ntz""",
+    LEDGER: LINES_SCHEMA,
     "ledger_refilings": """
         entry_id bigint, filing_id bigint, filed_at timestamp_ntz, archive_path string, reg_ans string,
         cd_conta_contabil string, vl_saldo_inicial string, vl_saldo_final string""",
@@ -25,18 +30,40 @@ BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 def table_path(data_dir: str, name: str) -> str:
     """The path by which Spark reads a table of a data folder."""
-    return files.literal(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    return files.literal(_location(data_dir, name))
+
+
+def ledger_deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
+    """The deliveries of a data folder's ledger. A ledger of plain files has none."""
+    return Deliveries(spark, _location(data_dir, LEDGER))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as it is now."""
+    if name == LEDGER and (deliveries := ledger_deliveries(spark, data_dir)).exist():
+        return deliveries.lines()
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream of the files that are added to it."""
+    """A table of plain files as a stream of the files that are added to it."""
     # The file source insists on a folder unless it is given a pattern, which may match a single file too.
     path = table_path(data_dir, name)
     pattern = f"{path[:-1]}[{path[-1]}]"
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(STREAM_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return spark.readStream.schema(STREAM_SCHEMAS[name]).options(**_stream_options(spark)).parquet(pattern)
+
+
+def stream_ledger(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """The ledger's lines as a stream, and their edition. With a new edition, a reader must start over."""
+    deliveries = ledger_deliveries(spark, data_dir)
+    if deliveries.exist():
+        return deliveries.stream(**_stream_options(spark)), deliveries.edition
+    return stream_table(spark, data_dir, LEDGER), 0
+
+
+def _location(data_dir: str, name: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+
+
+def _stream_options(spark: SparkSession) -> dict[str, int]:
+    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}

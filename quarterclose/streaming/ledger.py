@@ -1,4 +1,4 @@
-"""Following ledger lines as they land."""
+"""Following ledger lines as they land. When an import has withdrawn lines, the tables are built anew."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from quarterclose.operators.measures import measure_sums
 from quarterclose.plans.chart import HEADLINE_MEASURES, STATEMENT_ACCOUNTS, UNDERWRITING
 from quarterclose.sinks.keyed_table import KeyedTable
 from quarterclose.sinks.output import Output
-from quarterclose.sources.tables import read_table, stream_table
-from quarterclose.streaming.runner import first_arrivals, maintain_aggregate, run_available
+from quarterclose.sources.tables import read_table, stream_ledger
+from quarterclose.streaming.runner import first_arrivals, maintain_aggregate, run_available, starts_over
 
 MODALITY_TOTALS_SCHEMA = (
     "period string, modality string, n_lines bigint, premiums decimal(38,2), claims decimal(38,2)"
@@ -21,8 +21,9 @@ MODALITY_TOTALS_SCHEMA = (
 
 def stream_income_statement(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each operator's headline results current while ledger lines arrive."""
+    raw, edition = stream_ledger(spark, data_dir)
     results = (
-        attributed_lines(stream_table(spark, data_dir, "ledger_lines"), STATEMENT_ACCOUNTS)
+        attributed_lines(raw, STATEMENT_ACCOUNTS)
         .groupBy(*FILING_KEY)
         .agg(
             *measure_sums(HEADLINE_MEASURES),
@@ -30,18 +31,19 @@ def stream_income_statement(spark: SparkSession, data_dir: str, out_dir: str | N
             F.max("landed_at").alias("last_landed_at"),
         )
     )
-    return maintain_aggregate(results, Output(spark, out_dir), "live_statement", FILING_KEY)
+    return maintain_aggregate(results, Output(spark, out_dir), "live_statement", FILING_KEY, edition)
 
 
 def stream_arrival_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count per day how many lines arrive for each quarter, how late, and how many lack a usable operator."""
+    raw, edition = stream_ledger(spark, data_dir)
     arrivals = (
-        clean_lines(stream_table(spark, data_dir, "ledger_lines"))
+        clean_lines(raw)
         .groupBy(F.col("landed_at").cast("date").alias("landed_date"), "period")
         .agg(F.count("*").alias("n_lines"), F.count_if(F.col("entity_id").isNull()).alias("n_without_entity"))
         .withColumn("days_after_quarter", F.datediff("landed_date", last_day_of(F.col("period"))))
     )
-    return maintain_aggregate(arrivals, Output(spark, out_dir), "daily_arrivals", ["landed_date", "period"])
+    return maintain_aggregate(arrivals, Output(spark, out_dir), "daily_arrivals", ["landed_date", "period"], edition)
 
 
 def stream_modality_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,10 +58,12 @@ def stream_modality_totals(spark: SparkSession, data_dir: str, out_dir: str | No
             .groupBy(*FILING_KEY)
             .agg(F.count("*").alias("n_lines"), *measure_sums(["premiums", "claims"]))
         )
-        parts = append_all([with_operator_details(filings, registry), table.read(before=batch_id)])
+        earlier = [] if starts_over(batch_id) else [table.read(before=batch_id)]
+        parts = append_all([with_operator_details(filings, registry), *earlier])
         sums = [F.sum(name).alias(name) for name in ("n_lines", "premiums", "claims")]
         table.load(parts.groupBy(*table.key).agg(*sums), version=batch_id)
 
-    lines = attributed_lines(stream_table(spark, data_dir, "ledger_lines"), UNDERWRITING.accounts)
-    run_available(first_arrivals(lines.select(*LINE_IDENTITY)), output, table.name, add_lines)
+    raw, edition = stream_ledger(spark, data_dir)
+    lines = attributed_lines(raw, UNDERWRITING.accounts)
+    run_available(first_arrivals(lines.select(*LINE_IDENTITY)), output, table.name, add_lines, edition)
     return table.read()

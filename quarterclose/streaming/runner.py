@@ -20,18 +20,23 @@ STATE_SETTINGS = {
 }
 MIN_CLUSTER_STATE_PARTITIONS = 200
 
+_BATCHES_PER_EDITION = 10**9
 
-def run_available(stream: DataFrame, output: Output, name: str, apply: Callable[[DataFrame, int], object]) -> None:
+
+def run_available(
+    stream: DataFrame, output: Output, name: str, apply: Callable[[DataFrame, int], object], edition: int = 0
+) -> None:
     """Pass each new batch, and its id, to ``apply``, until the input is used up.
 
     The checkpoint lies in the output folder beside the tables, since their versions are its batch ids.
-    After a stop, the unfinished batch is delivered again under the same id.
+    After a stop, the unfinished batch is delivered again under the same id. A new ``edition`` of the input,
+    from which rows were withdrawn, is read from its start, under greater ids; see :func:`starts_over`.
     """
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", output.path(f"checkpoints/{name}"))
+        .option("checkpointLocation", output.path(f"checkpoints/{name}{f'_{edition}' if edition else ''}"))
         .trigger(availableNow=True)
-        .foreachBatch(apply)
+        .foreachBatch(lambda batch, batch_id: apply(batch, edition * _BATCHES_PER_EDITION + batch_id))
     )
     with _defaults(output.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": _state_partitions(output.spark)}):
         query = writer.start()
@@ -41,10 +46,20 @@ def run_available(stream: DataFrame, output: Output, name: str, apply: Callable[
         query.stop()
 
 
-def maintain_aggregate(aggregate: DataFrame, output: Output, name: str, key: Sequence[str]) -> DataFrame:
+def starts_over(batch_id: int) -> bool:
+    """Whether a batch is the first of its edition, so that nothing stored before it counts."""
+    return batch_id % _BATCHES_PER_EDITION == 0
+
+
+def maintain_aggregate(aggregate: DataFrame, output: Output, name: str, key: Sequence[str], edition: int) -> DataFrame:
     """Upsert the rows of a streaming aggregation that each batch changes, and return the stored table."""
     table = KeyedTable(output, name, aggregate.schema, key)
-    run_available(aggregate, output, name, lambda changed, batch_id: table.replace(changed, version=batch_id))
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        write = table.load if starts_over(batch_id) else table.replace
+        write(changed, version=batch_id)
+
+    run_available(aggregate, output, name, store, edition)
     return table.read()
 
 

@@ -3,12 +3,23 @@ from pathlib import Path
 
 import pytest
 
+from quarterclose.plans import calendar
 from quarterclose.session import build_session
 from tests.support.builders import SCHEMAS, write_tables
 from tests.support.odd_tables import odd_tables
 from tests.support.settings import CLUSTER_LIKE
 
 
+@pytest.fixture(scope="session", autouse=True)
+def fixed_clock():
+    """The dates for which the sample tables and the SQL were written."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(calendar.RUN_DATE_VARIABLE, "2026-06-30")
+        patch.setenv(calendar.PREVIOUS_CLOSE_VARIABLE, "2025-08-31")
+        patch.setenv(calendar.INSTANT_VARIABLE, "2025-12-01T12:00:00")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -54,6 +65,8 @@ def like_a_cluster(configure):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

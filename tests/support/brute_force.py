@@ -102,8 +102,8 @@ def registry_records(data_dir):
     return records
 
 
-def parse_workbook(content):
-    """The first tab's name, and its cells as ``{row: {column: text or number}}``."""
+def parse_workbook(content, tab_no=0):
+    """A tab's name, and its cells as ``{row: {column: text or number}}``."""
     package = zipfile.ZipFile(io.BytesIO(content or b""))
 
     def elements(part, tag):
@@ -113,7 +113,7 @@ def parse_workbook(content):
         text = "".join(node.data for child in element.getElementsByTagName(tag) for node in child.childNodes)
         return re.sub("_x([0-9A-F]{4})_", lambda match: chr(int(match[1], 16)), text)
 
-    tab = elements("xl/workbook.xml", "sheet")[0]
+    tab = elements("xl/workbook.xml", "sheet")[tab_no]
     links = elements("xl/_rels/workbook.xml.rels", "Relationship")
     [target] = [link.getAttribute("Target") for link in links if link.getAttribute("Id") == tab.getAttribute("r:id")]
     has_shared = "xl/sharedStrings.xml" in package.namelist()
@@ -132,9 +132,15 @@ def parse_workbook(content):
     return tab.getAttribute("name"), dict(sheet)
 
 
-def sheet_as_lists(content):
-    """The first tab's name, and its rows as lists as wide as the header."""
-    name, sheet = parse_workbook(content)
+def all_sheets(content):
+    """Every tab as :func:`sheet_as_lists` gives it."""
+    n_tabs = zipfile.ZipFile(io.BytesIO(content)).read("xl/workbook.xml").count(b"<sheet ")
+    return [sheet_as_lists(content, tab_no) for tab_no in range(n_tabs)]
+
+
+def sheet_as_lists(content, tab_no=0):
+    """A tab's name, and its rows as lists as wide as the header."""
+    name, sheet = parse_workbook(content, tab_no)
     return name, [[sheet[row].get(column) for column in range(1, len(sheet[1]) + 1)] for row in sorted(sheet)]
 
 

@@ -16,6 +16,14 @@ BLOCK_AMOUNTS = """
 
 LEDGER_HEADER = "REG_ANS;CD_CONTA_CONTABIL;VL_SALDO_INICIAL;VL_SALDO_FINAL"
 MOVEMENT_HEADER = ["REGISTRO_OPERADORA", "Nome_Fantasia", "Modalidade", "Trimestre", "CD_CONTA_CONTABIL", "Diferenca"]
+# The file prefix of each block, and the headers that its workbook needs, total last.
+BLOCK_HEADERS = {
+    "base_financeira_agrupada_dinamica": ["Contraprestações efetivas", "Eventos Líquidos", "Resultado"],
+    "base_auxresbru_dinamica": ["331", "332", "333", "34", "441", "442", "AuxResBru"],
+    "base_calculo_dinamico_X": ["X"],
+    "base_fin_patrimonial_dinamica": ["Resultado Financeiro Líquido", "Resultado Patrimonial", "Resultado Final"],
+    "base_impostos_participacoes": ["6111", "6112", "6119", "612", "Resultado Final"],
+}
 
 _TYPES = {
     "": pa.string(),
@@ -43,6 +51,7 @@ _COLUMNS = {
     "plan_members": """row_id:id cpf plano mensalidade:double idade:double dependentes:int consultas:int
         custo_anual:double data_adesao:date observacao""",
     "workbook_files": "file_id:id inbox file_path content:bytes",
+    "block_workbooks": "file_id:id content:bytes",
     "statement_formulas": "term_id:id measure_name operand factor:int",
 }
 SCHEMAS = {
@@ -62,6 +71,13 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def put(folder, files):
+    """Write files, given as content by relative path."""
+    for name, content in files.items():
+        Path(folder, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(folder, name).write_bytes(content)
+
+
 def table_rows(folder, name):
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 
@@ -104,6 +120,16 @@ def ledger_zip(*records):
     return zipped({"ledger.csv": "\n".join([LEDGER_HEADER, *records])})
 
 
+def block_folder(totals, stamp="01_02_2025", keys=((7, "1T2024"),)):
+    """The five block workbooks by name. Every key has the block's total in all its amount columns."""
+    return {
+        f"{prefix}_{stamp}.xlsx": workbook(
+            [["REG_ANS", "Trimestre", *headers], *[[*key, *[total] * len(headers)] for key in keys]]
+        )
+        for (prefix, headers), total in zip(BLOCK_HEADERS.items(), totals)
+    }
+
+
 def workbook(rows):
     """An XLSX file of text and number cells. None leaves a cell out, and bytes are the rest of a raw cell."""
     shared, sheet = [], ""

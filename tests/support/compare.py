@@ -34,6 +34,13 @@ def stored_rows(folder):
     return [row for part in sorted(Path(folder).glob("*.parquet")) for row in pq.ParquetFile(part).read().to_pylist()]
 
 
+def current_files(out_dir, name, run_date="2026-06-30"):
+    """The newest complete set of an export, as content by relative path."""
+    mark = max(Path(out_dir, name, str(run_date)).glob("*/COMPLETE"))
+    paths = (path for path in mark.parent.rglob("*") if path.is_file() and "COMPLETE" not in path.name)
+    return {str(path.relative_to(mark.parent)): path.read_bytes() for path in paths}
+
+
 def folders_in(folder):
     """The sorted names of a folder's sub-folders."""
     return sorted(path.name for path in Path(folder).iterdir() if path.is_dir())

@@ -4,7 +4,15 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from tests.support.builders import BLOCK_AMOUNTS, LEDGER_HEADER, MOVEMENT_HEADER, path_of, workbook, zipped
+from tests.support.builders import (
+    BLOCK_AMOUNTS,
+    BLOCK_HEADERS,
+    LEDGER_HEADER,
+    MOVEMENT_HEADER,
+    path_of,
+    workbook,
+    zipped,
+)
 
 WIDE_SPACE, SMILE, PRIVATE = chr(0x3000), chr(0x1F600), chr(0xE000)
 
@@ -48,9 +56,23 @@ def odd_tables(seed=1):
         "plan_members": _members(rng),
         "workbook_files": _workbooks(rng),
         "statement_formulas": _formulas(),
+        "block_workbooks": _block_workbooks(rng, folder_files),
     }
 
 
+def _block_workbooks(rng, folder_files):
+    ids, periods = [7, "007", " 8.0", 7.5, "abc", None], ["1T2024", "1t2024", "1T/2024", "1T_2024", "4T2023", "NA"]
+    numbers = [0.005, -2.675, 100.10000000000001, 1e18, 3, None, "#N/A"]
+    files = []
+    for file_id, file in enumerate(folder_files, 1):
+        for *terms, total in (names for prefix, names in BLOCK_HEADERS.items() if file["file_name"].startswith(prefix)):
+            choices = [numbers, periods, ids, *[numbers + ["R$ 1.234,56", "nada"]] * (len(terms) + 2)]
+            rows = [list(map(rng.choice, choices)) for _ in range(12)]
+            content = workbook([[total, "Trimestre", "REG_ANS", *terms, total, "331"], *rows])
+            files.append({"file_id": file_id, "content": content})
+    return files
+
+
 def _mostly(rng, usual, odd, share=0.25):
     return rng.choice(odd) if rng.random() < share else usual
 

@@ -10,10 +10,11 @@ from statistics import fmean, median
 import numpy as np
 import pytest
 
+from quarterclose.jobs.models import outlook
 from quarterclose.jobs.models.member_cost import impute_member_cost
 from quarterclose.jobs.models.outlook import forecast_claims, predict_net_loss
 from quarterclose.jobs.models.peer_groups import operator_peer_groups
-from quarterclose.jobs.models.unusual_filings import unusual_filing_scores
+from quarterclose.jobs.models.unusual_filings import MARKET_WEIGHT, unusual_filing_scores
 from tests.support import brute_force
 from tests.support.builders import line, path_of, table_rows, write_tables
 from tests.support.compare import rows_of, run_sql, stored_rows, tuples_of
@@ -167,3 +168,24 @@ def test_every_filing_is_scored_and_ranked(spark, data_dir):
         rows.sort(key=lambda row: (-row["score"], row["entity_id"]))
         assert [row["review_rank"] for row in rows] == list(range(1, len(rows) + 1))
         assert all(0 <= row["score"] < math.inf for row in rows)
+
+
+def test_a_modality_of_any_size_is_drawn_towards_the_market_by_one_rule(spark, tmp_path, out_dir):
+    accounts = {"small": ["411"] * 5, "middle": ["411"] * 60, "large": ["311"] * 200}
+    filers = list(enumerate((modality, account) for modality in accounts for account in accounts[modality]))
+    tables = {
+        "ledger_lines": [line(str(n), "1T2024", account, "10") for n, (_, account) in filers],
+        "operator_registry": [{"registro_operadora": str(n), "modalidade": modality} for n, (modality, _) in filers],
+    }
+    unusual_filing_scores(spark, write_tables(tmp_path, **tables), out_dir)
+    learned = stored_rows(f"{out_dir}/usual_account_mix")
+    usual = {(row["modality"], row["account"]): row["usual_share"] for row in learned}
+    assert [usual["small", "411"], usual["middle", "411"]] == pytest.approx([n / (n + MARKET_WEIGHT) for n in (5, 60)])
+
+
+def test_the_forecast_learns_from_sharp_jumps_too(spark, tmp_path, monkeypatch):
+    n_examples, fit = [], outlook.fit_linear
+    monkeypatch.setattr(outlook, "fit_linear", lambda rows, *rest: n_examples.append(rows.count()) or fit(rows, *rest))
+    lines = [line(str(n), f"{quarter}T2024", "411", str(n**quarter)) for n in range(1, 11) for quarter in (1, 2, 3, 4)]
+    forecast_claims(spark, write_tables(tmp_path, ledger_lines=lines))
+    assert n_examples == [20]

@@ -10,7 +10,7 @@ from quarterclose.jobs.operating.report import operating_result, operating_resul
 from quarterclose.operators.frames import MissingColumnsError
 from tests.support import brute_force
 from tests.support.builders import movement, write_tables
-from tests.support.compare import assert_same_rows, folders_in, rows_of, run_sql, stored_rows
+from tests.support.compare import assert_same_rows, current_files, folders_in, rows_of, run_sql, stored_rows
 
 HEADERS = [
     "REGISTRO_OPERADORA", "Nome_Fantasia", "Modalidade",
@@ -54,6 +54,13 @@ def test_strict_mode_fails_with_the_notice_before_writing(spark, tmp_path, out_d
         consistency_audit_digest(spark, data_dir, strict=True)
 
 
+def test_a_strict_failure_carries_the_notice_of_every_workbook(spark, tmp_path):
+    rows = [movement(f"w{n % 15}", str(n), name) for n in range(15 * 21) for name in ("Alfa", "Beta")]
+    with pytest.raises(InconsistentOperatorsError, match="315 findings in 15 workbooks") as failure:
+        consistency_audit_digest(spark, write_tables(tmp_path, movement_rows=rows), strict=True)
+    assert failure.value.digest.count() == 300
+
+
 def test_padding_and_blanks_pass_strict_mode(spark, tmp_path):
     rows = [movement("w", "1", name) for name in ("Alfa", " Alfa\t", " ", None)]
     assert operating_result(spark, write_tables(tmp_path, movement_rows=rows), strict=True).count() == 1
@@ -77,5 +84,5 @@ def test_exported_workbooks_read_back_as_their_rows(spark, data_dir, out_dir):
         assert sheet["total_result"] == sum(row[-1] for row in rows)
         cells = [[*row[:3], *map(float, row[3:])] for row in rows]
         assert brute_force.sheet_as_lists(sheet["content"]) == (tab, [HEADERS, *cells])
-    saved = [path.read_bytes() for path in Path(out_dir, "operating_workbooks").iterdir()]
+    saved = current_files(out_dir, "operating_workbooks").values()
     assert sorted(saved) == sorted(sheet["content"] for sheet in exported)

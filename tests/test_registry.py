@@ -1,23 +1,26 @@
 """Loading, upserting, joining and comparing the registry."""
 
 import csv
+import io
 import json
 from itertools import combinations
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from quarterclose.jobs.registry.current import upsert_registry
 from quarterclose.jobs.registry.enrichment import (
     enrich_archive_movements,
     enriched_movements,
     export_movement_workbooks,
 )
-from quarterclose.jobs.registry.loading import OVERFLOW_HEADER, load_registry, load_registry_files
+from quarterclose.jobs.registry.loading import load_registry_files
 from quarterclose.jobs.registry.relations import similar_trade_names
 from quarterclose.sinks.output import Output
 from quarterclose.sources.tables import read_table
 from tests.support import brute_force
 from tests.support.builders import MOVEMENT_HEADER, line, write_tables
-from tests.support.compare import assert_same_rows, rows_of, run_sql, stored_rows, tuples_of
+from tests.support.compare import assert_same_rows, current_files, rows_of, run_sql, stored_rows, tuples_of
 
 
 def landed(folder, **tables):
@@ -25,12 +28,9 @@ def landed(folder, **tables):
     return write_tables(folder, **{**unused, **tables})
 
 
-def csv_rows(folder):
-    rows = []
-    for part in Path(folder).glob("*.csv"):
-        with part.open(encoding="utf-8", newline="") as lines:
-            rows += csv.DictReader(lines)
-    return rows
+def csv_rows(out_dir):
+    texts = (content.decode() for content in current_files(out_dir, "registry_csv").values())
+    return [row for text in texts for row in csv.DictReader(io.StringIO(text, newline=""))]
 
 
 def test_registry_files_survive_reading_and_writing(spark, data_dir, tmp_path, out_dir):
@@ -49,20 +49,23 @@ def test_registry_files_survive_reading_and_writing(spark, data_dir, tmp_path, o
     ]
     assert_same_rows(load_registry_files(spark, data_dir, out_dir), expected)
     headers = MOVEMENT_HEADER[:3]
-    copied = [[row[header] for header in headers] for row in csv_rows(f"{out_dir}/registry_csv")]
+    copied = [[row[header] for header in headers] for row in csv_rows(out_dir)]
     assert sorted(copied) == sorted([record[header.lower()] or "" for header in headers] for record in records)
 
 
-def test_the_csv_copy_keeps_every_other_column(spark, tmp_path, out_dir):
+def test_the_csv_copy_keeps_every_column_in_file_order(spark, tmp_path, out_dir):
+    many = [f"c{number}" for number in range(297)]
     contents = [
         b"registro;nome_fantasia;modalidade;UF;a.b;;a.b\n1;n;m;XA;p;q;r",
-        b"uf;Modalidade;Nome_Fantasia;Registro\nXB;m;n;2",
+        f"{';'.join(many)};Modalidade;Nome_Fantasia;Registro\n{';'.join(many)};m;n;2".encode(),
         b"Registro;Nome_Fantasia\n3;n",
     ]
     data_dir = write_tables(tmp_path, registry_files=[{"file_name": "r.csv", "content": c} for c in contents])
-    load_registry(read_table(spark, data_dir, "registry_files"), Output(spark, out_dir), max_other_columns=1)
-    copied = {row["UF"]: json.loads(row[OVERFLOW_HEADER]) for row in csv_rows(f"{out_dir}/registry_csv")}
-    assert copied == {"XA": {"a.b": "p", "_6": "q", "a.b_7": "r"}, "XB": {}}
+    load_registry_files(spark, data_dir, out_dir)
+    assert [list(row.items()) for row in sorted(csv_rows(out_dir), key=len)] == [
+        [*zip(MOVEMENT_HEADER, "1nm"), ("UF", "XA"), ("a.b", "p"), ("_6", "q"), ("a.b_7", "r")],
+        [*zip(many, many), *zip(MOVEMENT_HEADER[2::-1], "mn2")],
+    ]
     assert [row["file_id"] for row in stored_rows(f"{out_dir}/reports/rejected_registry_files")] == [3]
     assert json.loads(Path(out_dir, "reports/registry.json").read_text()) == {"rows": 2, "rejected_files": 1}
 
@@ -118,3 +121,11 @@ def test_all_similar_names_are_found(spark, data_dir):
     ]
     assert expected
     assert tuples_of(similar_trade_names(spark, data_dir), "*") == expected
+
+
+def test_the_pairs_of_a_very_common_name_are_spread_over_tasks(spark, tmp_path):
+    entries = [{"registro_operadora": str(n), "nome_fantasia": f"saúde alfa {n % 2}"} for n in range(1600)]
+    pairs = similar_trade_names(spark, write_tables(tmp_path, operator_registry=entries))
+    per_task = [n for _, n in tuples_of(pairs.groupBy(F.spark_partition_id()).count(), "*")]
+    assert sum(per_task) == 800 * 800
+    assert max(per_task) <= 3 * sum(per_task) / min(spark.sparkContext.defaultParallelism, 8)

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 from quarterclose.jobs.blocks.consolidation import consolidate_stored_blocks
+from quarterclose.jobs.blocks.workbooks import consolidate_block_workbooks
 from quarterclose.jobs.imports import import_block_folders
 from quarterclose.jobs.ledger.lines import clean_ledger_lines, ledger_movements
 from quarterclose.jobs.statements.custom import evaluate_statement_formulas
@@ -15,9 +16,10 @@ from quarterclose.jobs.statements.income import (
     newest_statement,
     publish_statement_by_period,
 )
+from quarterclose.plans.calendar import RUN_DATE_VARIABLE
 from tests.support import brute_force
 from tests.support.builders import line, write_tables
-from tests.support.compare import assert_same_rows, folders_in, rows_of, run_sql, stored_rows, tuples_of
+from tests.support.compare import assert_same_rows, current_files, folders_in, rows_of, run_sql, stored_rows, tuples_of
 
 HEADERS = [
     "REG_ANS", "Contraprestações efetivas", "Eventos Líquidos", "Resultado", "331", "332", "333", "34", "441", "442",
@@ -114,11 +116,26 @@ def test_statement_workbooks_hold_the_statement(spark, data_dir):
 
 
 def test_exported_block_workbooks_consolidate_to_the_statement(spark, sample_dir, tmp_path, out_dir):
-    export_block_workbooks(spark, sample_dir, out_dir, operators_per_folder=4)
-    assert Path(out_dir, "block_workbooks/2026-06-30/part_00002/base_calculo_dinamico_X_30_06_2026.xlsx").exists()
+    for operators_per_folder in (3, 4):
+        exported = export_block_workbooks(spark, sample_dir, out_dir, operators_per_folder=operators_per_folder)
+    current = current_files(out_dir, "block_workbooks")
+    assert "part_00002/base_calculo_dinamico_X_30_06_2026.xlsx" in current
+    assert current == dict(tuples_of(exported, "file_name", "content"))
     import_block_folders(spark, f"{out_dir}/block_workbooks", f"{tmp_path}/data")
-    consolidated = consolidate_stored_blocks(spark, f"{tmp_path}/data")
-    assert_same_rows(consolidated.drop("folder"), run_sql(sample_dir, "income_statement"))
+    for consolidate in (consolidate_stored_blocks, consolidate_block_workbooks):
+        assert_same_rows(consolidate(spark, f"{tmp_path}/data").drop("folder"), run_sql(sample_dir, "income_statement"))
+
+
+def test_the_statement_has_one_file_per_period(spark, like_a_cluster, sample_dir, out_dir):
+    statement = income_statement(spark, sample_dir, out_dir)
+    assert len(statement.inputFiles()) == statement.select("period").distinct().count()
+
+
+def test_the_run_date_is_today_unless_it_is_fixed(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.delenv(RUN_DATE_VARIABLE)
+    today = date.today()
+    income_statement(spark, write_tables(tmp_path, ledger_lines=[line("1", f"1T{today.year}", "311", "1")]), out_dir)
+    assert folders_in(f"{out_dir}/income_statement") == [f"snapshot_date={today}"]
 
 
 def test_hundreds_of_nested_measures(spark, tmp_path):
