@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from quarterclose.llm.minhash import CirculantMinHash
 from quarterclose.llm.rows import nested, text_or_empty, with_computed
+from quarterclose.llm.shared_shingles import shared_shingle_bounds
 from quarterclose.llm.words import SHINGLE_WORDS, as_lists, run_sums, shingle_sets
 from quarterclose.operators.components import component_roots
-from quarterclose.operators.frames import append_all, content_hash, require_columns
-from quarterclose.operators.joins import lookup
+from quarterclose.operators.frames import content_hash, require_columns
+from quarterclose.operators.joins import fits_broadcast, lookup
 from quarterclose.operators.ordering import first_per_group
 from quarterclose.workspace import materialize
 
@@ -39,6 +40,8 @@ SHINGLES_PER_BLOCK = 500_000
 _DOCUMENT_WEIGHT = 250
 # A bucket that spans more blocks than this is crowded.
 _MAX_SPAN = 4
+# The first pass sends a crowd's documents to one block each, so smaller blocks spread it wider at no cost.
+_FIRST_PASS_DIVISOR = 8
 # Thinning goes on while each pass leaves at most this share of the crowd.
 _MIN_PROGRESS = 0.75
 
@@ -59,7 +62,7 @@ def near_duplicate_groups(
     ``shingles_per_block`` bounds the memory of a task and has no bearing on the result.
 
     A null or wordless text has no shingles and stays alone. So does a row without id, whose component is null.
-    Rows that repeat an id all get that id's component.
+    Repeated rows get the same result, and different texts under one id count as linked unless one is a mere copy.
     """
     minhash = minhash or CirculantMinHash()
     texts = require_columns(documents, ["doc_id", "text"]).select(
@@ -75,19 +78,16 @@ def near_duplicate_groups(
         return [[shingles.view(np.int64) for shingles in sets], list(map(minhash.bands, sets))]
 
     signed = with_computed(texts, sign, "n_shingles bigint, digest binary, bands array<bigint>", "text")
-    signed = materialize(signed.drop("text"))
-    originals, copies = _fold_copies(signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()))
-    members = _in_open_buckets(
-        originals.select("*", F.explode("bands").alias("bucket"), F.col("doc_id").alias("component"))
-    )
+    folded = _fold_copies(materialize(signed.drop("text")))
+    originals = folded.where((F.col("n_shingles") > 0) & (F.col("component") == F.col("doc_id")))
+    members = _in_open_buckets(originals.withColumn("bucket", F.explode("bands")))
     candidates = lookup(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi").distinct()
     sets = with_computed(candidates, spell_out, "shingles array<bigint>, bands array<bigint>", "text").drop("text")
-    links = _confirmed_links(members, materialize(sets), min_percent, shingles_per_block)
-    roots = component_roots(append_all([copies, *links]))
-    component = F.coalesce("parent", "doc_id")
-    return lookup(signed.select("doc_id", "n_shingles"), roots.toDF("doc_id", "parent"), ["doc_id"], "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    groups = folded.select("doc_id", "n_shingles", "component")
+    for merges in _settle(members, materialize(sets), min_percent, shingles_per_block):
+        groups = _merged(groups, merges)
+    kept = F.col("component").eqNullSafe(F.col("doc_id"))
+    return groups.select("doc_id", "n_shingles", F.col("component").alias("component_id"), kept.alias("kept"))
 
 
 def drop_near_duplicates(documents: DataFrame, **options: object) -> DataFrame:
@@ -100,12 +100,12 @@ def drop_near_duplicates(documents: DataFrame, **options: object) -> DataFrame:
     return single.unionByName(first_per_group(repeated, ["doc_id"], ["content"])).select("row.*")
 
 
-def _fold_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first document with each set, and links to it from the others."""
-    firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("parent"), F.count("*").alias("n"))
+def _fold_copies(signed: DataFrame) -> DataFrame:
+    """Add a first ``component``: the smallest id among the documents with the same set."""
+    is_comparable = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    firsts = signed.where(is_comparable).groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     marked = lookup(signed, firsts.where(F.col("n") > 1).drop("n"), ["digest"], "left")
-    is_copy = F.coalesce(F.col("doc_id") > F.col("parent"), F.lit(False))
-    return marked.where(~is_copy), marked.where(is_copy).select(F.col("doc_id").alias("node"), "parent")
+    return marked.withColumn("component", F.coalesce(F.when(is_comparable, F.col("first")), "doc_id"))
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
@@ -118,11 +118,11 @@ def _in_open_buckets(members: DataFrame) -> DataFrame:
     return materialize(lookup(members.select(*_MEMBER), buckets.where("is_open").drop("is_open"), ["bucket"]))
 
 
-def _confirmed_links(members: DataFrame, sets: DataFrame, min_percent: int, block_size: int) -> Iterator[DataFrame]:
-    """Links between components, pass by pass, until every bucket is settled."""
-    n_before = float("inf")
+def _settle(members: DataFrame, sets: DataFrame, min_percent: int, block_size: int) -> Iterator[DataFrame]:
+    """Pass by pass, until every bucket is settled: each ``component`` that merges, with its new ``root``."""
+    n_before, size_now = float("inf"), max(1, block_size // _FIRST_PASS_DIVISOR)
     while not members.isEmpty():
-        placed = _place_in_blocks(members, block_size)
+        placed = _place_in_blocks(members, size_now)
         parts = materialize(
             placed.groupBy("bucket", F.col("block").alias("other_block")).agg(
                 F.count("*").alias("n"), F.min("component").alias("lowest"), F.max("component").alias("highest")
@@ -136,10 +136,11 @@ def _confirmed_links(members: DataFrame, sets: DataFrame, min_percent: int, bloc
             return
         crowd = lookup(placed, crowded.select("bucket"), ["bucket"], "left_semi")
         calm_parts = lookup(parts, crowded.select("bucket"), ["bucket"], "left_anti")
-        links = _compare(_meetings(placed, calm_parts).union(_hub_visits(crowd)), sets, min_percent)
-        yield links
-        members = _in_open_buckets(_within_reach(_merged(crowd, links), sets, min_percent))
-        n_before = n_crowded
+        merges = _compare(_meetings(placed, calm_parts).union(_hub_visits(crowd)), sets, min_percent)
+        yield merges
+        merged = materialize(_merged(crowd.select(*_MEMBER), merges))
+        members = _in_open_buckets(_within_reach(merged, sets, min_percent, size_now))
+        n_before, size_now = n_crowded, block_size
 
 
 def _place_in_blocks(members: DataFrame, block_size: int) -> DataFrame:
@@ -179,8 +180,18 @@ def _hub_visits(crowd: DataFrame) -> DataFrame:
 
 
 def _compare(visits: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    tiles = lookup(materialize(visits.distinct()), sets, ["doc_id"], is_small=False).groupBy("tile")
-    return materialize(tiles.applyInArrow(lambda tile: _link_tile(tile, min_percent), "node bigint, parent bigint"))
+    """Link the visitors of each tile, and give every component that merges its ``root``."""
+    tiles = _with_sets(visits, sets).groupBy("tile")
+    links = tiles.applyInArrow(lambda tile: _link_tile(tile, min_percent), "node bigint, parent bigint")
+    return component_roots(links).toDF("component", "root")
+
+
+def _with_sets(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """The distinct rows with their documents' sets. If the rows fit a broadcast, the sets need not move for this."""
+    rows = materialize(rows.distinct())
+    if fits_broadcast(rows):
+        return lookup(sets, rows, ["doc_id"], is_small=True)
+    return lookup(rows, sets, ["doc_id"], is_small=False)
 
 
 def _link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
@@ -209,24 +220,21 @@ def _link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     return pa.table({"node": before[labels < before], "parent": labels[labels < before]})
 
 
-def _merged(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The members with their components as the links leave them."""
-    rooted = lookup(members.select(*_MEMBER), component_roots(links).toDF("component", "root"), ["component"], "left")
-    return materialize(rooted.withColumn("component", F.coalesce("root", "component")).select(*_MEMBER))
+def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    """The rows with their ``component`` as the merges leave it."""
+    rooted = lookup(rows, merges, ["component"], "left")
+    return rooted.withColumn("component", F.coalesce("root", "component")).drop("root")
 
 
-def _within_reach(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+def _within_reach(members: DataFrame, sets: DataFrame, min_percent: int, block_size: int) -> DataFrame:
     """Leave out members that cannot be linked with any other component of their bucket.
 
     A document has no more in common with another component than its own component has with all others
     together. That must be enough for a partner as small as the bucket's smallest.
     """
-    holdings = sets.join(members.select("doc_id", "component").distinct(), "doc_id")
-    held = materialize(holdings.select("component", F.explode("shingles").alias("shingle")).distinct())
-    holders = held.groupBy("shingle").agg(F.min("component").alias("component"), F.count("*").alias("n"))
-    unshared = holders.where(F.col("n") == 1).select("component", F.lit(-1))
-    tally = held.select("component", F.lit(1).alias("n")).union(unshared)
-    shared = tally.groupBy("component").agg(F.sum("n").alias("n_shared"))
+    holdings = _with_sets(members.select("doc_id", "component", "n_shingles"), sets)
+    [n_shingles] = holdings.agg(F.sum("n_shingles")).first()
+    shared = shared_shingle_bounds(holdings.orderBy("component", "doc_id"), n_shingles // block_size + 1)
     smallest = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
 
     common = F.least("n_shared", "n_shingles")
