@@ -51,8 +51,8 @@ _MARKUP = r"[#*$%&|<>{}\[\]=_~^\\©»•·]|[!?]{2}|://"
 _SENTENCE_END = r"""[.!?…。]["'”’»)]*$"""
 
 # Training pages are spliced from this many runs of up to this many lines.
-_RUNS_PER_PAGE = 6
-_LINES_PER_RUN = 4
+_RUNS_PER_PAGE = 10
+_LINES_PER_RUN = 2
 
 _MEASURES = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
@@ -79,20 +79,26 @@ def train_line_model(
     max_bad: int = MAX_BAD_DOCUMENTS,
     max_bytes: int = MAX_SAMPLE_BYTES,
 ) -> ChainCrf:
-    """Fit the line model on a sample, within these bounds, of the documents that ``labels`` gives ``quality`` 1 or 0.
+    """Fit the line model on a sample, within these bounds, of the documents to which ``labels`` gives a ``quality``."""
+    return fit_line_model(*labelled_sample(documents, labels, "quality", {1: max_good, 0: max_bad}, max_bytes))
 
-    No line is labelled by hand. Those of good documents count as content and those of bad ones as boilerplate,
-    and short runs of both are spliced into pages so that the model sees one give way to the other. Unless there
-    are lines of both kinds, the result is ``UNTRAINED_LINE_MODEL``.
+
+def fit_line_model(texts: pa.Array, quality: np.ndarray) -> ChainCrf:
+    """Train on texts of quality 1 or 0. Unless both kinds have lines, the result is ``UNTRAINED_LINE_MODEL``.
+
+    No line is labelled by hand. Those of bad documents count as boilerplate, and so do duplicates; the others are
+    content. Short runs of lines are spliced into pages, so that the model sees one kind give way to the other.
     """
-    texts, quality = labelled_sample(documents, labels, "quality", {1: max_good, 0: max_bad}, max_bytes)
     lines = _measure_lines(texts)
-    kinds = np.repeat(np.where(quality == 1, CONTENT, BOILERPLATE), lines.counts)
-    if len(np.unique(kinds)) < 2:
+    is_good = np.repeat(quality == 1, lines.counts)
+    if is_good.all() or not is_good.any():
         return UNTRAINED_LINE_MODEL
+    kinds = np.where(is_good & ~lines.is_duplicate, CONTENT, BOILERPLATE)
     places = np.arange(len(kinds)) - np.repeat(starts_of(lines.counts), lines.counts)
     runs = np.cumsum(places % _LINES_PER_RUN == 0) - 1
     shuffled_runs = np.random.RandomState(0).permutation(runs[-1] + 1)[runs]
+    # Wrapped prose has no full stop at the end of its lines. Half the runs lose theirs, lest the model hinge on it.
+    lines.features[shuffled_runs % 2 == 0, list(PRIOR_WEIGHTS).index("ends_sentence")] = 0
     order = np.argsort(shuffled_runs, kind="stable")
     return UNTRAINED_LINE_MODEL.fit(lines.features[order], np.bincount(shuffled_runs // _RUNS_PER_PAGE), kinds[order])
 
