@@ -3,20 +3,22 @@ WITH RECURSIVE worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents),
-sets AS (
-    SELECT doc_id, list_distinct([array_to_string(words[i:i + 4], ' ')
-        FOR i IN generate_series(1, greatest(len(words) - 4, least(len(words), 1)))]) AS shingles
-    FROM worded),
-held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
-links AS (
+placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded),
+shingles AS (
+    SELECT DISTINCT doc_id,
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM placed QUALIFY place <= greatest(n - 4, 1)),
+sizes AS (SELECT doc_id, count(shingle) AS size FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+held AS (FROM shingles JOIN sizes USING (doc_id)),
+links AS MATERIALIZED (
     SELECT a.doc_id AS one, b.doc_id AS other
     FROM held a JOIN held b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
     HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
 reached(doc_id, other) AS (
-    SELECT doc_id, doc_id FROM sets
+    SELECT doc_id, doc_id FROM sizes
     UNION
     SELECT doc_id, links.other FROM reached JOIN links ON links.one = reached.other),
 components AS (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id)
-SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN components USING (doc_id)
+SELECT doc_id, size AS n_shingles, component_id, doc_id = component_id AS kept
+FROM sizes JOIN components USING (doc_id)
