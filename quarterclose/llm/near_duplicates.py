@@ -28,7 +28,7 @@ from quarterclose.llm.rows import nested, text_or_empty, with_computed
 from quarterclose.llm.shared_shingles import shared_shingle_bounds
 from quarterclose.llm.words import SHINGLE_WORDS, as_lists, run_sums, shingle_sets
 from quarterclose.operators.components import component_roots
-from quarterclose.operators.frames import content_hash, require_columns
+from quarterclose.operators.frames import content_hash, empty_frame, require_columns
 from quarterclose.operators.joins import fits_broadcast, lookup
 from quarterclose.operators.ordering import first_per_group
 from quarterclose.workspace import materialize
@@ -83,9 +83,10 @@ def near_duplicate_groups(
     members = _in_open_buckets(originals.withColumn("bucket", F.explode("bands")))
     candidates = lookup(texts, members.select("doc_id").distinct(), ["doc_id"], "left_semi").distinct()
     sets = with_computed(candidates, spell_out, "shingles array<bigint>, bands array<bigint>", "text").drop("text")
-    groups = folded.select("doc_id", "n_shingles", "component")
+    roots = empty_frame(documents.sparkSession, "component bigint, root bigint")
     for merges in _settle(members, materialize(sets), min_percent, shingles_per_block):
-        groups = _merged(groups, merges)
+        roots = merges.union(_merged(roots.toDF("former", "component"), merges).select("former", "component"))
+    groups = _merged(folded.select("doc_id", "n_shingles", "component"), roots)
     kept = F.col("component").eqNullSafe(F.col("doc_id"))
     return groups.select("doc_id", "n_shingles", F.col("component").alias("component_id"), kept.alias("kept"))
 
@@ -134,12 +135,13 @@ def _settle(members: DataFrame, sets: DataFrame, min_percent: int, block_size: i
         if not n_crowded or n_crowded > _MIN_PROGRESS * n_before:
             yield _compare(_meetings(placed, parts), sets, min_percent)
             return
-        crowd = lookup(placed, crowded.select("bucket"), ["bucket"], "left_semi")
+        crowd = materialize(lookup(placed, crowded.select("bucket"), ["bucket"], "left_semi"))
         calm_parts = lookup(parts, crowded.select("bucket"), ["bucket"], "left_anti")
         merges = _compare(_meetings(placed, calm_parts).union(_hub_visits(crowd)), sets, min_percent)
         yield merges
-        merged = materialize(_merged(crowd.select(*_MEMBER), merges))
-        members = _in_open_buckets(_within_reach(merged, sets, min_percent, size_now))
+        members = _in_open_buckets(materialize(_merged(crowd.select(*_MEMBER), merges)))
+        if not members.isEmpty():
+            members = _in_open_buckets(_within_reach(members, sets, min_percent, size_now))
         n_before, size_now = n_crowded, block_size
 
 
@@ -240,4 +242,4 @@ def _within_reach(members: DataFrame, sets: DataFrame, min_percent: int, block_s
     common = F.least("n_shared", "n_shingles")
     union = F.col("n_shingles") + F.greatest("smallest", common) - common
     bounded = lookup(lookup(members, shared, ["component"]), smallest, ["bucket"])
-    return bounded.where(100 * common >= min_percent * union)
+    return materialize(bounded.where(100 * common >= min_percent * union).select(*_MEMBER))
