@@ -41,6 +41,10 @@ def build_session(app_name: str = "quarterclose", settings: Mapping[str, str] |
         .config("spark.ui.enabled", "false")
         # Recording a Python call site for every column makes wide statements slow to declare.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Jobs run many short queries, and each pays for a long description of its plan at every stage.
+        .config("spark.sql.ui.explainMode", "simple")
+        # No job adds classes of its own, and a class loader per session has generated code compiled again.
+        .config("spark.sql.artifact.isolation.enabled", "false")
     )
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     for key, value in DEFAULT_SETTINGS.items():
