@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarterclose.concurrency import alongside
 from quarterclose.functions.periods import INVALID_YEAR, date_stamp, year_and_quarter
-from quarterclose.functions.text import path_segment
+from quarterclose.functions.text import path_segment, sheet_name
 from quarterclose.jobs.blocks.consolidation import folder_statements, report_periods
 from quarterclose.jobs.blocks.versions import VERSION_KEY, newest_versions
 from quarterclose.operators.joins import semi_join_in_place
@@ -68,7 +68,9 @@ def statement_workbooks(statements: DataFrame, run_date: date, rows_per_part: in
     file_name = F.format_string(
         f"%s/{STATEMENT_FILE_PREFIX}%s%s.xlsx", path_segment(F.col("folder")), date_stamp(F.lit(run_date)), suffix
     )
-    rows = in_parts(statements, "folder", rows_per_part).withColumns({"file_name": file_name, "tab": F.col("period")})
+    # A tab's name may neither begin nor end with an apostrophe.
+    tabs = {"tab": F.col("period"), "sheet_name": F.regexp_replace(sheet_name(F.col("period")), r"^'|'\z", "_")}
+    rows = in_parts(statements, "folder", rows_per_part).withColumns({"file_name": file_name, **tabs})
     year, quarter = year_and_quarter(F.col("period"))
     order = [year == INVALID_YEAR, year.desc(), quarter.desc(), "period", "entity_id"]
     return build_workbooks(rows, statement_headers(["entity_id", *STATEMENT_MEASURES]), order)

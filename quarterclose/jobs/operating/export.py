@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterclose.functions.numbers import money_sum
-from quarterclose.jobs.operating.report import passing_rows, report_rows
+from quarterclose.jobs.operating.report import audited_reports
 from quarterclose.plans.calendar import default_run_date
 from quarterclose.plans.headers import OPERATING_HEADERS
 from quarterclose.sinks.exports import export_by_period
@@ -21,13 +21,13 @@ def export_operating_workbooks(
 ) -> DataFrame:
     """Deliver each quarter of each operating report as a spreadsheet with a valid tab name, in one dated set."""
     output = Output(spark, out_dir)
-    rows = passing_rows(read_table(spark, data_dir, "movement_rows"), output, "operating_workbooks")
-    exported = export_by_period(
-        materialize(report_rows(rows)),
-        FileSets(output, "operating_workbooks", run_date or default_run_date()),
-        OPERATING_HEADERS,
-        group=["workbook", "period"],
-        order=[F.asc_nulls_last("entity_id")],
-        totals=[money_sum("simple_operating_result").alias("total_result")],
-    )
+    with audited_reports(read_table(spark, data_dir, "movement_rows"), output, "operating_workbooks") as report:
+        exported = export_by_period(
+            materialize(report),
+            FileSets(output, "operating_workbooks", run_date or default_run_date()),
+            OPERATING_HEADERS,
+            group=["workbook", "period"],
+            order=[F.asc_nulls_last("entity_id")],
+            totals=[money_sum("simple_operating_result").alias("total_result")],
+        )
     return exported.drop("file_name")

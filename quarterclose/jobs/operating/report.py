@@ -1,17 +1,20 @@
 """Earned premiums less account 41, per quarter and operator."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterclose.concurrency import alongside
+from quarterclose.functions.numbers import money_sum
 from quarterclose.functions.periods import quarter_index, year_and_quarter
 from quarterclose.jobs.operating.audit import findings, require_consistent, stated_values
 from quarterclose.jobs.operating.rows import clean_rows
 from quarterclose.jobs.registry.current import current_operators, valid_entries
 from quarterclose.jobs.workbooks.intake import MOVEMENTS_INBOX, decode_inbox, movement_rows_of, workbook_verdicts
-from quarterclose.operators.joins import lookup
+from quarterclose.operators.joins import fits_broadcast, lookup
 from quarterclose.operators.ledger import in_periods, strict_lines
 from quarterclose.operators.measures import measure_sums
 from quarterclose.operators.ordering import with_stored_positions
@@ -21,43 +24,50 @@ from quarterclose.sinks.output import Output, nothing_to_write
 from quarterclose.sources.tables import read_table
 from quarterclose.workspace import materialize
 
+_REPORT_KEY = ["workbook", "period", "entity_id"]
 
-def passing_rows(raw: DataFrame, output: Output, name: str, strict: bool = False) -> DataFrame:
-    """The cleaned rows of the workbooks that pass the audit. The others are reported, with their offenders."""
-    rows = clean_rows(raw)
-    found = findings(stated_values(rows))
+
+@contextmanager
+def audited_reports(raw: DataFrame, output: Output, name: str, strict: bool = False) -> Iterator[DataFrame]:
+    """The reports of the workbooks that pass the audit. Meanwhile the others are listed, with their offenders.
+
+    The raw rows are read once, into sums per spelling of an operator's name that serve audit and report alike.
+    """
+    sums = materialize(
+        clean_rows(raw)
+        .withColumn("account", F.col("account").cast("string"))
+        .groupBy(*_REPORT_KEY, "nome_fantasia", "modalidade", "trade_name", "modality")
+        .agg(F.min("row_id").alias("row_id"), *measure_sums(SIMPLE_MEASURES))
+    )
+    found = findings(stated_values(sums))
     if strict:
         require_consistent(found)
     offenders = output.report(f"{name}_offenders", found)
-    refused = output.report(f"{name}_refused", offenders.groupBy("workbook").agg(F.count("*").alias("n_findings")))
-    return lookup(rows, refused, ["workbook"], "left_anti")
-
-
-def report_rows(rows: DataFrame) -> DataFrame:
-    """Each workbook's report, from its cleaned rows."""
-
-    def first_stated(name: str) -> Column:
-        return F.min_by(name, F.when(F.col(name).isNotNull(), F.col("row_id")))
-
-    return (
-        rows.withColumn("account", F.col("account").cast("string"))
-        .groupBy("workbook", "period", "entity_id")
-        .agg(
-            first_stated("nome_fantasia").alias("trade_name"),
-            first_stated("modalidade").alias("modality"),
-            *measure_sums(SIMPLE_MEASURES),
+    refused = offenders.groupBy("workbook").agg(F.count("*").alias("n_findings"))
+
+    def first_stated(column: str) -> Column:
+        return F.min_by(column, F.when(F.col(column).isNotNull(), F.col("row_id")))
+
+    with alongside(output.spark, lambda: output.report(f"{name}_refused", refused)):
+        yield (
+            lookup(sums, refused.select("workbook"), ["workbook"], "left_anti", fits_broadcast(offenders) or None)
+            .groupBy(*_REPORT_KEY)
+            .agg(
+                first_stated("nome_fantasia").alias("trade_name"),
+                first_stated("modalidade").alias("modality"),
+                *[money_sum(measure).alias(measure) for measure in SIMPLE_MEASURES],
+            )
         )
-    )
 
 
 def audit_and_publish(raw: DataFrame, output: Output, name: str, strict: bool) -> DataFrame:
     """Audit raw movement rows, then write the reports of the workbooks that pass; returns the stored summary."""
-    report = materialize(report_rows(passing_rows(raw, output, name, strict)))
     by_operator, by_label = F.asc_nulls_last("entity_id"), F.asc_nulls_last("period")
-    in_report_order = report.orderBy("workbook", *year_and_quarter(F.col("period")), by_operator, by_label)
-    in_sheet_order = ["workbook", by_operator]
-    with alongside(output.spark, lambda: output.by_period_label(f"{name}/by_period", report, in_sheet_order)):
-        return output.table(f"{name}/summary", in_report_order)
+    with audited_reports(raw, output, name, strict) as report:
+        write_periods = partial(output.by_period_label, f"{name}/by_period", report, ["workbook", by_operator])
+        with alongside(output.spark, write_periods):
+            in_report_order = report.orderBy("workbook", *year_and_quarter(F.col("period")), by_operator, by_label)
+            return output.table(f"{name}/summary", in_report_order)
 
 
 def operating_result(
