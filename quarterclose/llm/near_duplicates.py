@@ -38,10 +38,10 @@ SHINGLES_PER_BLOCK = 500_000
 
 # What a document weighs in a block besides its shingles. This bounds the number of documents in a task.
 _DOCUMENT_WEIGHT = 250
-# A bucket that spans more blocks than this is crowded.
+# A bucket is crowded if its members outside the leading component span more blocks than this.
 _MAX_SPAN = 4
-# The first pass sends a crowd's documents to one block each, so smaller blocks spread it wider at no cost.
-_FIRST_PASS_DIVISOR = 8
+# Blocks are this many times smaller than allowed, to spread work widely, unless each of a crowd's must meet all others.
+_SMALL_BLOCK_DIVISOR = 8
 # Thinning goes on while each pass leaves at most this share of the crowd.
 _MIN_PROGRESS = 0.75
 
@@ -110,9 +110,9 @@ def _fold_copies(signed: DataFrame) -> DataFrame:
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components, with the bucket's smallest id and its size."""
+    """The members of buckets that hold several components, with the smallest as ``leader``, and the size."""
     buckets = members.groupBy("bucket").agg(
-        F.min("doc_id").alias("leader"),
+        F.min("component").alias("leader"),
         F.count("*").alias("bucket_size"),
         (F.min("component") < F.max("component")).alias("is_open"),
     )
@@ -121,18 +121,17 @@ def _in_open_buckets(members: DataFrame) -> DataFrame:
 
 def _settle(members: DataFrame, sets: DataFrame, min_percent: int, block_size: int) -> Iterator[DataFrame]:
     """Pass by pass, until every bucket is settled: each ``component`` that merges, with its new ``root``."""
-    n_before, size_now = float("inf"), max(1, block_size // _FIRST_PASS_DIVISOR)
+    n_before, small_size = float("inf"), max(1, block_size // _SMALL_BLOCK_DIVISOR)
     while not members.isEmpty():
-        placed = _place_in_blocks(members, size_now)
-        parts = materialize(
-            placed.groupBy("bucket", F.col("block").alias("other_block")).agg(
-                F.count("*").alias("n"), F.min("component").alias("lowest"), F.max("component").alias("highest")
-            )
-        )
-        spans = parts.groupBy("bucket").agg(F.count("*").alias("span"), F.sum("n").alias("n"))
+        placed, parts = _place_in_blocks(members, small_size)
+        span = F.count_if(F.col("highest") > F.col("leader")).alias("span")
+        spans = parts.groupBy("bucket").agg(span, F.sum("n").alias("n"))
         crowded = materialize(spans.where(F.col("span") > _MAX_SPAN))
-        n_crowded = crowded.agg(F.sum("n")).first()[0]
-        if not n_crowded or n_crowded > _MIN_PROGRESS * n_before:
+        n_crowded = crowded.agg(F.sum("n")).first()[0] or 0
+        is_stuck = n_crowded > _MIN_PROGRESS * n_before
+        if is_stuck:
+            placed, parts = _place_in_blocks(members, block_size)
+        if is_stuck or not n_crowded:
             yield _compare(_meetings(placed, parts), sets, min_percent)
             return
         crowd = materialize(lookup(placed, crowded.select("bucket"), ["bucket"], "left_semi"))
@@ -141,15 +140,16 @@ def _settle(members: DataFrame, sets: DataFrame, min_percent: int, block_size: i
         yield merges
         members = _in_open_buckets(materialize(_merged(crowd.select(*_MEMBER), merges)))
         if not members.isEmpty():
-            members = _in_open_buckets(_within_reach(members, sets, min_percent, size_now))
-        n_before, size_now = n_crowded, block_size
+            members = _in_open_buckets(_within_reach(members, sets, min_percent, small_size))
+        n_before = n_crowded
 
 
-def _place_in_blocks(members: DataFrame, block_size: int) -> DataFrame:
-    """Add each document's ``block`` and the ``hub`` of its group.
+def _place_in_blocks(members: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The members with their ``block`` and ``hub``, and a summary of the part of each bucket in each block.
 
     A document follows the smallest leader of its buckets, which brings nearly all of a bucket together. The hub
-    is the follower that shares the most with others, and so the likeliest to be linked with them all.
+    is the follower that shares the most with others, and so the likeliest to be linked with them all. A leading
+    component that fills a block gets blocks of its own, which then need not meet each other.
     """
     followers = materialize(
         members.groupBy("doc_id", "component").agg(
@@ -158,13 +158,23 @@ def _place_in_blocks(members: DataFrame, block_size: int) -> DataFrame:
             (F.max("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"),
         )
     )
+    is_leading = F.col("component") == F.col("leader")
+    leading_weight = F.sum(F.when(is_leading, F.col("weight")))
+    set_apart = F.when(leading_weight > block_size, leading_weight).otherwise(0)
     groups = followers.groupBy("leader").agg(
-        F.ceil(F.sum("weight") / block_size).alias("n_blocks"),
+        F.ceil(set_apart / block_size).alias("n_own_blocks"),
+        F.ceil((F.sum("weight") - set_apart) / block_size).alias("n_blocks"),
         F.max(F.struct("centrality", "doc_id", "component")).alias("hub"),
     )
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")))
+    is_apart = is_leading & (F.col("n_own_blocks") > 0)
+    n_blocks = F.when(is_apart, F.col("n_own_blocks")).otherwise(F.col("n_blocks"))
+    block = F.xxhash64("leader", is_apart, F.pmod(F.xxhash64("doc_id"), n_blocks))
     places = lookup(followers, groups, ["leader"]).select("doc_id", block.alias("block"), "hub")
-    return materialize(members.select(*_MEMBER).join(places, "doc_id"))
+    placed = materialize(members.select(*_MEMBER, "leader").join(places, "doc_id"))
+    parts = placed.groupBy("bucket", "leader", F.col("block").alias("other_block")).agg(
+        F.count("*").alias("n"), F.min("component").alias("lowest"), F.max("component").alias("highest")
+    )
+    return placed, materialize(parts)
 
 
 def _meetings(placed: DataFrame, parts: DataFrame) -> DataFrame:
