@@ -2,8 +2,9 @@
 
 import base64
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,7 @@ BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 _LONG_BLANK = 100_000
 
 _MAX_REMEMBERED_WORDS = 1_000_000
-_TEXTS_PER_CALL = 2048
+_TEXTS_PER_CALL = 256
 _WHITE_SPACE_PROBE = " It's 12 3 .\n\n- 's\tdéjà  vu,\r\nof the\x0bNew York\x0cEnd. "
 
 
@@ -66,16 +67,23 @@ class IdEncoder:
         places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
         is_new = places < 0
         new_words = words.filter(is_new)
-        new_ids = self._encode_each(new_words.to_numpy(zero_copy_only=False).tolist())
+        calls = _in_calls(new_words.to_numpy(zero_copy_only=False).tolist())
+        new_ids = pa.concat_arrays([self._word_ids[:0], *map(self._encode_words, calls)])
         known_first = pa.concat_arrays([self._word_ids.take(places[~is_new]), new_ids])
         if len(self._words) < _MAX_REMEMBERED_WORDS:
             self._words = pa.concat_arrays([self._words, new_words])
             self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
         return known_first.take(np.where(is_new, np.sum(~is_new) + np.cumsum(is_new), np.cumsum(~is_new)) - 1)
 
+    def _encode_words(self, words: Sequence[str]) -> pa.ListArray:
+        """Words are encoded as one text, which is faster than one by one, and told apart by their tokens' offsets."""
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        word_ends = np.cumsum(np.fromiter(map(len, words), np.int64) + 1)
+        return as_lists(np.array(encoding.ids, np.uint32), np.diff(token_starts.searchsorted(word_ends), prepend=0))
+
     def _encode_each(self, texts: Sequence[str]) -> pa.ListArray:
-        calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
-        encoded = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
+        encoded = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in _in_calls(texts))
         return pa.array([encoding.ids for encoding in chain.from_iterable(encoded)], pa.list_(pa.uint32()))
 
 
@@ -100,3 +108,7 @@ class SpanEncoder:
         n_chars = self._chars_begun[ids]
         ends = np.cumsum(n_chars)
         return ends - n_chars - self._begins_within_char[ids], ends
+
+
+def _in_calls(texts: Sequence[str]) -> Iterator[Sequence[str]]:
+    return (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
