@@ -1,16 +1,18 @@
 """Licence scanning: passages are compared with templates by the Dice coefficient of their word bigrams.
 
 A document's passages are its lines, its paragraphs and its whole text, so a one-line notice, a file header and
-a licence file are all found. Only built-in functions are used, and no text is shuffled: an exact bound dismisses
-nearly all passages where they lie, and each distinct one that is left meets an index of the templates once.
+a licence file are all found. Only built-in functions are used, and no text is shuffled: exact bounds dismiss
+nearly all documents and passages where they lie, and each distinct passage that is left meets an index of the
+templates once.
 """
 
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarterclose.functions.text import in_list
 from quarterclose.llm.license_templates import standard_templates
 from quarterclose.llm.rows import text_or_empty
 from quarterclose.operators.frames import computed_once, require_columns
@@ -20,13 +22,7 @@ from quarterclose.workspace import materialize
 MIN_PERCENT = 80
 
 # Who holds a copyright, and since when, differs from copy to copy and is no part of the licence.
-_COPYRIGHT_NOTICE = r"(?:(?:copyright|\(c\)|©) *){1,3}\d{4}[^\n.]{0,100}?(?:[\n.]|\z|(?=all rights))"
-
-
-def normalised_words(text: Column | str) -> Column:
-    """The runs of letters and digits in lower case, without copyright notices and with one spelling of licence."""
-    plain = F.regexp_replace(F.lower(text), _COPYRIGHT_NOTICE, " ")
-    return F.regexp_extract_all(F.replace(plain, F.lit("licenc"), F.lit("licens")), F.lit(r"[\p{L}\p{N}]+"), 0)
+_COPYRIGHT_NOTICE = r"(?<![\p{L}\p{N}])(?:(?:copyright|\(c\)|©) *){1,3}\d{4}[^\n.]{0,100}?(?:[\n.]|\z| (?=all rights))"
 
 
 def scan_licenses(
@@ -34,8 +30,9 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row its ``doc_id``, the sorted ``licenses`` found, and the best one as ``license`` with its ``dice``.
 
-    ``templates`` are pairs of licence and text. A passage has the licence of the template with which its Dice
-    coefficient is highest, if that reaches ``min_percent`` percent. Ties go to the licence that sorts first.
+    ``templates`` are pairs of licence and text. Case, punctuation, layout, copyright notices and the spelling of
+    "licence" play no part. A passage has the licence of the template with which its Dice coefficient is highest,
+    if that reaches ``min_percent`` percent. Ties go to the licence that sorts first.
 
     Where nothing is found, as in a null or empty text or a row without id, the list is empty and the rest null.
     Rows that repeat an id each get what is found in any of them.
@@ -44,10 +41,11 @@ def scan_licenses(
         raise ValueError("The Dice threshold must be above 0 and at most 100 percent.")
     texts = require_columns(documents, ["doc_id", "text"]).select("doc_id", text_or_empty().alias("text"))
     index = _template_index(documents.sparkSession, standard_templates() if templates is None else templates)
-    passages = materialize(_promising(_with_bigrams(_passages(texts)), index, min_percent))
-    matches = _best_matches(passages.drop("doc_id").distinct(), index, min_percent)
+    passages = _with_bigrams(_passages(_with_key_word(texts, index, min_percent)))
+    promising = materialize(_promising(passages, index, min_percent))
+    matches = _best_matches(promising.drop("doc_id").distinct(), index, min_percent)
     found = (
-        lookup(passages.select("doc_id", "passage"), matches, ["passage"])
+        lookup(promising.select("doc_id", "passage"), matches, ["passage"])
         .groupBy("doc_id")
         .agg(F.min("match").alias("match"), F.sort_array(F.collect_set("match.license")).alias("licenses"))
     )
@@ -59,11 +57,24 @@ def scan_licenses(
     )
 
 
+def _with_key_word(texts: DataFrame, index: DataFrame, min_percent: int) -> DataFrame:
+    """The texts that have any key word. No passage of another can match.
+
+    A match lacks only so many of a template's bigrams, so it has one of the longest, and that one's longer word.
+    """
+    size = F.col("template_size")
+    n_left = size + 1 - F.row_number().over(Window.partitionBy("template").orderBy(-F.length("bigram"), "bigram"))
+    longest = index.withColumn("is_needed", _reaches(n_left, n_left, size, min_percent)).where("is_needed")
+    first, second = (F.substring_index("bigram", " ", side) for side in (1, -1))
+    key_words = _values(longest, F.when(F.length(first) > F.length(second), first).otherwise(second))
+    worded = texts.withColumn("words", _words(F.lower("text")))
+    return worded.where(f"exists(words, word -> {in_list('word', key_words)})").drop("words")
+
+
 def _promising(passages: DataFrame, index: DataFrame, min_percent: int) -> DataFrame:
     """Keep the bigrams that any template has, and the passages with enough of them to reach the threshold."""
-    # These are no more than the words of the templates, which the caller holds anyway.
-    known = ", ".join(f"{bigram}L" for bigram in index.select("bigram").toArrow()["bigram"].unique()) or "NULL"
-    narrowed = computed_once(passages, {"known": F.expr(f"filter(bigrams, bigram -> bigram IN ({known}))")})
+    is_known = in_list("bigram", _values(index, F.col("bigram")))
+    narrowed = computed_once(passages, {"known": F.expr(f"filter(bigrams, bigram -> {is_known})")})
     n_known = F.size("known")
     return narrowed.where((n_known > 0) & _reaches(n_known, F.col("size"), n_known, min_percent)).drop("bigrams")
 
@@ -93,12 +104,17 @@ def _passages(texts: DataFrame) -> DataFrame:
     return passages.withColumn("passage", F.xxhash64("text"))
 
 
+def _words(lower_case: Column) -> Column:
+    return F.regexp_extract_all(F.replace(lower_case, F.lit("licenc"), F.lit("licens")), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def _with_bigrams(passages: DataFrame) -> DataFrame:
-    """Replace ``text`` by the hashes of its distinct ``bigrams``, and their number as ``size``."""
-    worded = computed_once(passages, {"words": normalised_words("text")}).drop("text")
+    """Replace ``text`` by its distinct ``bigrams``, and their number as ``size``."""
+    words = _words(F.regexp_replace(F.lower("text"), _COPYRIGHT_NOTICE, " "))
+    worded = computed_once(passages, {"words": words}).drop("text")
     following = F.slice("words", 2, F.size("words"))
-    hashes = F.transform(following, lambda word, place: F.xxhash64(F.get("words", place), word))
-    paired = computed_once(worded, {"bigrams": F.array_distinct(hashes)}).drop("words")
+    bigrams = F.transform(following, lambda word, place: F.concat(F.get("words", place), F.lit(" "), word))
+    paired = computed_once(worded, {"bigrams": F.array_distinct(bigrams)}).drop("words")
     return paired.withColumn("size", F.size("bigrams").cast("bigint"))
 
 
@@ -109,3 +125,8 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     described = _with_bigrams(spark.createDataFrame(pa.Table.from_pylist(rows, schema)).coalesce(1))
     bigram, size = F.explode("bigrams").alias("bigram"), F.col("size").alias("template_size")
     return materialize(described.select(bigram, "template", "license", size))
+
+
+def _values(index: DataFrame, value: Column) -> list[str]:
+    """Distinct words or bigrams of the index: no more than the text of the templates, which the caller holds."""
+    return sorted(set(index.select(value).toArrow()[0].to_pylist()))
