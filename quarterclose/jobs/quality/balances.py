@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quarterclose.functions.numbers import MONEY
 from quarterclose.functions.periods import period_label, quarter_of, year_of
 from quarterclose.operators.ledger import FILING_KEY, attributed_lines
+from quarterclose.operators.partitioning import tasks_for
 from quarterclose.sources.tables import read_table
 
 
@@ -14,6 +15,11 @@ def coded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributed_lines(read_table(spark, data_dir, "ledger_lines")).where(F.col("account") != "")
 
 
+def ledger_tasks(spark: SparkSession, data_dir: str) -> int:
+    """How many tasks a shuffle of the whole ledger calls for."""
+    return tasks_for(read_table(spark, data_dir, "ledger_lines"))
+
+
 def parent_of(account: Column) -> Column:
     """The total that an account counts towards: its code without the last digit."""
     return F.left(account, F.length(account) - 1)

@@ -145,3 +145,30 @@ def test_no_shuffle_gathers_the_year_of_an_operator_with_a_third_of_the_accounts
     assert tuples_of(proposals, "account", "period", "proposed_amount") == [(code, "1T2024", 5) for code in owners]
     unaggregated_by_year = r"hashpartitioning\(entity_id#\w+, year#\w+, \d+\).*\n(?!.*Aggregate)"
     assert not re.search(unaggregated_by_year, capsys.readouterr().out)
+
+
+def test_checks_that_pass_are_never_stored(spark, sound_ledger, tmp_path, monkeypatch):
+    tables = []
+
+    def recorded(rows):
+        tables.append(materialize(rows))
+        return tables[-1]
+
+    monkeypatch.setattr("quarterclose.jobs.quality.repairs.materialize", recorded)
+    assert propose_balance_repairs(spark, write_tables(tmp_path, ledger_lines=sound_ledger.values())).isEmpty()
+    assert sum(table.count() for table in tables) <= len(sound_ledger) / 2
+
+
+def test_a_stray_account_and_one_that_a_whole_year_lacks_are_repaired(spark, tmp_path):
+    lines = [
+        line("1", f"1T{year}", account, closing, "0")
+        for year in (2022, 2023, 2024)
+        for account, closing in (("3", "12"), ("31", "5"), ("32", "7"))
+        if (year, account) != (2023, "32")
+    ]
+    lines.append(line("1", "1T2024", "33", "4", "0"))
+    repairs = propose_balance_repairs(spark, write_tables(tmp_path, ledger_lines=lines))
+    assert tuples_of(repairs, "period", "account", "balance", "filed_amount", "proposed_amount", "reason") == [
+        ("1T2023", "32", "closing", None, 7, "missing"),
+        ("1T2024", "33", "closing", 4, 0, "stray"),
+    ]
