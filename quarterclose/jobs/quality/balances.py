@@ -29,12 +29,14 @@ def balance_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find accounts that open a quarter with another balance than they closed the one before with.
 
     Result accounts restart each year, so first quarters are not compared, and one aggregation per
-    operator, account and year holds everything that is.
+    operator, account and year holds everything that is. The lines are shuffled before they are summed:
+    few in one file share that key, so summing them where they are read would hold nearly all in memory.
     """
 
     def balance(side: str, quarter: int) -> Column:
         return F.sum(F.when(F.col("quarter") == quarter, F.col(side))).cast(MONEY)
 
+    key = ["entity_id", "account", "year"]
     handovers = [
         F.struct(
             period_label(F.col("year"), F.lit(quarter)).alias("period"),
@@ -46,7 +48,9 @@ def balance_continuity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         coded_lines(spark, data_dir)
         .withColumns({"year": year_of(F.col("period")), "quarter": quarter_of(F.col("period"))})
-        .groupBy("entity_id", "account", "year")
+        .select(*key, "quarter", "opening", "closing")
+        .repartition(ledger_tasks(spark, data_dir), *key)
+        .groupBy(*key)
         .agg(F.array(*handovers).alias("handovers"))
         .select("entity_id", "account", F.inline("handovers"))
         .withColumn("difference", F.col("opening") - F.col("previous_closing"))

@@ -9,6 +9,7 @@ from quarterclose.catalog import JOBS
 from quarterclose.operators.joins import lookup, semi_join_in_place
 from quarterclose.sources.archives import current_archives
 from quarterclose.sources.tables import read_table
+from tests.support.builders import line, write_tables
 from tests.support.compare import tuples_of
 
 # Jobs that only compute, with the number of shuffles that their plan may have.
@@ -62,6 +63,19 @@ def test_a_placeholder_person_is_cut_down_before_the_shuffle(spark, sample_dir,
     assert re.search("(?s)Exchange.*WindowGroupLimit.*Partial", final_plan(JOBS["clean_members"](spark, sample_dir)))
 
 
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_continuity_is_summed_in_tasks_of_bounded_size(spark, configure, final_plan, tmp_path, tasks_per_core):
+    configure({"spark.quarterclose.rowsPerTask": "10"})
+    n_tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    operators = range(5 * n_tasks)
+    lines = [line(str(operator), period, "311", "7", "4") for period in ("1T2024", "2T2024") for operator in operators]
+    breaks = JOBS["balance_continuity_breaks"](spark, write_tables(tmp_path, ledger_lines=lines))
+    up_to_the_shuffle = final_plan(breaks).partition("- Exchange ")[2]
+    assert "Aggregate" not in up_to_the_shuffle
+    assert re.match(rf"hashpartitioning\(.*, {n_tasks}\)", up_to_the_shuffle)
+    assert tuples_of(breaks, "entity_id", "difference") == [(operator, -3) for operator in operators]
+
+
 @pytest.fixture
 def skewed_join(spark):
     """Facts of which a third are identical rows of key 0, and a table that lacks some keys and repeats others."""
