@@ -49,4 +49,4 @@ def assign_shards(documents: DataFrame, n_shards: int, seed: int = 0) -> DataFra
 def write_shards(documents: DataFrame, out_dir: str, n_shards: int, seed: int = 0) -> DataFrame:
     """Write the rows to ``shards/shard=<n>`` below ``out_dir``. Read by name, a shard's files are in slot order."""
     in_order = assign_shards(documents, n_shards, seed).orderBy("shard", "slot")
-    return Output(documents.sparkSession, out_dir).table("shards", in_order, ["shard"])
+    return Output(documents.sparkSession, out_dir).table("shards", in_order, ["shard"], is_sorted=True)
