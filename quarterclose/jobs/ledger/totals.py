ledger_control_totals: shuffle the lines once, by filing

Symptom: On a 56 MB ledger of 4 million lines, the job wrote 120 MB of shuffle and read 239 MB.
Evidence: Summing per period, account and operator still left 3.6 million rows (85 MB); regrouping them per filing shuffled 1.6 million more (34 MB), and each shuffle was read twice.
Fix: Send narrow lines to their filing's task once, count operators there, and let all three levels share one small tally. A first pass over the keys sizes the shuffle and finds filings too large for a task, which are summed beforehand in a scan of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 512 -> 573 s, shuffle 1.34 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.89 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 638 -> 369 MB; at 6 GB of input CPU 2038 -> 1822 s, shuffle 9.52 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 5.35 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 772 -> 503 MB; with hot keys, at 1 GB of input CPU 390 -> 548 s, shuffle 0.99 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.97 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from quarterclose.functions.numbers import MONEY, clamp, money_sum, or_zero
 from quarterclose.functions.periods import quarter_index
 from quarterclose.jobs.ledger.lines import read_ledger
+from quarterclose.operators.filings import gather_filings
 from quarterclose.operators.frames import append_all
-from quarterclose.operators.ledger import attributed_lines, clean_lines
+from quarterclose.operators.ledger import FILING_KEY, attributed_lines, clean_lines
 from quarterclose.sinks.output import Output
 
 # HyperLogLog sketches of 2**14 and 2**16 registers have standard errors of about 0.8% and 0.4%.
@@ -22,27 +23,33 @@ QUANTILE_ACCURACY = 1000
 def ledger_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count lines, operators and periods and sum movements: per account and quarter, per quarter and overall."""
     lines = clean_lines(read_ledger(spark, data_dir)).where(F.col("period").isNotNull())
-    # All three levels read this one shuffle, so the ledger is scanned once.
-    cells = lines.groupBy("period", "account", "entity_id").agg(
-        F.count("*").alias("n_lines"), F.sum("movement").alias("movement")
-    )
-    filings = cells.groupBy("period", "entity_id").agg(
-        F.sum("n_lines").alias("n_lines"), F.sum("movement").alias("movement")
+    # Rows that tie in this order are equal, so a retried task marks the same amounts.
+    in_filing = Window.partitionBy(*FILING_KEY).orderBy("account", "movement")
+    # An operator counts at its first row of each account, and is named only in the first row of its filing.
+    adds_entity = F.col("entity_id").isNotNull() & ~F.col("previous").eqNullSafe(F.col("account"))
+    filer = F.when(F.col("previous").isNull(), F.col("entity_id"))
+    # All three levels read the same two sums, so they share this small shuffle and the lines are read once.
+    tallies = (
+        gather_filings(lines)
+        .withColumn("previous", F.lag("account").over(in_filing))
+        .groupBy("period", "n_lines", adds_entity.alias("adds_entity"), filer.alias("filer"), "account")
+        .agg(F.count("*").alias("n_rows"), F.sum("movement").alias("movement"))
     )
+    account_entities = or_zero(F.sum(F.when(F.col("adds_entity"), F.col("n_rows"))))
 
     def totals(level: str, n_entities: Column, n_periods: Column) -> list[Column]:
         return [
             F.lit(level).alias("level"),
-            or_zero(F.sum("n_lines")).alias("n_lines"),
+            or_zero(F.sum(F.col("n_rows") * F.col("n_lines"))).alias("n_lines"),
             n_entities.alias("n_entities"),
             n_periods.cast("bigint").alias("n_periods"),
             money_sum("movement").alias("movement"),
         ]
 
     levels = [
-        cells.groupBy("period", "account").agg(*totals("account", F.count("entity_id"), F.lit(1))),
-        filings.groupBy("period").agg(*totals("period", F.count("entity_id"), F.lit(1))),
-        filings.agg(*totals("all", F.count_distinct("entity_id"), F.count_distinct("period"))),
+        tallies.groupBy("period", "account").agg(*totals("account", account_entities, F.lit(1))),
+        tallies.groupBy("period").agg(*totals("period", F.count("filer"), F.lit(1))),
+        tallies.agg(*totals("all", F.count_distinct("filer"), F.count_distinct("period"))),
     ]
     return append_all(levels).select(
         "level", "period", "account", "n_lines", "n_entities", "n_periods", "movement"

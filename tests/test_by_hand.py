@@ -15,6 +15,12 @@ def result(spark, tmp_path):
     return lambda job, **tables: tuples_of(JOBS[job](spark, write_tables(tmp_path, **tables)), "*")
 
 
+@pytest.fixture(params=["500000", "8"], ids=["small_filings", "large_filings"])
+def any_task_size(request, configure):
+    """Run a test with filings that fit a task, and again with tasks that take only two lines."""
+    configure({"spark.quarterclose.rowsPerTask": request.param})
+
+
 def filings(*results):
     """Ledger lines from operator, period, premiums and claims."""
     return [
@@ -113,6 +119,32 @@ def test_block_version_changes(result):
     ]
 
 
+def test_ledger_control_totals_of_odd_lines(result, any_task_size):
+    # The damaged cells and the huge amounts are made up for the test.
+    lines = [
+        *[line("1", "1T2024", "311", "5", line_id=1)] * 2,
+        line("01", "1T2024", "3.1.1", None, "3"),
+        line("1", "1T2024", None, "2"),
+        line("2", "1T2024", "311", "1"),
+        *[line(operator, "1T2024", "311", "10") for operator in (None, "", "abc")],
+        line("1", "2T2024", "41", "999999999999999999,99", "-999999999999999999,99"),
+        line("3", "2T2024", "41", "-9999999999999999,99"),
+        line(None, "3T2024", "41", "4"),
+        line("4", "5T2024", "311", "100"),
+    ]
+    huge = Decimal("1989999999999999999.99")
+    assert result("ledger_control_totals", ledger_lines=lines) == [
+        ("account", "1T2024", "", 1, 1, 1, 2),
+        ("account", "1T2024", "311", 7, 2, 1, 38),
+        ("account", "2T2024", "41", 2, 2, 1, huge),
+        ("account", "3T2024", "41", 1, 0, 1, 4),
+        ("all", None, None, 11, 3, 3, huge + 44),
+        ("period", "1T2024", None, 8, 2, 1, 40),
+        ("period", "2T2024", None, 2, 2, 1, huge),
+        ("period", "3T2024", None, 1, 0, 1, 4),
+    ]
+
+
 def test_balance_continuity_breaks(result):
     balances = {"3T2023": ("5", "1"), "4T2023": ("9", "5"), "1T2024": ("4", "0"), "2T2024": ("8", "6"), "4T2024": "11"}
     lines = [line("1", period, "311", *balances[period]) for period in balances]

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarterclose.catalog import JOBS
+from quarterclose.operators.filings import gather_filings
 from quarterclose.operators.joins import lookup, semi_join_in_place
+from quarterclose.operators.ledger import clean_lines
 from quarterclose.sources.archives import current_archives
 from quarterclose.sources.tables import read_table
 from tests.support.builders import line, write_tables
@@ -76,6 +78,26 @@ def test_continuity_is_summed_in_tasks_of_bounded_size(spark, configure, final_p
     assert tuples_of(breaks, "entity_id", "difference") == [(operator, -3) for operator in operators]
 
 
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_control_totals_read_one_shuffle_of_the_lines_once(spark, configure, final_plan, tmp_path, tasks_per_core):
+    configure({"spark.quarterclose.rowsPerTask": "40"})
+    n_tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    lines = [line(str(operator), "1T2024", account, "7") for operator in range(5 * n_tasks) for account in ("3", "31")]
+    plan = final_plan(JOBS["ledger_control_totals"](spark, write_tables(tmp_path, ledger_lines=lines)))
+    [by_operator] = re.findall(r"Exchange hashpartitioning\(([^)]*entity_id[^)]*)\)", plan)
+    assert re.fullmatch(rf"entity_id#\w+, period#\w+, {n_tasks}", by_operator)
+
+
+@pytest.mark.parametrize(("spellings", "operator"), [(["7", "007", "7.0"], 7), ([None, "", "abc"], None)])
+def test_a_filing_too_large_for_a_task_arrives_summed(spark, configure, tmp_path, spellings, operator):
+    configure({"spark.quarterclose.rowsPerTask": "40"})
+    # The misspelt operators are made up for the test.
+    large = [line(spelling, "1T2024", "311", "2") for spelling in spellings * 5]
+    data_dir = write_tables(tmp_path, ledger_lines=large + [line(spellings[0], "2T2024", "311", "2")] * 2)
+    gathered = gather_filings(clean_lines(read_table(spark, data_dir, "ledger_lines")))
+    assert tuples_of(gathered, "*") == [(operator, "1T2024", "311", 15, 30), *[(operator, "2T2024", "311", 1, 2)] * 2]
+
+
 @pytest.fixture
 def skewed_join(spark):
     """Facts of which a third are identical rows of key 0, and a table that lacks some keys and repeats others."""
