subaccount_reconciliation: shuffle lines before doubling them

Symptom: On a 56 MB ledger of 4 million lines, the job wrote 142 MB of shuffle and read 142 MB.
Evidence: Each line was counted for its own account and its parent before the shuffle. Summing there still left 4.05 million rows, each with two wide decimal sums, and the reading tasks held up to 117 MB.
Fix: Send each narrow line to its filing's task once, and double and sum it there. A first pass over the keys sizes the shuffle and finds filings too large for a task, which are summed beforehand in a scan of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 405 -> 436 s, shuffle 1.48 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.91 GB, longest task 27 -> 10 s, peak JVM execution memory of a task 705 -> 336 MB; at 6 GB of input CPU 1764 -> 1837 s, shuffle 9.00 -> 3.87 GB, spill 7.38 -> 0.00 GB, read 2.61 -> 5.48 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 973 -> 470 MB; with hot keys, at 1 GB of input CPU 306 -> 410 s, shuffle 1.26 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 1.00 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 570 -> 268 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarterclose.functions.numbers import MONEY
 from quarterclose.functions.periods import period_label, quarter_of, year_of
+from quarterclose.operators.filings import gather_filings
 from quarterclose.operators.ledger import FILING_KEY, attributed_lines
 from quarterclose.operators.partitioning import tasks_for
 from quarterclose.sources.tables import read_table
@@ -65,6 +66,8 @@ def subaccount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     child_bit = F.when(~is_own, F.expr("shiftleft(1, int(right(account, 1)))"))
     return (
         coded_lines(spark, data_dir)
+        # A total and its children belong to one filing, so the sums below need no shuffle of their own.
+        .transform(gather_filings, counted_by="reg_ans")
         # Each line counts once for its own account and once towards the parent, in place of a self-join.
         .withColumn("total", F.explode(F.array(account, parent_of(account))))
         .groupBy(*FILING_KEY, "total")

@@ -16,19 +16,22 @@ _COPIES_PER_LINE = 4
 _SHORT_MONEY = "decimal(18,2)"
 
 
-def gather_filings(lines: DataFrame) -> DataFrame:
+def gather_filings(lines: DataFrame, counted_by: str = "entity_id") -> DataFrame:
     """Shuffle cleaned lines by filing, as rows of ``FILING_KEY``, ``account``, ``n_lines`` and ``movement``.
 
     Most filings have one line per account, so summing before the shuffle would save little, and a row is one line.
     Only a filing that is too large for a task is summed per account where it is read, in a scan of its own.
     A first pass over the keys finds such filings and sizes the shuffle. It fetches at most one number per task.
+
+    With ``counted_by="reg_ans"``, each spelling of an operator is measured and summed on its own. The extra scan then
+    skips other lines before cleaning them, but a large filing's rarer spellings still arrive line by line.
     """
     spark = lines.sparkSession
     task_size = math.ceil(setting(spark, "rowsPerTask") / _COPIES_PER_LINE)
     # The path is cheaper to read than the period, and a hash also names the lines that lack an operator.
     # A small filing that shares a large one's hash is summed early too, which changes no total.
-    filing = F.xxhash64("entity_id", "archive_path")
-    sizes = lines.groupBy("entity_id", "archive_path").count()
+    filing = F.xxhash64(counted_by, "archive_path")
+    sizes = lines.groupBy(counted_by, "archive_path").count()
     n_lines, large_filings = sizes.agg(
         or_zero(F.sum("count")), F.collect_list(F.when(F.col("count") > task_size, filing))
     ).first()

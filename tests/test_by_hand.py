@@ -157,6 +157,28 @@ def test_subaccount_reconciliation(result):
     assert result("subaccount_reconciliation", ledger_lines=lines) == [(1, "1T2024", "31", 2, 10, 8, 2)]
 
 
+def test_subaccount_reconciliation_of_odd_lines(result, any_task_size):
+    # The damaged cells and the huge amounts are made up for the test.
+    lines = [
+        *[line("1", "1T2024", "31", "5", line_id=1)] * 2,
+        line("01", "1T2024", "3.1.1", None, "3"),
+        line("1", "1T2024", "310", None, None),
+        line("1", "1T2024", "3", "10"),
+        line("1", "1T2024", None, "2"),
+        line("1", "2T2024", "31", "1"),
+        *[line("2", "1T2024", "04", "999999999999999999,99")] * 2,
+        line("2", "1T2024", "041", "-9999999999999999,99"),
+        line("2", "1T2024", "4", "1"),
+        *[line(None, "1T2024", account, account) for account in ("3", "31")],
+        *[line("1", "5T2024", account, account) for account in ("3", "31")],
+    ]
+    total, children = Decimal("1999999999999999999.98"), Decimal("-9999999999999999.99")
+    assert result("subaccount_reconciliation", ledger_lines=lines) == [
+        (1, "1T2024", "31", 2, 10, -3, 13),
+        (2, "1T2024", "04", 1, total, children, total - children),
+    ]
+
+
 def test_statement_as_of_instant(spark, tmp_path):
     lines = [*filings((1, "1T2024", 10, 4)), line("2", "1T2024", "311", "7", landed_at=datetime(2025, 3, 2))]
     refilings = [refiled(n, day, "1", "1T2024", "311", str(n)) for n, day in ((30, 2), (20, 2), (40, 3))]

@@ -88,6 +88,19 @@ def test_control_totals_read_one_shuffle_of_the_lines_once(spark, configure, fin
     assert re.fullmatch(rf"entity_id#\w+, period#\w+, {n_tasks}", by_operator)
 
 
+@pytest.mark.parametrize("tasks_per_core", [2, 4])
+def test_reconciliation_doubles_the_lines_after_their_shuffle(spark, configure, final_plan, tmp_path, tasks_per_core):
+    configure({"spark.quarterclose.rowsPerTask": "40"})
+    n_tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    operators = range(5 * n_tasks)
+    lines = [line(str(operator), "1T2024", *cells) for operator in operators for cells in (("3", "7"), ("31", "4"))]
+    gaps = JOBS["subaccount_reconciliation"](spark, write_tables(tmp_path, ledger_lines=lines))
+    up_to_the_shuffle = final_plan(gaps).partition("- Exchange ")[2]
+    assert not re.search("explode|Aggregate", up_to_the_shuffle)
+    assert re.match(rf"hashpartitioning\(entity_id#\w+, period#\w+, {n_tasks}\)", up_to_the_shuffle)
+    assert tuples_of(gaps, "entity_id", "difference") == [(operator, 3) for operator in operators]
+
+
 @pytest.mark.parametrize(("spellings", "operator"), [(["7", "007", "7.0"], 7), ([None, "", "abc"], None)])
 def test_a_filing_too_large_for_a_task_arrives_summed(spark, configure, tmp_path, spellings, operator):
     configure({"spark.quarterclose.rowsPerTask": "40"})
@@ -98,6 +111,15 @@ def test_a_filing_too_large_for_a_task_arrives_summed(spark, configure, tmp_path
     assert tuples_of(gathered, "*") == [(operator, "1T2024", "311", 15, 30), *[(operator, "2T2024", "311", 1, 2)] * 2]
 
 
+def test_a_rare_spelling_meets_the_summed_rest_of_its_filing(spark, configure, tmp_path):
+    configure({"spark.quarterclose.rowsPerTask": "40"})
+    lines = [line("7", "1T2024", "311", "2")] * 15 + [line("007", "1T2024", "31", "2")] * 2
+    cleaned = clean_lines(read_table(spark, write_tables(tmp_path, ledger_lines=lines), "ledger_lines"))
+    gathered = gather_filings(cleaned, counted_by="reg_ans")
+    assert tuples_of(gathered, "account", "n_lines", "movement") == [("31", 1, 2), ("31", 1, 2), ("311", 15, 30)]
+    assert len(set(tuples_of(gathered, F.spark_partition_id()))) == 1
+
+
 @pytest.fixture
 def skewed_join(spark):
     """Facts of which a third are identical rows of key 0, and a table that lacks some keys and repeats others."""
